@@ -1 +1,8 @@
 """Rating analytics, rating prediction and top-k recommendation on Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,76 +1,115 @@
-"""Run a job on raw ratings files. Cluster settings come from spark-submit or spark-defaults.conf."""
+"""Run a job on raw files, or a query on a data folder. Cluster settings come from spark-submit."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.catalog import all_queries
 from halfstar.errors import DataCheckError
 from halfstar.jobs.evaluation import run_evaluation
 from halfstar.jobs.ingestion import run_ingestion
 from halfstar.jobs.recommendation import run_recommendation
-from halfstar.jobs.statistics import run_statistics
+from halfstar.jobs.statistics import follow_statistics, run_statistics
 from halfstar.session import get_session
 
-_ROWS_SHOWN = 100
+_ROWS_SHOWN = 30
+_QUERY_OPTIONS = {
+    "strict": {"action": "store_true", "help": "stop if the check fails"},
+    "model_dir": {"help": "folder that keeps the model"},
+    "table_dir": {"help": "folder that keeps the table"},
+    "output_dir": {"help": "folder that keeps the stream's tables and checkpoints; run again on it to resume"},
+    "report_path": {"help": "folder for the JSON report"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line and print its result. A failed check ends with exit status 1."""
+    """Run the command and print or save its result. A failed check ends with exit status 1."""
     options = vars(_parser().parse_args(argv))
-    job = options.pop("job")
+    job, save_path = options.pop("job"), options.pop("save", None)
     try:
-        job(get_session(), **options).show(_ROWS_SHOWN, truncate=False)
+        result = job(get_session(), **options)
     except DataCheckError as refusal:
         raise SystemExit(f"halfstar: {refusal}") from None
-
-
-def _evaluate(spark: SparkSession, timings_path: str | None = None, **options) -> DataFrame:
-    return run_evaluation(spark, timings=spark.read.parquet(timings_path) if timings_path else None, **options)
-
-
-def _recommend(spark: SparkSession, **options) -> DataFrame:
-    return run_recommendation(spark, **options).orderBy("list_name", "rank")
-
-
-def _ingest(spark: SparkSession, **options) -> DataFrame:
-    return run_ingestion(spark, **options).groupBy("file_role", "status").count().orderBy("file_role", "status")
+    if save_path:
+        result.write.parquet(save_path)
+    else:
+        result.show(_ROWS_SHOWN, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    def command(name: str, job: Callable, summary: str, *, reports: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        added.set_defaults(job=job)
-        added.add_argument("--strict", action="store_true", help="stop on a malformed line instead of skipping it")
-        if reports:
-            added.add_argument("--report", dest="report_path", help="folder for the JSON report")
-            added.add_argument("--quarantine", dest="quarantine_path", help="folder for rejected lines")
-        return added
-
-    statistics = command("statistics", run_statistics, "profile the global, per-user and per-item mean ratings")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    statistics = _command(commands, "statistics", run_statistics, "profile the global, user and item mean ratings")
     statistics.add_argument("ratings_path", help="tab-separated ratings: a file, folder or glob")
     statistics.add_argument("--expected-lines", type=int, help="stop unless there are this many lines")
-    statistics.add_argument("--tolerance", type=float, help="distance from the global mean that still is not close")
+    statistics.add_argument("--tolerance", type=float, help="means nearer to the global mean than this are close")
+    _add_report_options(statistics)
 
-    evaluate = command("evaluate", _evaluate, "measure the four predictors' mean absolute error")
+    evaluate = _command(commands, "evaluate", _evaluate, "measure the four predictors' mean absolute error")
     evaluate.add_argument("train_path", help="ratings files to fit on")
     evaluate.add_argument("test_path", help="ratings files to test on")
     evaluate.add_argument("--expected-train-lines", type=int, help="stop unless there are this many training lines")
     evaluate.add_argument("--expected-test-lines", type=int, help="stop unless there are this many test lines")
-    evaluate.add_argument("--timings", dest="timings_path", help="Parquet table of (method_name, duration_us)")
+    durations = evaluate.add_mutually_exclusive_group()
+    durations.add_argument("--timings", dest="timings_path", help="Parquet table of (method_name, duration_us)")
+    durations.add_argument("--timed-runs", type=int, help="time each predictor this often for the report")
+    _add_report_options(evaluate)
 
-    recommend = command("recommend", _recommend, "list the best unrated movies for the owner of a rating sheet")
+    recommend = _command(commands, "recommend", _recommend, "list the best unrated movies for the owner of a sheet")
     recommend.add_argument("ratings_path", help="everyone else's ratings files")
     recommend.add_argument("sheet_path", help="lines of id,title,rating")
     recommend.add_argument("--expected-rating-lines", type=int, help="stop unless there are this many rating lines")
     recommend.add_argument("--expected-sheet-lines", type=int, help="stop unless the sheet has this many lines")
     recommend.add_argument("--user-id", type=int, help="id for the sheet's owner")
     recommend.add_argument("-k", type=int, help="length of each list")
+    _add_report_options(recommend)
 
-    ingest = command("ingest", _ingest, "load new ratings files into a typed table", reports=False)
+    ingest = _command(commands, "ingest", _ingest, "load new ratings files into a typed table")
     ingest.add_argument("inbox", help="folder with one subfolder of files per role")
     ingest.add_argument("output_dir", help="folder for the tables and the record of loaded files")
+    ingest.add_argument("--strict", action="store_true", help="stop on a malformed line instead of setting it aside")
+
+    follow = _command(commands, "follow", follow_statistics, "keep the statistics report current as files arrive")
+    follow.add_argument("inbox", help="folder in which ratings files arrive")
+    follow.add_argument("output_dir", help="folder for the report, the quarantine and the checkpoints")
+    follow.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+
+    summary = "run a query on a folder of Parquet tables"
+    names = commands.add_parser("query", help=summary, description=summary).add_subparsers(required=True, metavar="NAME")
+    for name, query in all_queries().items():
+        command = _command(names, name, query, inspect.getdoc(query))
+        command.add_argument("data_dir", help="folder that holds the tables as NAME.parquet")
+        command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
+        for option in list(inspect.signature(query).parameters)[2:]:
+            command.add_argument(f"--{option.replace('_', '-')}", **_QUERY_OPTIONS[option])
     return parser
+
+
+def _command(commands, name: str, job: Callable[..., DataFrame], summary: str) -> argparse.ArgumentParser:
+    """A subcommand that passes `job` only the options that were given, so that its own defaults apply."""
+    command = commands.add_parser(
+        name, help=summary.replace("%", "%%"), description=summary, argument_default=argparse.SUPPRESS
+    )
+    command.set_defaults(job=job)
+    return command
+
+
+def _add_report_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--report", dest="report_path", help="folder for the JSON report")
+    command.add_argument("--quarantine", dest="quarantine_path", help="folder for rejected lines")
+    command.add_argument("--strict", action="store_true", help="stop on a malformed line instead of setting it aside")
+
+
+def _evaluate(spark: SparkSession, timings_path: str | None = None, **options) -> DataFrame:
+    return run_evaluation(spark, timings=spark.read.parquet(timings_path) if timings_path else None, **options)
+
+
+def _recommend(spark: SparkSession, **options) -> DataFrame:
+    return run_recommendation(spark, **options).orderBy("list_name", "rank")
+
+
+def _ingest(spark: SparkSession, **options) -> DataFrame:
+    return run_ingestion(spark, **options).groupBy("file_role", "status").count().orderBy("file_role", "status")

@@ -1,4 +1,4 @@
-"""Turn one wide row into several labelled rows, so that related figures come from a single pass."""
+"""Generators that shape rows so that related figures come from a single pass."""
 
 from collections.abc import Mapping
 
@@ -15,6 +15,15 @@ def one_row_each(label: str, variants: Mapping[str | int, Mapping[str, Column]])
     return F.inline(F.array(*rows))
 
 
+def computed_once(**columns: Column) -> Column:
+    """A generator of one row with the given columns.
+
+    Spark copies a projected expression into every later filter on it, which multiplies the cost of parsing text. It
+    does not look through a generator.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def both_entities() -> Column:
     """A generator of (entity, entity_id) that files a row once under its user and once under its item."""
     return one_row_each("entity", {"user": {"entity_id": F.col("user_id")}, "item": {"entity_id": F.col("item_id")}})

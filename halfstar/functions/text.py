@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An optional sign and ASCII digits; a decimal may go on with a point and more digits. No exponents, NaN or Infinity.
+INTEGER = r"[+-]?[0-9]++"
+DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?"
+
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
 
 
@@ -12,10 +16,10 @@ def strip_padding(field: Column) -> Column:
 
 
 def as_integer(field: Column) -> Column:
-    """An optional sign and ASCII digits that fit in 64 bits."""
-    return F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast("long"))
+    """The value of an `INTEGER` that fits in 64 bits."""
+    return F.when(field.rlike(rf"\A{INTEGER}\z"), field.try_cast("long"))
 
 
 def as_decimal(field: Column) -> Column:
-    """An optional sign, ASCII digits and an optional fraction. Exponents, NaN and Infinity do not count."""
-    return F.when(field.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), field.try_cast("double"))
+    """The value of a `DECIMAL`."""
+    return F.when(field.rlike(rf"\A{DECIMAL}\z"), field.try_cast("double"))

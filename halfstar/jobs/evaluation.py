@@ -1,5 +1,7 @@
 """The evaluation job: which of the four predictors is the most accurate, and what does it cost?"""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,10 @@ from halfstar.functions.validity import PAIR
 from halfstar.jobs.intake import Intake
 from halfstar.operators.evaluation.accuracy import method_errors
 from halfstar.operators.prediction.model import BaselineModel
-from halfstar.operators.prediction.predictors import MAIN_METHODS, prediction
+from halfstar.operators.prediction.predictors import MAIN_METHODS, predict, prediction
 from halfstar.operators.quality.checks import refuse
 from halfstar.operators.statistics.measurements import duration_ratio, summarize_durations
-from halfstar.plans.scratch import materialize
+from halfstar.plans.scratch import materialize, scratch_scope
 from halfstar.sources.reports import write_report
 
 
@@ -21,6 +23,7 @@ def run_evaluation(
     report_path: str | None = None,
     *,
     timings: DataFrame | None = None,
+    timed_runs: int = 0,
     quarantine_path: str | None = None,
     expected_train_lines: int | None = None,
     expected_test_lines: int | None = None,
@@ -28,25 +31,44 @@ def run_evaluation(
 ) -> DataFrame:
     """Fit on one set of ratings files and test on another; publish the report and return (method, n_test, mae).
 
-    `timings`, rows of (method_name, duration_us), adds duration figures to the report. Raises `DataCheckError` if an
-    input does not have its expected number of lines or, with `strict`, has a malformed line or a repeated test pair.
+    The report gets duration figures from `timings`, rows of (method_name, duration_us), or else from `timed_runs`
+    fresh runs of each predictor. Raises `DataCheckError` if an input does not have its expected number of lines or,
+    with `strict`, has a malformed line or a repeated test pair.
     """
     intake = Intake(spark)
-    train, test = intake.ratings(train_path, expected_train_lines), intake.test_ratings(test_path, expected_test_lines)
+    train = intake.ratings(train_path, expected_train_lines)
+    test = intake.test_ratings(test_path, expected_test_lines)
     intake.finish(quarantine_path, strict=strict)
+
     described = materialize(BaselineModel.fit(train).describe(test))
     require_one_prediction_each(test, described)
     errors = materialize(method_errors(described).drop("rmse"))
     if report_path:
+        if timings is None and timed_runs:
+            timings = time_predictors(train, test, timed_runs)
         write_report(_record(errors, timings), report_path)
     return errors
 
 
+def time_predictors(train: DataFrame, test: DataFrame, runs: int) -> DataFrame:
+    """(method_name, duration_us) for `runs` runs of each main method, each fitting anew and scoring all of `test`."""
+
+    def duration_us(method: str) -> float:
+        with scratch_scope(train.sparkSession):
+            started = time.perf_counter()
+            predict(train, test, method).write.format("noop").mode("append").save()
+            return (time.perf_counter() - started) * 1e6
+
+    durations = [(method, duration_us(method)) for _ in range(runs) for method in MAIN_METHODS]
+    return train.sparkSession.createDataFrame(durations, "method_name string, duration_us double")
+
+
 def require_one_prediction_each(test: DataFrame, described: DataFrame) -> None:
     """Stop unless every method answers every test pair exactly once. Only an empty model may answer with null."""
     untrained = F.col("global_mean").isNull()
-    answers = described.select(*PAIR, *[(prediction(name).isNotNull() | untrained).alias(name) for name in MAIN_METHODS])
-    rows = answers.unionByName(test.select(*PAIR, F.lit(True).alias("asked")), allowMissingColumns=True)
+    answered = [(prediction(name).isNotNull() | untrained).alias(name) for name in MAIN_METHODS]
+    asked = test.select(*PAIR, F.lit(True).alias("asked"))
+    rows = described.select(*PAIR, *answered).unionByName(asked, allowMissingColumns=True)
     counted = ["asked", *MAIN_METHODS]
     counts = rows.groupBy(*PAIR).agg(*[F.count_if(name).alias(name) for name in counted])
     offenders = counts.where((F.least(*counted) != 1) | (F.greatest(*counted) != 1))

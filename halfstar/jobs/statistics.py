@@ -6,6 +6,8 @@ from halfstar.jobs.intake import Intake
 from halfstar.operators.statistics.means import TOLERANCE, profile, profile_record
 from halfstar.plans.scratch import materialize
 from halfstar.sources.reports import write_report
+from halfstar.streaming.feeds import line_feed
+from halfstar.streaming.statistics import RatingStatistics
 
 
 def run_statistics(
@@ -29,3 +31,8 @@ def run_statistics(
     if report_path:
         write_report(profile_record(figures), report_path)
     return figures.drop("n_ratings", "n_ids")
+
+
+def follow_statistics(spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None) -> DataFrame:
+    """Add the files that have arrived in `inbox` to the report in `output_dir`: once, or at every `interval`."""
+    return RatingStatistics(spark, output_dir, interval).start(line_feed(spark, inbox)).wait().result()

@@ -8,7 +8,7 @@ from halfstar.functions.times import month_start
 from halfstar.operators.evaluation.accuracy import method_errors
 from halfstar.operators.statistics.means import totals
 from halfstar.plans.joins import KeyLoad, lookup
-from halfstar.plans.scratch import materialize
+from halfstar.plans.scratch import materialize, materialize_if_large
 
 
 def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
@@ -24,9 +24,10 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
     mean_ratings = means_without_each_fold(lambda _: F.col("rating"))
     mean_deviations = means_without_each_fold(lambda fold: to_deviation(F.col("rating"), F.col("user_mean")[fold]))
 
-    with_users = lookup(rows, rows.groupBy("user_id").agg(mean_ratings.alias("user_mean")), "user_id")
+    users = rows.groupBy("user_id").agg(mean_ratings.alias("user_mean"))
+    with_users = lookup(rows, materialize_if_large(users), "user_id")
     items = with_users.groupBy("item_id").agg(mean_ratings.alias("item_mean"), mean_deviations.alias("item_deviation"))
-    described = lookup(with_users, items, KeyLoad(rows, "item_id"))
+    described = lookup(with_users, materialize_if_large(items), KeyLoad(rows, "item_id"))
     described = described.withColumn("global_mean", rows.agg(mean_ratings).scalar())
     own_fold = {name: F.get(name, "fold") for name in ("global_mean", "user_mean", "item_mean", "item_deviation")}
     return method_errors(described.withColumns(own_fold), ["fold"]).drop("rmse")

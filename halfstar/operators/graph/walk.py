@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scoring import LIKED_FROM
 from halfstar.functions.validity import PAIR
 from halfstar.plans.joins import KeyLoad, RepeatedLookup, lookup
-from halfstar.plans.scratch import LatestOnly, materialize
+from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large
 
 
 def spread_interest(ratings: DataFrame, own: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
@@ -28,7 +28,7 @@ def spread_interest(ratings: DataFrame, own: DataFrame, steps: int = 10, restart
     with RepeatedLookup(links, "item_id") as by_item, RepeatedLookup(links, "user_id") as by_user:
         for _ in range(steps):
             users = by_item.join(masses).groupBy("user_id").agg(F.expr("sum(mass / n_fans)").alias("mass"))
-            moved = by_user.join(users).selectExpr(
+            moved = by_user.join(materialize_if_large(users)).selectExpr(
                 "item_id", "false AS is_favourite", f"{1 - restart}D * mass / n_likes AS mass"
             )
             items = moved.unionByName(returned).groupBy("item_id")

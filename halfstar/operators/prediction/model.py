@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scoring import to_deviation
 from halfstar.operators.statistics.means import totals
 from halfstar.plans.joins import KeyLoad, lookup
-from halfstar.plans.scratch import materialize
+from halfstar.plans.scratch import materialize, materialize_if_large
 
 
 def with_deviations(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -51,9 +51,10 @@ class BaselineModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame) -> Self:
-        """A lazy model, for use in a single query, which then computes only the parts that it needs."""
-        users = totals(ratings, "user_id")
-        return cls(fit_overall(totals(ratings, "item_id")), users, fit_items(ratings, users))
+        """A model for use in a single query. Its tables are materialized only if the ratings are large."""
+        users = materialize_if_large(totals(ratings, "user_id"))
+        items = materialize_if_large(fit_items(ratings, users))
+        return cls(fit_overall(items), users, items)
 
     @classmethod
     def fit_now(cls, ratings: DataFrame) -> Self:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import POPULARITY_EXPONENT, damp, popularity_factor, to_stars
 from halfstar.operators.prediction.model import BaselineModel, with_totals
-from halfstar.operators.statistics.means import totals
+from halfstar.operators.statistics.means import add_up, totals
+from halfstar.plans.scratch import materialize_if_large
 
 CONSTANT_RATING = 3.0
 MAIN_METHODS = ("global", "user_mean", "item_mean", "baseline")
@@ -46,7 +47,9 @@ def describe_for(method: str, train: DataFrame, pairs: DataFrame) -> DataFrame:
     """Like `BaselineModel.describe`, but fits only as much as `method` needs."""
     if method.startswith("baseline"):
         return BaselineModel.fit(train).describe(pairs)
+    overall = totals(train)
     if method in ("user_mean", "item_mean"):
         entity = method.removesuffix("_mean")
-        pairs = with_totals(pairs, totals(train, f"{entity}_id"), entity)
-    return pairs.withColumn("global_mean", totals(train).select("mean_rating").scalar())
+        means = materialize_if_large(totals(train, f"{entity}_id"))
+        pairs, overall = with_totals(pairs, means, entity), add_up(means)
+    return pairs.withColumn("global_mean", overall.select("mean_rating").scalar())

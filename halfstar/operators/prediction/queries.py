@@ -10,14 +10,15 @@ from halfstar.operators.prediction.predictors import describe_for, prediction
 from halfstar.operators.prediction.replay import predict_from_the_past
 from halfstar.operators.prediction.store import ModelStore
 from halfstar.operators.statistics.means import totals
-from halfstar.plans.scratch import scratch_path
+from halfstar.plans.scratch import materialize_if_large, scratch_path
 from halfstar.sources.datasets import load, load_train
 
 
 def normalized_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating as the share it uses of the room between its user's mean and the end of the scale."""
     train = load_train(spark, data_dir)
-    return with_deviations(train, totals(train, "user_id")).select(*PAIR, "rating", "user_mean", "deviation")
+    users = materialize_if_large(totals(train, "user_id"))
+    return with_deviations(train, users).select(*PAIR, "rating", "user_mean", "deviation")
 
 
 def item_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def publish_baseline_model(spark: SparkSession, data_dir: str, model_dir: str |
 def refresh_baseline_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Apply the feed's votes to the saved model, fitting one first if need be, and show how each movie moved."""
     store, train = ModelStore(spark, model_dir or scratch_path(spark, "model")), load_train(spark, data_dir)
-    if not store.exists():
-        store.save(BaselineModel.fit_now(train))
+    store.load_or_fit(train)
     store.refresh(train, load(spark, data_dir, "rating_changes"))
     before, after = store.load(as_fitted=True).items.alias("before"), store.load().items.alias("after")
     return after.join(before, "item_id", "left").select(

@@ -14,11 +14,11 @@ def predict_from_the_past(ratings: DataFrame) -> DataFrame:
 
     Rows of one instant never see each other. A user or item without a past gets the global prediction.
     """
-    events = ratings.where("rated_at IS NOT NULL").withColumn("_at", epoch_micros("rated_at"))
-    timeline, rows = Timeline(events, "_at"), events
+    timeline = Timeline(ratings.where("rated_at IS NOT NULL").withColumn("_at", epoch_micros("rated_at")), "_at")
+    rows = timeline.events
     for scope, keys in _SCOPES.items():
         past = timeline.before(rows, keys, SUM, _sum=F.col("rating"), _count=F.lit(1))
         mean = F.col("_sum") / F.col("_count")
         rows = past.withColumn(f"{scope}_prediction", F.coalesce(mean, "global_prediction") if keys else mean)
         rows = rows.drop("_sum", "_count")
-    return rows.drop("_at")
+    return rows.drop("_at", "time_slice")

@@ -21,10 +21,6 @@ class ModelStore:
     def __init__(self, spark: SparkSession, model_dir: str) -> None:
         self._folder = VersionedFolder(spark, model_dir)
 
-    def exists(self) -> bool:
-        """Whether a model has been saved here."""
-        return bool(self._folder.versions())
-
     def save(self, model: BaselineModel) -> None:
         """Publish a freshly fitted model. Votes applied to earlier models are forgotten."""
         self._folder.replace(_FIT, overall=model.overall, users=model.users, items=model.items)
@@ -35,6 +31,12 @@ class ModelStore:
         chosen = versions[:1] if as_fitted else versions[-1:]
         return BaselineModel(*(self._folder.read_from(chosen, table) for table in ("overall", "users", "items")))
 
+    def load_or_fit(self, ratings: DataFrame) -> BaselineModel:
+        """The current model. If the folder has none yet, one is fitted on `ratings` and saved first."""
+        if not self._folder.versions():
+            self.save(BaselineModel.fit_now(ratings))
+        return self.load()
+
     def refresh(self, fitted_on: DataFrame, changes: DataFrame) -> None:
         """Add the votes in a change feed that have not been applied yet. The outcome equals a full refit.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.reshape import one_row_each
 from halfstar.functions.validity import PAIR, has_pair, on_scale
 from halfstar.plans.joins import KeyLoad, lookup
+from halfstar.plans.scratch import materialize_if_large
 
 
 def count_problems(history: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -40,10 +41,14 @@ def count_problems(history: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def count_cold_starts(train: DataFrame, test: DataFrame) -> DataFrame:
     """Four rows that split the test set by whether user and item occur in training, and count leaked pairs."""
+    in_training = {
+        "leaked": train.select(*PAIR).distinct(),
+        "user_seen": materialize_if_large(train.select("user_id").distinct()),
+        "item_seen": materialize_if_large(train.select("item_id").distinct()),
+    }
     marked = test
-    for flag, keys in {"user_seen": ["user_id"], "item_seen": ["item_id"], "leaked": PAIR}.items():
-        seen = train.select(*keys).distinct().withColumn(flag, F.lit(True))
-        marked = lookup(marked, seen, KeyLoad(test, keys)).fillna({flag: False})
+    for flag, keys in in_training.items():
+        marked = lookup(marked, keys.withColumn(flag, F.lit(True)), KeyLoad(test, keys.columns)).fillna({flag: False})
     # One row without ids per case keeps the cases that nothing falls into.
     cases = test.sparkSession.range(4, numPartitions=1).selectExpr("id < 2 AS user_seen", "id % 2 = 0 AS item_seen")
     return (

@@ -30,7 +30,9 @@ def check_row_count(rows: DataFrame, expected: int, *, strict: bool = False, nam
     """One row (actual, expected, ok) that tells whether a table has the announced size."""
     counts = rows.agg(F.count("*").alias("actual")).withColumn("expected", F.lit(expected).cast("long"))
     finding = counts.withColumn("ok", F.expr("actual = expected"))
-    return enforced(finding, "ok", f"{name} does not have the expected number of rows") if strict else finding
+    if strict:
+        refuse(finding.where("NOT ok"), f"{name} does not have the expected number of rows")
+    return finding
 
 
 def check_line_counts(lines: DataFrame, manifest: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -1,10 +1,10 @@
 """Every user's exact best unrated items, without scoring every user against every item.
 
 A user enters an item's undamped score only through their mean rating, and linearly. So users are put into a few
-bands of means, in each of which an item is a straight line. A user with c ratings has at least k unrated items among
-any k + c. Take the band's best k + c as witnesses: an item that loses to all of them at both ends of the band loses
-to them everywhere in it, and can be skipped. Depths double from tier to tier, and each item is filed under the first
-tier that cannot skip it. The pairs scored are thus proportional to the ratings, whatever the size of the catalog.
+*bands* of means, in each of which an item is a straight line. Call a band's best n items its *witnesses* at depth n.
+If a user has left k of them unrated, they can skip any item that loses to all witnesses at both ends of the band,
+because it loses to them everywhere in between. The depth doubles from *tier* to tier, and each item is filed under
+the first tier that cannot skip it. Most users need only the first tier, whatever the size of the catalog.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.scoring import DECIMALS, best_first, damp, settled, to_stars
+from halfstar.functions.scoring import DECIMALS, best_first, damp, to_stars
 from halfstar.functions.validity import MAX_RATING, MIN_RATING, PAIR
-from halfstar.plans.joins import fan_out
+from halfstar.plans.joins import KeyLoad, fan_out, lookup
 from halfstar.plans.ranking import running_totals, top_k
 from halfstar.plans.scratch import materialize
 
@@ -25,21 +25,39 @@ _EDGES = (MIN_RATING, 1.000001, 1.001, 2.0, 3.0, 3.5, 4.0, 4.5, 4.999, 4.999999,
 _BANDS = [(MIN_RATING, MIN_RATING), *pairwise(_EDGES), (MAX_RATING, MAX_RATING)]
 # A band without users in which all items score the same, and so are ordered by id.
 _BY_ID = len(_BANDS)
+_BAND = ["band", "list_name"]
+
 _FIRST_DEPTH_BITS = 3
+_COUNTED_TIERS = 6
 # Scores further apart than this never tie in a list; scores closer than the noise are the same number.
 _TIE_MARGIN = 2 * 10.0**-DECIMALS
 _NOISE = 1e-14
-_BAND = ["list_name", "band"]
 
 
-def build_shortlists(items: DataFrame) -> DataFrame:
-    """File each row of (list_name, item_id, deviation, factor) under a `tier` in every `band`."""
-    ranked = materialize(_ranked_in_bands(items))
-    # One row per list and band, holding one entry per tier.
-    bars = _bars(ranked).groupBy(*_BAND).agg(F.collect_list("bar").alias("bars"))
-    entry_tier = F.array_min(F.transform("bars", lambda bar: F.when(_may_win(bar), bar["tier"])))
-    filed = ranked.join(F.broadcast(bars), _BAND).withColumn("tier", F.least("tier", entry_tier))
-    return filed.select(*_BAND, "tier", "item_id", "deviation", "factor")
+def build_shortlists(items: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """File the rows of (list_name, item_id, deviation, factor) under a `tier` in every `band`, and materialize them.
+
+    With a `max_depth` the result is far smaller, but serves only users whose ratings and list add up to no more.
+    """
+    lines = _lines(items)
+    ranked = running_totals(lines.drop("deviation", "factor"), _BAND, best_first("middle"), depth=F.lit(1))
+    witnesses = ranked.select(*_BAND, "item_id", "low", "high", _tier(F.col("depth")).alias("tier"))
+    if max_depth is not None:
+        witnesses = up_to_depth(witnesses, max_depth)
+    # There is one bar per list, band and tier.
+    contenders = lines.where(F.col("band") != _BY_ID).join(F.broadcast(_bars(materialize(witnesses))), _BAND)
+    filed = contenders.where(_may_win()).groupBy(*_BAND, "item_id", "deviation", "factor")
+    return materialize(filed.agg(F.min("tier").alias("tier")))
+
+
+def up_to_depth(shortlists: DataFrame, depth: int) -> DataFrame:
+    """The part of `shortlists` that users need whose ratings and list add up to no more than `depth`."""
+    return shortlists.where(F.col("tier") <= _tier(F.lit(depth)))
+
+
+def depth_for(users: DataFrame, k: int) -> int:
+    """A depth at which even the user with the most ratings has `k` unrated witnesses."""
+    return k + users.agg(F.zeroifnull(F.max("n_ratings"))).first()[0]
 
 
 def top_unrated(shortlists: DataFrame, lists: Sequence[str], users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
@@ -47,23 +65,38 @@ def top_unrated(shortlists: DataFrame, lists: Sequence[str], users: DataFrame, r
 
     `rated` holds the pairs to leave out, of which no user may have more than their `n_ratings`.
     """
-    asking = users.select(
+    first_tiers = shortlists.groupBy("item_id").agg(F.min("tier").alias("tier"))
+    taken = lookup(rated.select(*PAIR), first_tiers, KeyLoad(rated, "item_id"), "inner")
+    asking = _with_last_tier(users, taken, k).select(
         "user_id",
         "mean_rating",
         _band(F.col("mean_rating")).alias("band"),
-        F.explode(F.sequence(F.lit(0), _tier(F.col("n_ratings") + k))).alias("tier"),
-    ).withColumn("list_name", F.explode(F.lit(list(lists))))
-    depth = F.expr(f"shiftleft(1L, tier + {_FIRST_DEPTH_BITS})")
+        F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"),
+    )
+    asking = asking.withColumn("list_name", F.explode(F.lit(list(lists))))
     score = damp(to_stars(F.col("deviation"), F.col("mean_rating")), F.col("factor"))
     candidates = (
-        fan_out(asking, shortlists, [*_BAND, "tier"], "item_id", depth)
+        fan_out(asking, shortlists, [*_BAND, "tier"], "item_id", F.expr(f"shiftleft(1L, tier + {_FIRST_DEPTH_BITS})"))
         .select("list_name", *PAIR, score.alias("score"))
-        .join(rated.select(*PAIR).distinct(), PAIR, "left_anti")
+        .join(taken.select(*PAIR).distinct(), PAIR, "left_anti")
     )
     ranked = top_k(candidates, k, ["user_id", "list_name"], best_first())
     return ranked.select("list_name", "user_id", "rank", "item_id", "score")
 
 
+def _with_last_tier(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """Add a `last_tier` at which the user is sure to have `k` unrated witnesses.
+
+    What they have rated of the first few tiers is counted. Beyond those, all of their ratings are assumed in the way.
+    """
+    tiers = range(_COUNTED_TIERS)
+    counts = taken.where(F.col("tier") < _COUNTED_TIERS).groupBy("user_id")
+    counts = counts.agg(F.array(*[F.count_if(F.col("tier") <= tier) for tier in tiers]).alias("n_taken"))
+    roomy = [F.when(F.zeroifnull(F.col("n_taken")[tier]) + k <= 1 << (tier + _FIRST_DEPTH_BITS), tier) for tier in tiers]
+    last_tier = F.coalesce(*roomy, _tier(F.col("n_ratings") + k))
+    return users.join(counts, "user_id", "left").withColumn("last_tier", last_tier)
+
+
 def _band(mean: Column) -> Column:
     return (mean > MIN_RATING).cast("int") + sum((mean >= edge).cast("int") for edge in _EDGES[1:])
 
@@ -73,42 +106,37 @@ def _tier(depth: Column) -> Column:
     return F.greatest(F.length(F.bin(depth - 1)) - _FIRST_DEPTH_BITS, F.lit(0))
 
 
-def _ranked_in_bands(items: DataFrame) -> DataFrame:
-    """Each item's score at the `low` and `high` end of each band, and the tier of its rank in the band's middle."""
+def _lines(items: DataFrame) -> DataFrame:
+    """Each item's score, before the floor, at the `low` and `high` end and in the `middle` of each band."""
     bands = ", ".join(f"({band}, {start}D, {end}D)" for band, (start, end) in enumerate(_BANDS))
-    lines = items.selectExpr("*", f"inline(array({bands}, ({_BY_ID}, NULL, NULL))) AS (band, low, high)").withColumns(
-        {end: F.zeroifnull(F.col("factor") * to_stars(F.col("deviation"), F.col(end))) for end in ("low", "high")}
-    )
-    lines = lines.withColumn("middle", settled(F.expr("(low + high) / 2")))
-    ranked = running_totals(lines, _BAND, [F.desc("middle"), F.col("item_id")], depth=F.lit(1))
-    return ranked.withColumn("tier", _tier(F.col("depth"))).drop("middle", "depth")
+    ends = {end: F.zeroifnull(F.col("factor") * to_stars(F.col("deviation"), F.col(end))) for end in ("low", "high")}
+    lines = items.selectExpr("*", f"inline(array({bands}, ({_BY_ID}, NULL, NULL))) AS (band, low, high)")
+    return lines.withColumns(ends).withColumn("middle", F.expr("(low + high) / 2"))
 
 
-def _bars(ranked: DataFrame) -> DataFrame:
+def _bars(witnesses: DataFrame) -> DataFrame:
     """What an item has to reach in order to beat one of the witnesses, for each band and tier.
 
-    `low` and `high` are the witnesses' worst scores, and `tie_id` is the largest id among those that come close to
-    them. `floor_id` is the last of as many items, taken by id, as there are witnesses.
+    `bar_low` and `bar_high` are the witnesses' worst scores, and `tie_id` is the largest id among those that come
+    close to them. `floor_id` is the last of as many items, taken by id, as there are witnesses.
     """
     so_far = Window.partitionBy(*_BAND).orderBy("tier")
-    worst = ranked.groupBy(*_BAND, "tier").agg(F.min("low").alias("low"), F.min("high").alias("high"))
-    worst = worst.select(
-        *_BAND, F.col("tier").alias("bar_tier"), *[F.min(end).over(so_far).alias(f"bar_{end}") for end in ("low", "high")]
-    )
+    worst = witnesses.groupBy(*_BAND, "tier").agg(F.min("low").alias("low"), F.min("high").alias("high"))
+    worst = worst.select(*_BAND, "tier", *[F.min(end).over(so_far).alias(f"bar_{end}") for end in ("low", "high")])
     ties = (
-        ranked.join(F.broadcast(worst), _BAND)
-        .where(f"tier <= bar_tier AND least(low - bar_low, high - bar_high) <= {_TIE_MARGIN}")
+        witnesses.withColumnRenamed("tier", "own_tier")
+        .join(F.broadcast(worst), _BAND)
+        .where(f"own_tier <= tier AND least(low - bar_low, high - bar_high) <= {_TIE_MARGIN}")
         .groupBy(*worst.columns)
         .agg(F.max("item_id").alias("tie_id"))
-        .toDF(*_BAND, "tier", "low", "high", "tie_id")
     )
-    floor_id = F.max(F.when(F.col("band") == _BY_ID, F.col("tie_id"))).over(Window.partitionBy("list_name", "tier"))
-    return ties.select(*_BAND, F.struct("tier", "low", "high", "tie_id", floor_id.alias("floor_id")).alias("bar"))
+    last_by_id = F.max(F.when(F.col("band") == _BY_ID, F.col("tie_id")))
+    return ties.withColumn("floor_id", last_by_id.over(Window.partitionBy("list_name", "tier")))
 
 
-def _may_win(bar: Column) -> Column:
-    """Whether the item can beat a witness: on score, on id at an equal score, or on id when both are damped to 1."""
-    lead = F.greatest(F.col("low") - bar["low"], F.col("high") - bar["high"])
-    wins_tie = (lead >= -_TIE_MARGIN) & (F.col("item_id") < bar["tie_id"])
-    is_floored = F.least(bar["low"], bar["high"]) <= MIN_RATING + _TIE_MARGIN
-    return (lead > _NOISE) | wins_tie | (is_floored & (F.col("item_id") <= bar["floor_id"]))
+def _may_win() -> Column:
+    """Whether the item is or can beat a witness: on score, on id at an equal score, or on id if both fall to 1."""
+    lead = F.expr("greatest(low - bar_low, high - bar_high)")
+    wins_tie = (lead >= -_TIE_MARGIN) & F.expr("item_id <= tie_id")
+    is_floored = F.least("bar_low", "bar_high") <= MIN_RATING + _TIE_MARGIN
+    return (lead > _NOISE) | wins_tie | (is_floored & F.expr("item_id <= floor_id"))

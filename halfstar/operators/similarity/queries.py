@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.similarity.items import most_similar_items, predict_from_similar_items
-from halfstar.operators.similarity.users import list_from_neighbours, near_neighbours
+from halfstar.operators.similarity.neighbours import near_neighbours
+from halfstar.operators.similarity.users import list_from_neighbours
 from halfstar.sources.datasets import load, load_train
 from halfstar.sources.queries import delivered_ratings, sheet_ratings
 

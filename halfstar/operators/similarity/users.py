@@ -1,33 +1,26 @@
-"""Cosine similarity between users."""
+"""A list for one user, drawn from the users whose taste is exactly the closest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import LIST_LENGTH, best_first, settled, to_stars
-from halfstar.functions.validity import PAIR
 from halfstar.operators.similarity.tastes import taste_length, taste_matrix
-from halfstar.plans.joins import expand, fan_out, lookup
+from halfstar.plans.joins import lookup
 from halfstar.plans.ranking import top_k
 from halfstar.plans.scratch import materialize
 
 N_NEIGHBOURS = 50
-MIN_ACTIVE_ITEMS = 20
 
 
 def list_from_neighbours(
     ratings: DataFrame, own: DataFrame, n_neighbours: int = N_NEIGHBOURS, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """The best `k` items for one further user, whose ratings are `own`, by the tastes of their exact nearest users.
+    """The best `k` items for one further user, whose ratings are `own`, by the tastes of their nearest users.
 
     A neighbour who has not rated an item counts as neutral on it, so an item needs broad support to rise.
     """
-    tastes, own_tastes = materialize(taste_matrix(ratings)), materialize(taste_matrix(own))
-    overlaps = lookup(tastes, own_tastes.selectExpr("item_id", "taste AS own_taste"), "item_id")
-    users = overlaps.groupBy("user_id").agg(taste_length(), F.expr("sum(taste * own_taste)").alias("dot"))
-    cosine = F.try_divide("dot", F.col("length") * own_tastes.agg(taste_length()).scalar())
-    users = users.select("user_id", settled(cosine).alias("similarity")).where("similarity > 0")
-    nearest = materialize(users.orderBy(F.desc("similarity"), "user_id").limit(n_neighbours))
-
+    tastes, own_tastes = taste_matrix(ratings), taste_matrix(own)
+    nearest = materialize(_nearest_users(tastes, own_tastes, n_neighbours))
     items = (
         lookup(tastes, nearest, "user_id", "inner")
         .groupBy("item_id")
@@ -40,53 +33,10 @@ def list_from_neighbours(
     return top_k(items, k, [], best_first()).select("rank", "item_id", "n_neighbours", "score")
 
 
-def near_neighbours(
-    ratings: DataFrame,
-    k: int = LIST_LENGTH,
-    min_items: int = MIN_ACTIVE_ITEMS,
-    n_champions: int = 32,
-    n_finalists: int = 20,
-) -> DataFrame:
-    """`k` users of nearly the most similar taste for each user with `min_items` items, with their true similarity.
-
-    Most of a high cosine comes from a few items on which both users feel strongly. So on each item a user meets the
-    `n_champions` users who lean furthest the same way. Their `n_finalists` best partial matches, and those who chose
-    them, are then compared in full. The work is linear in the ratings; raising the two numbers buys recall.
-    """
-    tastes = materialize(taste_matrix(ratings).where(f"n_items >= {min_items} AND taste <> 0"))
-    weights = lookup(tastes, tastes.groupBy("user_id").agg(taste_length()), "user_id")
-    weights = materialize(weights.selectExpr(*PAIR, "n_items", "taste > 0 AS likes", "taste / length AS weight"))
-
-    champions = top_k(weights, n_champions, ["item_id", "likes"], [F.abs("weight").desc(), F.col("user_id")])
-    champions = champions.selectExpr("item_id", "likes", "user_id AS neighbour_id", "weight AS neighbour_weight")
-    partial = (
-        expand(weights, champions, ["item_id", "likes"])
-        .where("user_id <> neighbour_id")
-        .groupBy("user_id", "neighbour_id")
-        .agg(F.expr("float(sum(weight * neighbour_weight))").alias("overlap"))
-    )
-    finalists = top_k(partial, n_finalists, ["user_id"], [F.desc("overlap"), F.col("neighbour_id")])
-    cosines = _cosines(materialize(finalists.select("user_id", "neighbour_id")), weights).where("similarity > 0")
-    both_ways = cosines.selectExpr("stack(2, one, other, other, one) AS (user_id, neighbour_id)", "similarity")
-    ranked = top_k(both_ways, k, ["user_id"], [F.desc("similarity"), F.col("neighbour_id")])
-    return ranked.select("user_id", "rank", "neighbour_id", "similarity")
-
-
-def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The full similarity of each unordered pair of users, walking the items of whichever has fewer."""
-    sizes = weights.select("user_id", "n_items").distinct()
-    sized = lookup(lookup(pairs, sizes, "user_id"), sizes.toDF("neighbour_id", "neighbour_items"), "neighbour_id")
-    ordered = (
-        sized.withColumn("swap", F.expr("(n_items, user_id) > (neighbour_items, neighbour_id)"))
-        .selectExpr(
-            "if(swap, neighbour_id, user_id) AS one",
-            "if(swap, user_id, neighbour_id) AS other",
-            "least(n_items, neighbour_items) AS n_items",
-        )
-        .distinct()
-    )
-    own_items = weights.selectExpr("user_id AS one", "item_id", "n_items", "weight")
-    walked = fan_out(ordered, own_items, ["one"], "item_id", F.col("n_items"))
-    other_items = weights.selectExpr("user_id AS other", "item_id", "weight AS other_weight")
-    shared = lookup(walked, other_items, ["other", "item_id"], "inner")
-    return shared.groupBy("one", "other").agg(settled(F.expr("sum(weight * other_weight)")).alias("similarity"))
+def _nearest_users(tastes: DataFrame, own_tastes: DataFrame, count: int) -> DataFrame:
+    """(user_id, similarity) for up to `count` users with a positive cosine, ties to the smaller id."""
+    overlaps = lookup(tastes, own_tastes.selectExpr("item_id", "taste AS own_taste"), "item_id")
+    users = overlaps.groupBy("user_id").agg(taste_length(), F.expr("sum(taste * own_taste)").alias("dot"))
+    cosine = F.try_divide("dot", F.col("length") * own_tastes.agg(taste_length()).scalar())
+    similar = users.select("user_id", settled(cosine).alias("similarity")).where("similarity > 0")
+    return similar.orderBy(F.desc("similarity"), "user_id").limit(count)

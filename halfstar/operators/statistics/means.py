@@ -9,6 +9,7 @@ from halfstar.functions.reshape import both_entities, one_row_each
 from halfstar.functions.scoring import DECIMALS
 from halfstar.functions.times import month_start
 from halfstar.plans.joins import KeyLoad, lookup
+from halfstar.plans.scratch import materialize_if_large
 
 TOLERANCE = 0.5
 # Enough to make a distance of exactly the tolerance compare as such, and no more.
@@ -63,7 +64,7 @@ def profile_of_totals(entities: DataFrame, tolerance: float = TOLERANCE) -> Data
 def profile_by_month(ratings: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """A `profile` of each calendar month's own ratings. Rows without a time are left out."""
     dated = ratings.where("rated_at IS NOT NULL").withColumn("month_start", month_start("rated_at"))
-    months = totals(dated, "month_start").select("month_start", F.col("mean_rating").alias("global_mean"))
+    months = materialize_if_large(totals(dated, "month_start").selectExpr("month_start", "mean_rating AS global_mean"))
     means = lookup(entity_totals(dated, "month_start"), months, KeyLoad(dated, "month_start"))
     return _summarize(means, ["month_start", "entity"], _is_close(tolerance, DECIMALS))
 

@@ -1,9 +1,12 @@
 """Equi-joins that stay balanced when a single key holds a large share of the rows.
 
-A table that passes the size check is broadcast. Otherwise the rows of each hot key are dealt over as many tasks as
-their share calls for, and only the table rows of those keys are copied.
+A table that passes the size check is broadcast. Otherwise the rows of each hot key are salted over as many tasks as
+their share calls for, and only the table rows of those keys are copied. Adaptive execution alone would not do: it
+cannot split a join whose other side is an aggregate on the same key, and nearly every join here is of that kind.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
@@ -13,18 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from halfstar.plans.scratch import materialize
-from halfstar.plans.sizes import fits_broadcast, shuffle_partitions
+from halfstar.plans.sizes import MAX_SHARES, fits_broadcast, n_shares, shuffle_partitions
 
-KEY_BUCKETS = 1 << 20
-MAX_SHARES = 1 << 16
+BUCKETS_PER_SHARE = 16
 MEMBERS_PER_SLICE = 1024
 
 
-def n_shares(rows: DataFrame) -> int:
-    """Into how many equal shares a table is cut. A few per task even out the luck of hashing."""
-    return min(4 * shuffle_partitions(rows), MAX_SHARES)
-
-
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows of one key, even between copies from different input partitions.
 
@@ -35,35 +32,47 @@ def scatter(rows: DataFrame) -> Column:
 
 
 class KeyLoad:
-    """How the rows of a table are spread over a key. Measured at most once, and only if a join needs it."""
+    """How the rows of a table are spread over a key. Measured at most once, and only if a join needs it.
+
+    Keys are counted in a fixed number of hash buckets, so the measurement is a small aggregate at any scale.
+    """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
         self.rows = rows
         self.keys = [keys] if isinstance(keys, str) else list(keys)
 
-    def with_ways(self, rows: DataFrame) -> DataFrame:
-        """Add `_ways`, the number of tasks that the row's key needs."""
-        marked = rows.withColumn("_bucket", self._bucket()).join(F.broadcast(self._hot_buckets), "_bucket", "left")
-        return marked.drop("_bucket").withColumn("_ways", F.coalesce("_ways", F.lit(1)))
+    def is_skewed(self) -> bool:
+        """Whether any key is hot."""
+        return bool(self._hot_buckets)
+
+    def ways(self) -> Column:
+        """The number of tasks that the row's key needs: 1 unless it is hot."""
+        cases = [F.when(self._bucket().isin(buckets), ways) for ways, buckets in self._hot_buckets.items()]
+        return F.coalesce(*cases, F.lit(1))
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's `_salt` values."""
-        return self.with_ways(rows).withColumn("_salt", F.pmod(scatter(rows), F.col("_ways"))).drop("_ways")
+        return rows.withColumn("_salt", F.pmod(scatter(rows), self.ways()).cast("int"))
 
     def replicated(self, table: DataFrame) -> DataFrame:
         """Copy each row for all of its key's `_salt` values."""
-        salts = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-        return self.with_ways(table).withColumn("_salt", salts).drop("_ways")
+        # Equal keys hash alike only if their types agree.
+        typed = table.withColumns({key: F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys})
+        return typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.ways() - 1)))
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS))
+        return F.pmod(F.xxhash64(*self.keys), F.lit(BUCKETS_PER_SHARE * n_shares(self.rows)))
 
     @cached_property
-    def _hot_buckets(self) -> DataFrame:
-        """The buckets that hold more than one share; there are fewer than MAX_SHARES of them."""
-        counts = self.rows.groupBy(self._bucket().alias("_bucket")).count()
-        ways = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * n_shares(self.rows))
-        return materialize(counts.select("_bucket", ways.alias("_ways")).where(F.col("_ways") > 1))
+    def _hot_buckets(self) -> dict[int, list[int]]:
+        """The buckets that hold more than one share, by their number of shares rounded up to a power of two."""
+        counts = dict(self.rows.groupBy(self._bucket()).count().collect())
+        share = sum(counts.values()) / n_shares(self.rows)
+        hot = defaultdict(list)
+        for bucket, count in sorted(counts.items()):
+            if count > share:
+                hot[2 ** math.ceil(math.log2(count / share))].append(bucket)
+        return hot
 
 
 def lookup(
@@ -80,28 +89,27 @@ def lookup(
     if costly:
         rows = materialize(rows)
         load = KeyLoad(rows, load.keys)
+    if not load.is_skewed():
+        return rows.join(table, load.keys, how)
     return _join_salted(load.salted(rows), table, load, how)
 
 
-def expand(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """An inner `lookup` whose output is much larger than its input, and so runs in all tasks however few the rows."""
-    load, n_tasks = KeyLoad(rows, on), shuffle_partitions(rows)
-    if fits_broadcast(table):
-        return rows.repartition(n_tasks, scatter(rows)).join(F.broadcast(table), load.keys)
-    return _join_salted(load.salted(rows).repartition(n_tasks, *load.keys, "_salt"), table, load, "inner")
-
-
 def fan_out(rows: DataFrame, members: DataFrame, on: Sequence[str], member: str, size: Column) -> DataFrame:
-    """Join each row to all `members` of its group, when groups can be of any size.
+    """Join each row to all `members` of its group, when groups can be of any size and any popularity.
 
-    Large groups are cut into slices by the column `member`. `size` estimates the group's size, and must give the
-    same number on both tables.
+    The output is much larger than the input, so the join runs in all tasks however few the rows. Large groups are cut
+    into slices by the column `member`. `size` estimates a group's size, and must give the same number on both tables.
     """
+    n_tasks = shuffle_partitions(rows)
+    on_both = set(rows.columns).intersection(members.columns).difference(on)
+    if fits_broadcast(members):
+        return rows.repartition(n_tasks, scatter(rows)).join(F.broadcast(members.drop(*on_both)), list(on))
     n_slices = F.least(F.ceil(size / MEMBERS_PER_SLICE), F.lit(MAX_SHARES))
+    sliced = members.withColumn("_slice", F.pmod(F.xxhash64(member), n_slices)).drop(*on_both)
     asking = rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    sliced = members.withColumn("_slice", F.pmod(F.xxhash64(member), n_slices))
-    on_both = set(rows.columns).intersection(members.columns).difference(on)
-    return expand(asking, sliced.drop(*on_both), [*on, "_slice"]).drop("_slice")
+    load = KeyLoad(asking, [*on, "_slice"])
+    placed = load.salted(asking).repartition(n_tasks, *load.keys, "_salt")
+    return _join_salted(placed, sliced, load, "inner").drop("_slice")
 
 
 class RepeatedLookup:
@@ -131,6 +139,4 @@ class RepeatedLookup:
 
 
 def _join_salted(salted: DataFrame, table: DataFrame, load: KeyLoad, how: str) -> DataFrame:
-    # Equal keys hash alike only if their types agree.
-    typed = table.withColumns({key: F.col(key).try_cast(salted.schema[key].dataType) for key in load.keys})
-    return salted.join(load.replicated(typed), [*load.keys, "_salt"], how).drop("_salt")
+    return salted.join(load.replicated(table), [*load.keys, "_salt"], how).drop("_salt")

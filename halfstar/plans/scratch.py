@@ -4,29 +4,40 @@ A written table cuts lineage, survives the loss of any executor, and tells Spark
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources import files
+from halfstar.plans.sizes import fits_broadcast
+from halfstar.sources.files import OwnFolder
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_folder_for = cache(OwnFolder)
 
 
 def scratch_path(spark: SparkSession, name: str = "table") -> str:
     """A new path that all executors can reach and that lasts until the application ends."""
-    folder = _application_folder(_checkpoint_dir(spark), spark.sparkContext)
-    return f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+    return _folder(spark).new_path(name)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, once, and return them as a scan of their own session or of `reader`."""
-    return _written(rows, scratch_path(rows.sparkSession), reader or rows.sparkSession)
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(path)
+    return _write_and_read(rows, path, spark)
+
+
+def materialize_if_large(table: DataFrame) -> DataFrame:
+    """Materialize a summary of large inputs, which may then turn out small enough to broadcast.
+
+    A summary of small inputs stays lazy, because computing it again costs less than writing it.
+    """
+    return table if fits_broadcast(table) else materialize(table)
 
 
 @contextmanager
@@ -39,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _written_in_scope.reset(token)
         for path in written:
-            files.remove(spark.sparkContext, path)
+            _folder(spark).free(path)
 
 
 class LatestOnly:
@@ -50,20 +61,23 @@ class LatestOnly:
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Write `state`. The DataFrame returned by the previous call can no longer be read afterwards."""
-        previous, self._path = self._path, scratch_path(state.sparkSession, "state")
-        written = _written(state, self._path, state.sparkSession)
+        spark = state.sparkSession
+        previous, self._path = self._path, scratch_path(spark, "state")
+        written = _write_and_read(state, self._path, spark)
         if previous:
-            files.remove(state.sparkSession.sparkContext, previous)
+            _folder(spark).free(previous)
         return written
 
 
-def _written(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(path)
-    if (written := _written_in_scope.get()) is not None:
-        written.append(path)
     return reader.read.schema(rows.schema).parquet(path)
 
 
+def _folder(spark: SparkSession) -> OwnFolder:
+    return _folder_for(spark.sparkContext, _checkpoint_dir(spark))
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -73,10 +87,3 @@ def _checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _application_folder(checkpoint_dir: str, context: SparkContext) -> str:
-    folder = f"{checkpoint_dir.rstrip('/')}/halfstar-{uuid.uuid4().hex}"
-    files.make_temporary_folder(context, folder)
-    return folder

@@ -4,7 +4,11 @@ import re
 
 from pyspark.sql import DataFrame
 
-_BYTES = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
+MAX_SHARES = 1 << 14
+SHARES_PER_TASK = 4
+
+_BYTE_SETTING = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
+_BYTES_PER_UNIT = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -12,6 +16,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def n_shares(rows: DataFrame) -> int:
+    """Into how many equal shares a table is cut. A key that holds more than one share counts as hot."""
+    return min(SHARES_PER_TASK * shuffle_partitions(rows), MAX_SHARES)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether every input that `table` is computed from lies within the session's broadcast threshold.
 
@@ -19,7 +28,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     be materialized first. An input of unknown size counts as too large.
     """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = _BYTES.fullmatch(setting.strip().lower()).groups()
-    threshold = int(number) * 1024 ** " kmgtp".index(unit or " ")
+    number, unit = _BYTE_SETTING.fullmatch(setting.strip().lower()).groups()
+    threshold = int(number) * _BYTES_PER_UNIT[unit]
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     return all(int(str(inputs.apply(i).stats().sizeInBytes())) <= threshold for i in range(inputs.size()))

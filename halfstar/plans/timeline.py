@@ -1,15 +1,20 @@
 """Aggregates over everything that came before a row, without putting a key's whole history in one task."""
 
+import math
 from collections.abc import Callable, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.plans.joins import KeyLoad, lookup, n_shares, scatter
+from halfstar.plans.joins import KeyLoad, lookup, scatter
+from halfstar.plans.scratch import materialize_if_large
+from halfstar.plans.sizes import n_shares
 
 SAMPLES_PER_SLICE = 8
+# Bucketizer compares doubles, which hold whole numbers exactly only below this.
+_EXACT_IN_DOUBLE = 1 << 53
 
 
 class Fold(NamedTuple):
@@ -24,34 +29,31 @@ MIN = Fold(F.min, F.least)
 
 
 class Timeline:
-    """Events ordered by the non-null bigint column `at`, cut into slices of about equal size.
+    """Events ordered by the non-null bigint column `at`, and numbered in `time_slice` by slices of about equal size.
 
-    A hot key is processed slice by slice, each slice starting from the totals of the earlier ones. Every cut is a
-    slice of its own. The rows in it cannot see each other and so are spread freely, which takes care of an instant
-    that holds a large share of all events.
+    A hot key is processed slice by slice, each slice starting from the totals of the earlier ones. Every cut is an
+    odd-numbered slice of its own. The rows in it cannot see each other and so are spread freely, which takes care of
+    an instant that holds a large share of all events.
     """
 
     def __init__(self, events: DataFrame, at: str) -> None:
-        self.events = events
         self.at = at
+        self.events = _sliced(events, at, _cuts(events, at))
 
     def before(self, rows: DataFrame, keys: Sequence[str], fold: Fold, **values: Column) -> DataFrame:
         """Add each of `values` folded over the strictly earlier events with the same `keys`; null if there are none.
 
-        `rows` are the events themselves, possibly with further columns. Keys must not be null.
+        `rows` are this timeline's `events`, possibly with further columns. Keys must not be null.
         """
-        load = KeyLoad(self.events, keys) if keys else None
-        group = [*keys, "_slice"]
-
-        sliced = self._sliced(self.events, load)
-        totals = sliced.where("_slice >= 0").groupBy(*group)
-        totals = totals.agg(*[fold.aggregate(value).alias(name) for name, value in values.items()])
-        earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*[fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name in values])
-        starts = totals.select(*group, carried.alias("_carried"))
-
-        started = lookup(self._sliced(rows, load), starts, KeyLoad(sliced, group))
-        spread = started.withColumn("_lane", F.when(F.col("_slice") % 2 == 1, scatter(rows)))
+        is_hot = KeyLoad(self.events, keys).ways() > 1 if keys else F.lit(True)
+        # A key that is not hot stays in one piece.
+        piece = F.when(is_hot, F.col("time_slice")).otherwise(-1)
+        group = [*keys, "_piece"]
+        pieces = self.events.withColumn("_piece", piece)
+        starts = materialize_if_large(_carried_into(pieces.where(is_hot), keys, fold, values))
+
+        started = lookup(rows.withColumn("_piece", piece), starts, KeyLoad(pieces, group))
+        spread = started.withColumn("_lane", F.when(F.col("_piece") % 2 == 1, scatter(rows)))
         earlier = Window.partitionBy(*group, "_lane").orderBy(self.at).rangeBetween(Window.unboundedPreceding, -1)
         folded = {
             name: fold.merge(fold.aggregate(value).over(earlier), F.col("_carried")[name])
@@ -59,24 +61,25 @@ class Timeline:
         }
         return spread.withColumns(folded).select(*rows.columns, *values)
 
-    def _sliced(self, rows: DataFrame, load: KeyLoad | None) -> DataFrame:
-        """Add `_slice`: odd on a cut, even between cuts, and -1 for a key that is light enough to stay whole."""
-        cuts = F.expr(f"CAST(array({', '.join(map(str, self._cuts))}) AS array<bigint>)")
-        at, passed = F.col(self.at), F.col("_slice")
-        # A binary search for the number of cuts before the row, with one projection per step.
-        rows = rows.withColumn("_slice", F.lit(0))
-        for power in reversed(range(len(self._cuts).bit_length())):
-            step = 1 << power
-            rows = rows.withColumn("_slice", passed + F.when(F.get(cuts, passed + (step - 1)) < at, step).otherwise(0))
-        rows = rows.withColumn("_slice", 2 * passed + F.get(cuts, passed).eqNullSafe(at).cast("int"))
-        if load is None:
-            return rows
-        return load.with_ways(rows).withColumn("_slice", F.expr("IF(_ways > 1, _slice, -1)")).drop("_ways")
-
-    @cached_property
-    def _cuts(self) -> list[int]:
-        """Quantiles of a sample of fixed size. They affect the balance of the work, never the result."""
-        wanted = n_shares(self.events) * SAMPLES_PER_SLICE
-        sample = self.events.select(self.at).sample(wanted / max(self.events.count(), wanted), seed=0)
-        instants = sorted(row[0] for row in sample.collect())
-        return sorted(set(instants[::SAMPLES_PER_SLICE]))
+
+def _carried_into(pieces: DataFrame, keys: Sequence[str], fold: Fold, values: dict[str, Column]) -> DataFrame:
+    """For each piece of each key, `values` folded over the key's earlier pieces."""
+    totals = pieces.groupBy(*keys, "_piece").agg(*[fold.aggregate(value).alias(name) for name, value in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*[fold.aggregate(F.col(name)).over(earlier).alias(name) for name in values])
+    return totals.select(*keys, "_piece", carried.alias("_carried"))
+
+
+def _cuts(events: DataFrame, at: str) -> list[int]:
+    """Quantiles of a sample of fixed size. They affect the balance of the work, never the result."""
+    wanted = n_shares(events) * SAMPLES_PER_SLICE
+    sample = events.select(at).sample(wanted / max(events.count(), wanted), seed=0)
+    instants = sorted(instant for (instant,) in sample.collect() if abs(instant) < _EXACT_IN_DOUBLE)
+    return sorted(set(instants[::SAMPLES_PER_SLICE])) or [0]
+
+
+def _sliced(events: DataFrame, at: str, cuts: list[int]) -> DataFrame:
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=at, outputCol="_cuts_reached")
+    on_a_cut = F.expr(f"{at} IN ({', '.join(map(str, cuts))})")
+    time_slice = 2 * F.col("_cuts_reached").cast("int") - on_a_cut.cast("int")
+    return bucketizer.transform(events).withColumn("time_slice", time_slice).drop("_cuts_reached")

@@ -1,7 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
+import uuid
+
 from pyspark import SparkContext
 
+_GLOB_SYMBOL = re.compile(r"[*?\[\]{}\\]")
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return _GLOB_SYMBOL.sub(r"\\\g<0>", path)
+
 
 def parents_of(context: SparkContext, pattern: str) -> list[str]:
     """The names of the folders that hold a file matching the glob `pattern`."""
@@ -15,19 +25,30 @@ def touch(context: SparkContext, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(context: SparkContext, path: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _locate(context, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
-def remove(context: SparkContext, path: str) -> None:
-    """Delete a scratch table that this application wrote."""
-    system, location = _locate(context, path)
-    system.delete(location, True)
+class OwnFolder:
+    """A new folder that lasts until the application ends. It is the only place where the library deletes anything."""
+
+    def __init__(self, context: SparkContext, parent: str) -> None:
+        self._context = context
+        self._path = f"{parent.rstrip('/')}/halfstar-{uuid.uuid4().hex}"
+        self._handed_out: set[str] = set()
+        system, location = _locate(context, self._path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+    def new_path(self, name: str) -> str:
+        """A path inside the folder that nothing uses yet."""
+        path = f"{self._path}/{name}-{uuid.uuid4().hex[:12]}"
+        self._handed_out.add(path)
+        return path
+
+    def free(self, path: str) -> None:
+        """Delete what was written to a path from `new_path`. Any other path is refused."""
+        if path not in self._handed_out:
+            raise ValueError(f"{path} was not made by this application")
+        self._handed_out.remove(path)
+        system, location = _locate(self._context, path)
+        system.delete(location, True)
 
 
 def _locate(context: SparkContext, path: str) -> tuple:

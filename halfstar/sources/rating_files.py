@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.text import as_decimal, as_integer, strip_padding
+from halfstar.functions.reshape import computed_once
+from halfstar.functions.text import DECIMAL, INTEGER
 from halfstar.functions.validity import on_scale
 
 OK = "ok"
 MALFORMED = "malformed"
 OUT_OF_RANGE = "out_of_range"
 
-_FIELDS = {"user_id": as_integer, "item_id": as_integer, "rating": as_decimal}
+_FIELDS = {"user_id": "long", "item_id": "long", "rating": "double"}
+# Spaces and all control characters but the tab. Spark's casts to numbers skip them.
+_PAD = r"[\x00-\x08\x0a-\x20]*+"
+_LINE_START = rf"\A{_PAD}{INTEGER}{_PAD}\t{_PAD}{INTEGER}{_PAD}\t{_PAD}{DECIMAL}{_PAD}(?:\t|\z)"
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +33,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     Fields are trimmed, and those after the third are ignored. A line is malformed, with three null values, unless
     it starts with two integers and a decimal. It is out of range if that decimal is not on the rating scale.
     """
-    split = lines.withColumn("_fields", F.split("raw_line", "\t", len(_FIELDS) + 1))
-    trimmed = split.withColumns({name: strip_padding(F.get("_fields", place)) for place, name in enumerate(_FIELDS)})
-    typed = trimmed.withColumns({name: convert(F.col(name)) for name, convert in _FIELDS.items()})
+    fields = F.when(F.col("raw_line").rlike(_LINE_START), F.split("raw_line", "\t", len(_FIELDS) + 1))
+    values = {name: F.get("_fields", place).try_cast(kind) for place, (name, kind) in enumerate(_FIELDS.items())}
+    typed = lines.withColumn("_fields", fields).select("*", computed_once(**values))
     complete = F.expr("user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL")
     status = F.when(~complete, MALFORMED).when(on_scale(F.col("rating")), OK).otherwise(OUT_OF_RANGE)
     return typed.select(

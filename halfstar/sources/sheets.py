@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.reshape import computed_once
 from halfstar.functions.text import as_decimal, as_integer, strip_padding
 from halfstar.functions.validity import on_scale
 from halfstar.sources.rating_files import text_lines
@@ -28,7 +29,8 @@ def parse_sheet_lines(lines: DataFrame) -> DataFrame:
     because it cannot tell a missing third field from an empty one once a title is quoted and padded.
     """
     fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    split = lines.where(strip_padding(F.col("raw_line")) != "").withColumn("_fields", F.transform(fields, _unquoted))
+    filled = lines.where(strip_padding(F.col("raw_line")) != "")
+    split = filled.select("*", computed_once(_fields=F.transform(fields, _unquoted)))
     item_id, stars = as_integer(F.get("_fields", 0)), F.get("_fields", 2)
     sound = (F.size("_fields") == 3) & item_id.isNotNull() & ((stars == "") | on_scale(as_decimal(stars)))
     return split.select(

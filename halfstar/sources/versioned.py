@@ -10,11 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources import files
+from halfstar.sources.files import escape_glob, parents_of, touch
 
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
-_GLOB_SYMBOL = re.compile(r"[*?\[\]{}\\]")
 
 
 class Version(NamedTuple):
@@ -38,7 +37,7 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
         found = []
-        for name in files.parents_of(self.spark.sparkContext, f"{_literal(self.path)}/*/{_MARKER}"):
+        for name in parents_of(self.spark.sparkContext, f"{escape_glob(self.path)}/*/{_MARKER}"):
             number, kind, _, label = name.split("-", 3)
             found.append(Version(int(number), kind == "full", label, f"{self.path}/{name}"))
         return sorted(found)
@@ -70,7 +69,7 @@ class VersionedFolder:
         """The rows that the given versions wrote to a table."""
         if not versions:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
-        return self.spark.read.format(self._format).load([f"{_literal(each.path)}/{table}" for each in versions])
+        return self.spark.read.format(self._format).load([f"{escape_glob(each.path)}/{table}" for each in versions])
 
     def _write(self, kind: str, label: str, tables: dict[str, DataFrame]) -> None:
         if not _LABEL.fullmatch(label):
@@ -79,8 +78,4 @@ class VersionedFolder:
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
         for name, rows in tables.items():
             rows.write.format(self._format).options(**self._options).save(f"{folder}/{name}")
-        files.touch(self.spark.sparkContext, f"{folder}/{_MARKER}")
-
-
-def _literal(path: str) -> str:
-    return _GLOB_SYMBOL.sub(r"\\\g<0>", path)
+        touch(self.spark.sparkContext, f"{folder}/{_MARKER}")

@@ -52,7 +52,7 @@ def _with_next_vote(events: DataFrame, horizon_hours: int) -> DataFrame:
     """The requests among `events`, each with the first `vote` at or after it, ties to the smaller change_id."""
     is_request = F.col("request_id").isNotNull()
     # Time runs backwards here, and a vote comes just ahead of a request of the same instant.
-    events = events.withColumn("_at", is_request.cast("long") - 2 * F.col("micros"))
-    matched = Timeline(events, "_at").before(events, PAIR, MIN, vote=F.when(~is_request, F.struct(*_VOTE)))
+    timeline = Timeline(events.withColumn("_at", is_request.cast("long") - 2 * F.col("micros")), "_at")
+    matched = timeline.before(timeline.events, PAIR, MIN, vote=F.when(~is_request, F.struct(*_VOTE)))
     in_time = F.col("vote.changed_at") <= F.col("requested_at") + hours(horizon_hours)
     return matched.where(is_request).withColumn("vote", F.when(in_time, F.col("vote")))

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.validity import is_vote
 from halfstar.sources.datasets import SCHEMAS
+from halfstar.sources.files import escape_glob
 from halfstar.sources.rating_files import parse_rating_lines, text_lines
 
 BYTES_PER_BATCH = 64 << 30
@@ -20,6 +21,12 @@ def table_feed(spark: SparkSession, inbox: str, table: str, bytes_per_batch: int
     return _reader(spark, bytes_per_batch).schema(SCHEMAS[table]).parquet(inbox)
 
 
+def dataset_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of a data folder as a stream, whether it is a single file or a folder that files are added to."""
+    # A stream refuses the path of a single file, but not a pattern that matches one.
+    return table_feed(spark, f"{escape_glob(data_dir)}/{{{table}}}.parquet", table)
+
+
 def votes_in(changes: DataFrame) -> DataFrame:
     """The proper ratings in a change feed, once each however often and whenever they are resent."""
     return changes.where(is_vote()).drop("change_kind").dropDuplicates(["change_id"])

@@ -10,9 +10,10 @@ from halfstar.functions.validity import PAIR
 from halfstar.operators.history.appends import merge_ratings
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.recommendation.lists import POPULAR, catalog_shortlists
-from halfstar.operators.recommendation.shortlists import top_unrated
+from halfstar.operators.recommendation.shortlists import depth_for, top_unrated, up_to_depth
 from halfstar.operators.statistics.means import add_up, totals
 from halfstar.plans.joins import lookup
+from halfstar.plans.scratch import materialize, materialize_if_large
 from halfstar.sources.versioned import VersionedFolder
 from halfstar.streaming.feeds import votes_in
 from halfstar.streaming.job import StreamJob
@@ -37,9 +38,11 @@ class LiveRecommendations(StreamJob):
         voters, votes = batch.select("user_id").distinct(), batch
         if not self.tables.is_blank():
             votes = votes.unionByName(self.tables.read("votes", matching=voters))
-        users = add_up(self._users.join(voters, "user_id", "left_semi").unionByName(totals(votes, "user_id")), "user_id")
-        rated = merge_ratings(lookup(self._ratings, voters, "user_id", "left_semi"), votes)
-        ranked = top_unrated(self._shortlists, [POPULAR], users, rated, self._k)
+        stored = self._users.join(voters, "user_id", "left_semi")
+        users = materialize(add_up(stored.unionByName(totals(votes, "user_id")), "user_id"))
+        rated = merge_ratings(lookup(self._ratings, users.select("user_id"), "user_id", "left_semi"), votes)
+        shortlists = materialize_if_large(up_to_depth(self._shortlists, depth_for(users, self._k)))
+        ranked = top_unrated(shortlists, [POPULAR], users, materialize_if_large(rated), self._k)
         # One row per voter, so that a shorter or empty list replaces the whole of the old one.
         lists = ranked.groupBy("user_id").agg(F.collect_list(F.struct("rank", "item_id", "score")).alias("entries"))
         self.tables.commit(batch_id, votes=batch, lists=voters.join(lists, "user_id", "left"))

@@ -1,4 +1,4 @@
-"""DuckDB statements for the final results of the streaming jobs."""
+"""What the streaming jobs return once they have caught up, stated in DuckDB SQL for the tests."""
 
 from halfstar.functions.sql import (
     BASELINE,
@@ -12,10 +12,6 @@ from halfstar.functions.sql import (
     VOTES,
     WITH_MODEL,
 )
-from halfstar.operators.statistics.sql import PROFILE
-from halfstar.sources.sql import PARSED_LINES
-
-STREAM_RATING_STATISTICS = f"WITH {PARSED_LINES}, train AS (FROM delivered), {PROFILE} SELECT * FROM profile"
 
 STREAM_CURRENT_RATINGS = f"""
 WITH {CHANGES}
