@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,6 +24,12 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
+def with_blank_rows(rows: DataFrame, labels: Column) -> DataFrame:
+    """Add a row for each of `labels`, null in all other columns, so that a group shows up even when it has no data."""
+    blanks = rows.sparkSession.range(1, numPartitions=1).select(labels)
+    return rows.unionByName(blanks, allowMissingColumns=True)
+
+
 def both_entities() -> Column:
     """A generator of (entity, entity_id) that files a row once under its user and once under its item."""
     return one_row_each("entity", {"user": {"entity_id": F.col("user_id")}, "item": {"entity_id": F.col("item_id")}})

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.reshape import one_row_each
+from halfstar.functions.reshape import one_row_each, with_blank_rows
 from halfstar.operators.evaluation.accuracy import with_errors
 from halfstar.operators.prediction.predictors import MAIN_METHODS
 
@@ -22,6 +22,7 @@ def mae_intervals(described: DataFrame, confidence: float = 0.95, n_resamples: i
     """
     users = with_errors(described).groupBy("user_id")
     users = users.agg(F.count("*").alias("n_rows"), *[F.sum(f"{name}_error").alias(name) for name in MAIN_METHODS])
+    users = with_blank_rows(users, F.lit(0).alias("n_rows"))
     # Resample 0 takes every user once and so gives the exact error.
     is_original = F.col("resample") == 0
     draws = F.when(is_original, 1).otherwise(_poisson(F.xxhash64(F.lit(seed), "user_id", "resample")))

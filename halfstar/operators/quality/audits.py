@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.reshape import one_row_each
+from halfstar.functions.reshape import one_row_each, with_blank_rows
 from halfstar.functions.validity import PAIR, has_pair, on_scale
 from halfstar.plans.joins import KeyLoad, lookup
 from halfstar.plans.scratch import materialize_if_large
@@ -49,10 +49,9 @@ def count_cold_starts(train: DataFrame, test: DataFrame) -> DataFrame:
     marked = test
     for flag, keys in in_training.items():
         marked = lookup(marked, keys.withColumn(flag, F.lit(True)), KeyLoad(test, keys.columns)).fillna({flag: False})
-    # One row without ids per case keeps the cases that nothing falls into.
-    cases = test.sparkSession.range(4, numPartitions=1).selectExpr("id < 2 AS user_seen", "id % 2 = 0 AS item_seen")
+    cases = "inline(array((true, true), (true, false), (false, true), (false, false))) AS (user_seen, item_seen)"
     return (
-        marked.unionByName(cases, allowMissingColumns=True)
+        with_blank_rows(marked, F.expr(cases))
         .groupBy("user_seen", "item_seen")
         .agg(
             F.count("user_id").alias("n_rows"),

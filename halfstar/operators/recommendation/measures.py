@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.reshape import with_blank_rows
 from halfstar.functions.scoring import LIST_LENGTH, best_first
 from halfstar.functions.validity import PAIR
 from halfstar.operators.prediction.predictors import popular_score
@@ -25,11 +26,9 @@ def hit_rates(ranked: DataFrame, liked: DataFrame, lists: Sequence[str] = BOTH_L
     hits = hits.agg(F.count("*").alias("n_hits"), F.expr("sum(1 / log2(rank + 1))").alias("gain"))
     best_gains = F.lit(list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1))))
     best_gain = F.get(best_gains, F.expr(f"int(least(n_liked, {k})) - 1"))
-    blanks = liked.sparkSession.range(1, numPartitions=1).select(names)
+    users = judged.join(hits, ["list_name", "user_id"], "left").fillna(0)
     return (
-        judged.join(hits, ["list_name", "user_id"], "left")
-        .fillna(0)
-        .unionByName(blanks, allowMissingColumns=True)
+        with_blank_rows(users, names)
         .groupBy("list_name")
         .agg(
             F.count("user_id").alias("n_users"),
@@ -66,11 +65,9 @@ def sweep_exponents(described: DataFrame, exponents: Sequence[float] = EXPONENTS
     )
     picks = top_k(scored, 1, ["user_id", "exponent"], best_first())
     picks = picks.selectExpr("exponent", "rating AS pick_rating", "item_ratings AS pick_popularity")
-    blanks = described.sparkSession.range(1, numPartitions=1).select(each_exponent)
+    errors = scored.selectExpr("exponent", "abs(rating - score) AS abs_error")
     return (
-        scored.selectExpr("exponent", "abs(rating - score) AS abs_error")
-        .unionByName(picks, allowMissingColumns=True)
-        .unionByName(blanks, allowMissingColumns=True)
+        with_blank_rows(errors.unionByName(picks, allowMissingColumns=True), each_exponent)
         .groupBy("exponent")
         .agg(
             F.count("abs_error").alias("n_test"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.reshape import both_entities, one_row_each
+from halfstar.functions.reshape import both_entities, with_blank_rows
 from halfstar.functions.scoring import DECIMALS
 from halfstar.functions.times import month_start
 from halfstar.plans.joins import KeyLoad, lookup
@@ -36,8 +36,7 @@ def entity_totals(ratings: DataFrame, *keys: str) -> DataFrame:
 
 def with_blank_entities(entities: DataFrame) -> DataFrame:
     """Add a 'user' and an 'item' row of nulls, so that grouping by entity gives both groups even without ratings."""
-    blanks = entities.sparkSession.range(1, numPartitions=1).select(one_row_each("entity", {"user": {}, "item": {}}))
-    return entities.unionByName(blanks, allowMissingColumns=True)
+    return with_blank_rows(entities, F.explode(F.lit(["user", "item"])).alias("entity"))
 
 
 def near_global(ratings: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:

@@ -11,12 +11,29 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine most of the time goes into planning and compiling many small stages, which these settings shorten.
+_LOCAL = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+}
+
 
-def get_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and whatever spark-submit was given take precedence over `DEFAULTS`."""
-    spark = SparkSession.builder.config(map=settings or {}).getOrCreate()
+def get_session() -> SparkSession:
+    """Start or join a session. Whatever spark-submit was given takes precedence over `DEFAULTS`."""
+    spark = SparkSession.builder.getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in DEFAULTS.items():
-        if not given.contains(name) and name not in (settings or {}):
+        if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g") -> SparkSession:
+    """A session for notebooks and tests on a single machine."""
+    sizes = {"spark.sql.shuffle.partitions": shuffle_partitions, "spark.driver.memory": memory}
+    return SparkSession.builder.master(f"local[{cores}]").config(map=_LOCAL | sizes).getOrCreate()

@@ -48,6 +48,11 @@ class VersionedFolder:
         start = max((index for index, version in enumerate(versions) if version.full), default=0)
         return versions[start:]
 
+    def superseded(self) -> list[Version]:
+        """The versions that new readers no longer use, for a retention job to remove once the old readers are done."""
+        live = self.live_versions()
+        return [version for version in self.versions() if live and version.number < live[0].number]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self.versions())

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from halfstar.sources.datasets import SCHEMAS
@@ -23,15 +24,20 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns and rows that DuckDB gives for `sql` over the tables in `data_dir`."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+            connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
         rows = connection.execute(sql).fetchall()
         assert actual.columns == [column[0] for column in connection.description]
     assert_rows(actual, rows)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = [str(value) for value in row if not isinstance(value, float)]
         return exact, [f"{round(value, 7) + 0.0:.7f}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
