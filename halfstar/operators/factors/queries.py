@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.scoring import pair_fold, settled
 from halfstar.functions.validity import PAIR, proper_ratings
 from halfstar.operators.factors.biases import fit_biases
-from halfstar.operators.factors.model import FactorModel, likely_next_items
+from halfstar.operators.factors.implicit import likely_next_items
+from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.segments import assign_segments, segment_favourites
 from halfstar.operators.factors.tuning import compare_settings
 from halfstar.operators.recommendation.lists import attach_titles

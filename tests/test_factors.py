@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from halfstar.operators.factors import queries
-from halfstar.operators.factors.als import Factorizer, Settings
+from halfstar.operators.factors.als import Settings, ridge
+from halfstar.operators.factors.implicit import fit_presence
 from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.search import top_dot_products
 from halfstar.sources.datasets import load, load_test, load_train
@@ -67,11 +68,31 @@ def test_every_pair_is_predicted_and_cold_ones_get_the_global_mean(spark, awkwar
     assert np.allclose(predicted.prediction[~is_known], train.rating.mean())
 
 
-def test_keys_split_into_stand_ins_still_learn(spark):
-    cells = [(user, item + 2**40, rating - 3) for user, item, rating in _two_camps()]
-    matrix = Factorizer(frame(spark, cells, "user_id bigint, item_id bigint, value double"), rows_per_stand_in=10)
-    users, items = (dict(table.collect()) for table in matrix.fit_values(Settings(n_factors=2, penalty=0.01)))
-    assert max(abs(np.dot(users[user], items[item]) - value) for user, item, value in cells) < 0.2
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_split_over_many_tasks_still_learn(spark):
+    ratings = frame(spark, [(user, item + 2**40, rating) for user, item, rating in _two_camps()])
+    predicted = FactorModel.fit(ratings, Settings(n_factors=2, penalty=0.01)).predict(ratings).collect()
+    assert max(abs(row.prediction - row.rating) for row in predicted) < 0.2
+
+
+def test_ridge_from_partial_sums_equals_ridge_on_the_whole_group(spark):
+    rows = spark.range(500).selectExpr("int(id < 3) AS key", "sin(id) AS x", "cos(id * id) AS y")
+    expected = []
+    for key, group in rows.toPandas().assign(one=1.0).groupby("key"):
+        inputs = group[["one", "x"]]
+        expected.append((key, len(group), *np.linalg.solve(inputs.T @ inputs + np.eye(2), inputs.T @ group.y)))
+    fitted = ridge(rows, "key", ["1D", "x"], "y", np.eye(2))
+    assert_rows(fitted.selectExpr("key", "n_ratings", "weights[0]", "weights[1]"), expected)
+
+
+def test_presence_factors_solve_the_weighted_problem_over_all_pairs(spark):
+    links = [(user, item) for user, item, rating in _two_camps(8, 10) if rating > 3]
+    fitted = fit_presence(frame(spark, links, "user_id bigint, item_id bigint"), Settings(2, 0.5, sweeps=1), 4.0)
+    items = np.array([row.factors for row in sorted(fitted.items.collect())])
+    for user in fitted.users.collect():
+        rated = np.array([(user.user_id, item) in links for item in range(10)])
+        weighted = items.T * (1 + 4.0 * rated)
+        assert user.factors == pytest.approx(np.linalg.solve(weighted @ items + 0.5 * np.eye(2), weighted @ rated))
 
 
 @pytest.mark.parametrize("shard_size", [100_000, 300, 3], ids=["one shard", "three shards", "shards shorter than a list"])
@@ -126,10 +147,12 @@ def test_tuning_marks_the_best_of_six_settings(spark, small_dir):
     assert list(trials.mae[trials.is_best]) == [trials.mae.min()] and trials.mae.min() < 0.9 * global_mae
 
 
-def test_implicit_lists_are_personal_and_rival_the_most_popular_items(spark, medium_dir):
-    lists = queries.implicit_feedback_recommendations(spark, medium_dir).toPandas().sort_values("rank")
-    links = proper_rows(medium_dir)[PAIR].drop_duplicates()
-    held_out = set(load(spark, medium_dir, "holdout_ratings").select(*PAIR).collect())
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_implicit_lists_are_personal_and_rival_the_most_popular_items(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    lists = queries.implicit_feedback_recommendations(spark, data_dir).toPandas().sort_values("rank")
+    links = proper_rows(data_dir)[PAIR].drop_duplicates()
+    held_out = set(load(spark, data_dir, "holdout_ratings").select(*PAIR).collect())
     by_popularity, popular_hits = links.item_id.value_counts().index, 0
     for user, items in links.groupby("user_id").item_id.agg(set).items():
         unrated = [item for item in by_popularity[: len(items) + 5] if item not in items]
