@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,10 +34,14 @@ _SUBJECTS = (
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the `queries` modules. Each takes (spark, data_dir) and perhaps some options."""
+    """Every query. Each takes (spark, data_dir) and perhaps some options."""
+    return {name: query for module in _SUBJECTS for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a `queries` module defines."""
     return {
         name: member
-        for module in _SUBJECTS
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
