@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.reshape import one_row_each
-from halfstar.functions.scoring import settled
+from halfstar.functions.reshape import one_row_each, with_blank_rows
+from halfstar.functions.scoring import settled, to_stars
 from halfstar.operators.prediction.predictors import MAIN_METHODS, prediction
 
 WELL_SUPPORTED = 20
+SHRINKAGES = (0.0, 1.0, 2.0, 5.0, 10.0, 25.0)
 
 
 def with_errors(described: DataFrame, methods: Sequence[str] = MAIN_METHODS) -> DataFrame:
@@ -62,3 +63,25 @@ def paired_differences(described: DataFrame, champion: str = "baseline") -> Data
         F.avg("difference").alias("mean_difference"),
         F.expr("stddev_samp(difference) / sqrt(count(*))").alias("std_error"),
     )
+
+
+def sweep_shrinkage(described: DataFrame, shrinkages: Sequence[float] = SHRINKAGES) -> DataFrame:
+    """(shrinkage, n_test, mae, rmse) for a baseline that trusts few ratings less than many.
+
+    A user's mean is pulled towards the global mean, and an item's deviation towards 0, as if each had `shrinkage` more
+    ratings that are neutral. Without shrinkage this is the method 'baseline_cold_zero'.
+    """
+
+    def trusted(value: Column, n_ratings: str) -> Column:
+        return F.zeroifnull(value * F.col(n_ratings) / (F.col(n_ratings) + F.col("shrinkage")))
+
+    each_shrinkage = F.explode(F.lit([float(shrinkage) for shrinkage in shrinkages])).alias("shrinkage")
+    mean = F.col("global_mean") + trusted(F.col("user_mean") - F.col("global_mean"), "user_ratings")
+    error = F.col("rating") - to_stars(trusted(F.col("item_deviation"), "item_ratings"), mean)
+    errors = described.select("*", each_shrinkage).select("shrinkage", "rating", error.alias("error"))
+    groups = with_blank_rows(errors, each_shrinkage).groupBy("shrinkage")
+    return groups.agg(
+        F.count("rating").alias("n_test"),
+        F.expr("avg(abs(error))").alias("mae"),
+        F.expr("sqrt(avg(error * error))").alias("rmse"),
+    )

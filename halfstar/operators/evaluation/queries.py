@@ -50,6 +50,11 @@ def baseline_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.calibration(_described_test(spark, data_dir))
 
 
+def baseline_shrinkage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the baseline gains from distrusting the means of users and movies with few ratings."""
+    return accuracy.sweep_shrinkage(_described_test(spark, data_dir))
+
+
 def paired_predictor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how many users the baseline beats each simpler predictor, and by how much."""
     return accuracy.paired_differences(_described_test(spark, data_dir))

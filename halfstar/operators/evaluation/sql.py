@@ -10,6 +10,7 @@ from halfstar.functions.sql import (
     TRAIN,
     WITH_MODEL,
     deviation_sql,
+    stars_sql,
 )
 
 _SCORED = f"{TRAIN}, {TEST}, {MODEL}, scored AS (SELECT *, {FOUR_METHODS} FROM test {WITH_MODEL})"
@@ -87,6 +88,17 @@ SELECT floor(round(2 * prediction, 9))::INT AS bin, count(*) AS n_test, avg(pred
        avg(rating) AS mean_rating, avg(abs(rating - prediction)) AS mae
 FROM scored WHERE method = 'baseline' GROUP BY ALL"""
 
+BASELINE_SHRINKAGE_SWEEP = f"""
+WITH {TRAIN}, {TEST}, {MODEL},
+shrinkages AS (SELECT unnest([0, 1, 2, 5, 10, 25])::DOUBLE AS shrinkage),
+shrunk AS (
+    SELECT shrinkage, rating, coalesce((c * m + shrinkage * g) / (c + shrinkage), g) AS shrunk_m,
+           coalesce(n * d / (n + shrinkage), 0) AS shrunk_d
+    FROM test {WITH_MODEL} JOIN shrinkages ON true),
+errors AS (SELECT *, rating - {stars_sql("shrunk_d", "shrunk_m")} AS miss FROM shrunk)
+SELECT shrinkage, count(rating) AS n_test, avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+FROM shrinkages LEFT JOIN errors USING (shrinkage) GROUP BY ALL"""
+
 PAIRED_PREDICTOR_COMPARISON = f"""
 WITH {_SCORED},
 per_user AS (SELECT user_id, method, avg(abs(rating - prediction)) AS mae FROM scored GROUP BY ALL),

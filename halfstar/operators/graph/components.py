@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.plans.joins import KeyLoad, lookup
-from halfstar.plans.scratch import LatestOnly, materialize
+from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def _labels(edges: DataFrame) -> DataFrame:
         edges = states.advance(_simplified(renamed))
     labels = passes.pop() if passes else edges.toDF("node", "label")
     for names in reversed(passes):
-        labels = materialize(_relabelled(names, "label", labels))
+        labels = materialize_if_large(_relabelled(names, "label", labels))
     return labels
 
 

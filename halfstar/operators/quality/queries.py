@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.quality.audits import count_cold_starts, count_problems
 from halfstar.operators.quality.checks import check_line_counts, check_sheet_entries
+from halfstar.operators.quality.manipulation import effect_of_repeats, screen_raters
 from halfstar.sources.datasets import load, load_test, load_train
 
 
@@ -27,3 +28,13 @@ def audit_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the test set is a cold start, and how much of it also occurs in training."""
     return count_cold_starts(load_train(spark, data_dir), load_test(spark, data_dir))
+
+
+def repeat_vote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far repeat voting has moved each movie's mean and inflated its count."""
+    return effect_of_repeats(load_train(spark, data_dir))
+
+
+def suspect_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen all users for ballot stuffing: repeated, extreme votes that go against everyone else's."""
+    return screen_raters(load_train(spark, data_dir))

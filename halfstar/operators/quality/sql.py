@@ -41,3 +41,25 @@ SELECT user_seen, item_seen, count(user_id) AS n_rows, count(DISTINCT user_id) A
        count(DISTINCT item_id) AS n_items, count(*) FILTER (leaked) AS n_leaked
 FROM (VALUES (true, true), (true, false), (false, true), (false, false)) AS cases (user_seen, item_seen)
 LEFT JOIN marked USING (user_seen, item_seen) GROUP BY ALL"""
+
+_VOICES = f"{TRAIN}, voices AS (SELECT user_id, item_id, avg(rating) AS voice FROM train GROUP BY ALL)"
+
+REPEAT_VOTE_IMPACT = f"""
+WITH {_VOICES}
+SELECT item_id, n_ratings, n_raters, mean_rating, fair_mean, mean_rating - fair_mean AS shift
+FROM (SELECT item_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM train GROUP BY ALL)
+JOIN (SELECT item_id, count(*) AS n_raters, avg(voice) AS fair_mean FROM voices GROUP BY ALL) USING (item_id)
+WHERE n_ratings > n_raters"""
+
+SUSPECT_RATERS = f"""
+WITH {_VOICES},
+distances AS (
+    SELECT user_id, abs(voice - avg(voice) OVER other_raters) AS distance FROM voices
+    WINDOW other_raters AS (
+        PARTITION BY item_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)),
+habits AS (
+    SELECT user_id, count(*) AS n_ratings, count(*) - count(DISTINCT item_id) AS n_repeats,
+           avg((rating IN (1, 5))::INT) AS extreme_share
+    FROM train GROUP BY ALL)
+SELECT *, n_repeats >= 2 AND extreme_share >= 0.9 AND round(coalesce(dissent, 0), 9) >= 1 AS is_suspect
+FROM habits JOIN (SELECT user_id, avg(distance) AS dissent FROM distances GROUP BY ALL) USING (user_id)"""

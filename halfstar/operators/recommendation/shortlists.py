@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scoring import DECIMALS, best_first, damp, to_stars
 from halfstar.functions.validity import MAX_RATING, MIN_RATING, PAIR
 from halfstar.plans.joins import KeyLoad, fan_out, lookup
-from halfstar.plans.ranking import running_totals, top_k
+from halfstar.plans.ranking import numbered, top_k
 from halfstar.plans.scratch import materialize
 
 # At a mean of exactly 1 or 5 about half of all items tie. Those means get bands of their own, and narrow bands keep
@@ -40,8 +40,8 @@ def build_shortlists(items: DataFrame, max_depth: int | None = None) -> DataFram
     With a `max_depth` the result is far smaller, but serves only users whose ratings and list add up to no more.
     """
     lines = _lines(items)
-    ranked = running_totals(lines.drop("deviation", "factor"), _BAND, best_first("middle"), depth=F.lit(1))
-    witnesses = ranked.select(*_BAND, "item_id", "low", "high", _tier(F.col("depth")).alias("tier"))
+    ranked = numbered(lines.drop("deviation", "factor"), best_first("middle"), by=_BAND)
+    witnesses = ranked.select(*_BAND, "item_id", "low", "high", _tier(F.col("place")).alias("tier"))
     if max_depth is not None:
         witnesses = up_to_depth(witnesses, max_depth)
     # There is one bar per list, band and tier.

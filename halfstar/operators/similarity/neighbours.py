@@ -17,7 +17,7 @@ from halfstar.functions.scoring import LIST_LENGTH, settled
 from halfstar.functions.validity import PAIR
 from halfstar.operators.similarity.tastes import taste_length, taste_matrix
 from halfstar.plans.joins import fan_out, lookup
-from halfstar.plans.ranking import running_totals, top_k
+from halfstar.plans.ranking import numbered, top_k
 from halfstar.plans.scratch import materialize, materialize_if_large
 
 MIN_ACTIVE_ITEMS = 20
@@ -91,7 +91,7 @@ def _groups(vectors: DataFrame, n_orders: int, group_size: int) -> DataFrame:
         for ordering in range(n_orders)
     }
     keyed = vectors.select("user_id", one_row_each("ordering", orderings))
-    placed = running_totals(keyed, ["ordering"], [*map(F.col, _SORT_KEYS), F.col("user_id")], place=F.lit(1))
+    placed = numbered(keyed, [*map(F.col, _SORT_KEYS), F.col("user_id")], by=["ordering"])
     return placed.selectExpr("ordering", f"(place - 1) DIV {group_size} AS group", "user_id")
 
 

@@ -1,11 +1,12 @@
 """How often items are rated. Counts are of rows, not of distinct users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import POPULARITY_EXPONENT, popularity_factor
-from halfstar.plans.ranking import running_totals
-from halfstar.plans.scratch import materialize
+from halfstar.plans.joins import KeyLoad, lookup
+from halfstar.plans.ranking import numbered
+from halfstar.plans.scratch import materialize, materialize_if_large
 
 
 def count_per_item(ratings: DataFrame) -> DataFrame:
@@ -27,12 +28,27 @@ def summarize_counts(ratings: DataFrame) -> DataFrame:
 def popularity_curve(ratings: DataFrame, exponent: float = POPULARITY_EXPONENT) -> DataFrame:
     """All rated items ranked by count, with the share of ratings down to each rank and the item's damping factor."""
     counts, n_ratings = materialize(count_per_item(ratings)), F.col("n_ratings")
-    order = [n_ratings.desc(), F.col("item_id")]
-    ranked = running_totals(counts, [], order, popularity_rank=F.lit(1), so_far=n_ratings)
-    return ranked.select(
+    ranked = numbered(counts, [n_ratings.desc(), F.col("item_id")])
+    # Items with the same count stand together, and each adds that count to the total.
+    so_far = F.col("total_at_last") - (F.col("last_place") - F.col("place")) * n_ratings
+    return lookup(ranked, materialize_if_large(_count_levels(counts)), KeyLoad(counts, "n_ratings")).select(
         "item_id",
         "n_ratings",
-        "popularity_rank",
-        (F.col("so_far") / counts.agg(F.sum(n_ratings)).scalar()).alias("cumulative_share"),
-        popularity_factor(n_ratings, counts.agg(F.max(n_ratings)).scalar(), exponent).alias("popularity_factor"),
+        F.col("place").alias("popularity_rank"),
+        (so_far / F.col("total")).alias("cumulative_share"),
+        popularity_factor(n_ratings, F.col("most_ratings"), exponent).alias("popularity_factor"),
+    )
+
+
+def _count_levels(counts: DataFrame) -> DataFrame:
+    """The curve at the last item of each distinct count. N ratings give fewer than sqrt(2N) distinct counts."""
+    levels = counts.groupBy("n_ratings").agg(F.count("*").alias("n_items"), F.sum("n_ratings").alias("n_rows"))
+    down_to_here = Window.orderBy(F.desc("n_ratings"))
+    all_levels = down_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return levels.select(
+        "n_ratings",
+        F.sum("n_items").over(down_to_here).alias("last_place"),
+        F.sum("n_rows").over(down_to_here).alias("total_at_last"),
+        F.sum("n_rows").over(all_levels).alias("total"),
+        F.max("n_ratings").over(all_levels).alias("most_ratings"),
     )

@@ -9,6 +9,7 @@ from halfstar.functions.reshape import one_row_each
 from halfstar.operators.statistics.means import entity_totals, with_blank_entities
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
+_MERGE_LANES = 1024
 
 
 def distinct_raters(ratings: DataFrame, log2_registers: int = 12) -> DataFrame:
@@ -21,7 +22,9 @@ def distinct_raters(ratings: DataFrame, log2_registers: int = 12) -> DataFrame:
     return items.withColumn("approx_raters", F.expr("least(greatest(approx_raters, 1), n_ratings)"))
 
 
-def profile_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000) -> DataFrame:
+def profile_quantiles(
+    ratings: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of the users' and the items' means and counts, each within 1/`accuracy` of its true rank."""
     measures = ("mean_rating", "n_ratings")
     fractions = [percentile / 100 for percentile in percentiles]
@@ -40,13 +43,16 @@ def profile_quantiles(ratings: DataFrame, percentiles: Sequence[int] = PERCENTIL
 
 
 def most_rated(ratings: DataFrame, share: float = 0.002) -> DataFrame:
-    """Every item with at least `share` of all ratings and none with under half of that, from one frequent-items sketch.
+    """Every item with at least `share` of all ratings and none with under half of that, by a frequent-items sketch.
 
     A sketch that tracks t items miscounts by at most 3.5/t of all rows. That is kept under a quarter of `share`, and
     the cut lies midway between the two bounds.
     """
     tracked, most_possible = round(16 / share), round(2 / share)
-    frequent = F.call_function("approx_top_k", F.col("item_id"), F.lit(most_possible), F.lit(tracked))
-    items = ratings.agg(frequent.alias("frequent"), F.count("*").alias("n_total")).select(F.inline("frequent"), "n_total")
+    # Merging in two steps keeps a single task from receiving the sketch of every input partition.
+    lanes = ratings.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane")
+    partial = lanes.agg(F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS sketch"), F.count("*").alias("n_rows"))
+    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_rows) AS n_total")
+    items = merged.where("n_total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible}))", "n_total")
     reported = items.where(F.col("count") >= 0.75 * share * F.col("n_total"))
     return reported.toDF("item_id", "approx_ratings", "n_total")

@@ -1 +1 @@
-"""Reusable DataFrame recipes (joins, rankings, running totals) that stay balanced when one key dominates."""
+"""Reusable DataFrame recipes (joins, rankings, timelines) that stay balanced when one key dominates."""

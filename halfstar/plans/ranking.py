@@ -22,20 +22,16 @@ def top_k(rows: DataFrame, k: int, by: Sequence[str], order: Sequence[Column]) -
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"rank <= {k}")
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column], **amounts: Column) -> DataFrame:
-    """Add, for each of the named `amounts`, its sum over the group's rows up to and including this one.
+def numbered(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1 in `place`, or all rows of each of a fixed, small number of groups.
 
-    `order` must have no ties within a group. The rows are cut into balanced ranges that are summed on their own;
-    each range then adds the totals of the ranges before it.
+    The rows are sorted into balanced ranges, counted off within each range and written, so that the numbers cannot
+    change afterwards. Each range then adds the sizes of those before it.
     """
-    blocks = materialize(rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id()))
-    keys = [*by, "_block"]
-    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    totals = blocks.groupBy(*keys).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    carried = F.struct(*[F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in amounts])
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        blocks.join(totals.select(*keys, carried.alias("_carried")), keys)
-        .withColumns({name: F.sum(amount).over(so_far) + F.col("_carried")[name] for name, amount in amounts.items()})
-        .select(*rows.columns, *amounts)
-    )
+    counted_off = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*by, *order).withColumns(counted_off))
+    keys = [*by, "_range"]
+    sizes = ranges.groupBy(*keys).agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
+    last_place = F.sum("size").over(Window.partitionBy(*by).orderBy("_range"))
+    offsets = sizes.select(*keys, (last_place - F.col("last_serial")).alias("_offset"))
+    return ranges.join(F.broadcast(offsets), keys).select(*rows.columns, F.expr("_serial + _offset").alias("place"))

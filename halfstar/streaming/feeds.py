@@ -1,5 +1,9 @@
 """Streams of the files that arrive in a folder. The jobs accept any other stream with the same columns."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -29,7 +33,15 @@ def dataset_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def votes_in(changes: DataFrame) -> DataFrame:
     """The proper ratings in a change feed, once each however often and whenever they are resent."""
-    return changes.where(is_vote()).drop("change_kind").dropDuplicates(["change_id"])
+    votes = changes.where(is_vote()).drop("change_kind")
+    return votes.mapInArrow(_without_local_copies, votes.schema).dropDuplicates(["change_id"])
+
+
+def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, dropDuplicates has no map-side step, so a sender stuck on one change would flood a single task."""
+    for batch in batches:
+        _, first_rows = np.unique(batch["change_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)
 
 
 def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:

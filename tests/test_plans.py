@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.plans.joins import KeyLoad, RepeatedLookup, fan_out, lookup
-from halfstar.plans.ranking import running_totals, top_k
+from halfstar.plans.ranking import numbered, top_k
 from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large, scratch_scope
 from halfstar.plans.sizes import fits_broadcast
 from halfstar.plans.timeline import MIN, SUM, Timeline
@@ -95,11 +95,12 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
 
 
 @pytest.mark.usefixtures("eight_tasks")
-def test_running_totals_carry_across_ranges(spark):
+def test_numbers_carry_across_ranges(spark):
     rows = spark.range(900).selectExpr("id", "if(id < 800, 'large', 'small') AS team")
-    totals = running_totals(rows, ["team"], [F.desc("id")], place=F.lit(1), total=F.col("id"))
+    places = numbered(rows, [F.desc("id")], by=["team"])
     ends = {"large": 800, "small": 900}
-    assert_rows(totals, [(n, team, ends[team] - n, sum(range(n, ends[team]))) for n, team in rows.collect()])
+    assert_rows(places, [(n, team, ends[team] - n) for n, team in rows.collect()])
+    assert _largest_share(places) < 0.3
 
 
 @pytest.mark.usefixtures("as_if_large", "eight_tasks")

@@ -7,6 +7,7 @@ import pytest
 from halfstar.errors import DataCheckError
 from halfstar.operators.quality.audits import count_problems
 from halfstar.operators.quality.checks import check_line_counts, check_row_count, check_sheet_entries
+from halfstar.operators.quality.manipulation import effect_of_repeats, screen_raters
 from tests.build import at, frame
 from tests.compare import assert_rows
 
@@ -40,3 +41,10 @@ def test_a_row_can_have_several_problems(spark):
     counts = count_problems(history, frame(spark, [(1, "Known")], "movies")).select("problem", "n_rows")
     expected = {"null_user": 2, "null_item": 0, "null_rating": 0, "null_time": 2, "out_of_range": 3}
     assert_rows(counts, (expected | {"unknown_item": 2, "repeated_row": 1, "repeated_pair": 1}).items())
+
+
+def test_ballot_stuffing_shows_on_the_movie_and_on_the_user(spark):
+    ratings = frame(spark, [*[(1, 1, 5.0)] * 4, (2, 1, 2.0), (2, 2, 3.0), *[(3, 3, 1.0)] * 3])
+    assert_rows(effect_of_repeats(ratings), [(1, 5, 2, 4.4, 3.5, 0.9), (3, 3, 1, 1.0, 1.0, 0.0)])
+    users = [(1, 4, 3, 1.0, 3.0, True), (2, 2, 0, 0.0, 3.0, False), (3, 3, 2, 1.0, None, False)]
+    assert_rows(screen_raters(ratings), users)
