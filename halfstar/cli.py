@@ -78,7 +78,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
     summary = "run a query on a folder of Parquet tables"
-    names = commands.add_parser("query", help=summary, description=summary).add_subparsers(required=True, metavar="NAME")
+    queries = commands.add_parser("query", help=summary, description=summary)
+    names = queries.add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
         command = _command(names, name, query, inspect.getdoc(query))
         command.add_argument("data_dir", help="folder that holds the tables as NAME.parquet")

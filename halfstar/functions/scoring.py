@@ -49,7 +49,7 @@ def settled(number: Column | str) -> Column:
 
 def best_first(score: str = "score", tie: str = "item_id") -> list[Column]:
     """The order of every ranked list: highest `settled` score first, ties to the smaller id."""
-    # Spark's round goes through BigDecimal, which is too slow for a sort key.
+    # F.round goes through BigDecimal, which is too slow for a sort key.
     return [F.rint(F.col(score) * 10**DECIMALS).desc(), F.col(tie)]
 
 

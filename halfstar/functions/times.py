@@ -11,8 +11,11 @@ def month_start(timestamp: str) -> Column:
 
 def epoch_micros(timestamp: str) -> Column:
     """Microseconds since 1970, unaffected by daylight saving time."""
-    seconds = (F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = F.col(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    # Casting an interval gives its whole seconds.
+    seconds = elapsed.cast("long")
+    fraction = elapsed - seconds * F.expr("INTERVAL 1 SECOND")
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("long")
 
 
 def hours(count: int) -> Column:

@@ -1,6 +1,8 @@
 """Evaluation on many train/test splits at once. All models are fitted together, in the passes of a single fit."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import pair_fold, to_deviation
@@ -17,7 +19,7 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
     Every model table holds an array with one value per fold, computed without that fold's rows.
     """
 
-    def means_without_each_fold(value):
+    def means_without_each_fold(value: Callable[[int], Column]) -> Column:
         return F.array(*[F.avg(F.when(F.col("fold") != fold, value(fold))) for fold in range(n_folds)])
 
     rows = ratings.select("user_id", "item_id", "rating", pair_fold(n_folds).alias("fold"))
@@ -56,7 +58,8 @@ def backtest_by_month(ratings: DataFrame) -> DataFrame:
     described = lookup(rows, users, ["user_id", "month_start"])
     described = lookup(described, items, KeyLoad(rows, ["item_id", "month_start"]))
     described = lookup(described, materialize(months.where("n_train > 0")), KeyLoad(rows, "month_start"), "inner")
-    return method_errors(described, ["month_start", "n_train"]).select("month_start", "method", "n_train", "n_test", "mae")
+    errors = method_errors(described, ["month_start", "n_train"])
+    return errors.select("month_start", "method", "n_train", "n_test", "mae")
 
 
 def _items_by_month(rows: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """What the exact evaluations return, stated in DuckDB SQL for the tests."""
 
 from halfstar.functions.sql import (
-    BASELINE,
     BASELINE_COLD_ZERO,
     FOUR_METHODS,
     MODEL,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.scoring import LIKED_FROM
 from halfstar.functions.validity import PAIR
 from halfstar.plans.joins import KeyLoad, RepeatedLookup, lookup
-from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large
+from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large, scratch_scope
 
 
 def spread_interest(ratings: DataFrame, own: DataFrame, steps: int = 10, restart: float = 0.15) -> DataFrame:
@@ -15,22 +15,32 @@ def spread_interest(ratings: DataFrame, own: DataFrame, steps: int = 10, restart
     A step moves each item's mass evenly to the users who liked it and on to the items that they liked, and then
     returns the share `restart` to the favourites. The masses sum to 1.
     """
-    is_liked = F.col("rating") >= LIKED_FROM
-    pairs = materialize(ratings.where(is_liked).select(*PAIR).distinct())
-    fans = pairs.groupBy("item_id").agg(F.count("*").alias("n_fans"))
-    likes = pairs.groupBy("user_id").agg(F.count("*").alias("n_likes"))
-    links = materialize(lookup(lookup(pairs, fans, "item_id"), likes, KeyLoad(pairs, "user_id")))
-
-    favourites = materialize(own.where(is_liked).select("item_id").distinct().join(fans, "item_id", "left_semi"))
-    masses = start = favourites.withColumns({"is_favourite": F.lit(True), "mass": F.lit(1 / max(favourites.count(), 1))})
+    links = _links(ratings)
+    masses = start = _starting_masses(own, links)
     returned = start.withColumn("mass", restart * F.col("mass"))
+    passed_on = ((1 - restart) * F.col("mass") / F.col("n_likes")).alias("mass")
+    figures = [F.max("is_favourite").alias("is_favourite"), F.sum("mass").alias("mass")]
+
     states = LatestOnly()
     with RepeatedLookup(links, "item_id") as by_item, RepeatedLookup(links, "user_id") as by_user:
         for _ in range(steps):
-            users = by_item.join(masses).groupBy("user_id").agg(F.expr("sum(mass / n_fans)").alias("mass"))
-            moved = by_user.join(materialize_if_large(users)).selectExpr(
-                "item_id", "false AS is_favourite", f"{1 - restart}D * mass / n_likes AS mass"
-            )
-            items = moved.unionByName(returned).groupBy("item_id")
-            masses = states.advance(items.agg(F.max("is_favourite").alias("is_favourite"), F.sum("mass").alias("mass")))
+            with scratch_scope(ratings.sparkSession):
+                users = by_item.join(masses).groupBy("user_id").agg(F.expr("sum(mass / n_fans)").alias("mass"))
+                moved = by_user.join(materialize_if_large(users))
+                moved = moved.select("item_id", F.lit(False).alias("is_favourite"), passed_on)
+                masses = states.advance(moved.unionByName(returned).groupBy("item_id").agg(*figures))
     return masses.where("mass > 0")
+
+
+def _links(ratings: DataFrame) -> DataFrame:
+    """The distinct liked pairs, with the item's `n_fans` and the user's `n_likes`."""
+    pairs = materialize(ratings.where(F.col("rating") >= LIKED_FROM).select(*PAIR).distinct())
+    fans = materialize_if_large(pairs.groupBy("item_id").agg(F.count("*").alias("n_fans")))
+    likes = materialize_if_large(pairs.groupBy("user_id").agg(F.count("*").alias("n_likes")))
+    return materialize(lookup(lookup(pairs, fans, "item_id"), likes, KeyLoad(pairs, "user_id")))
+
+
+def _starting_masses(own: DataFrame, links: DataFrame) -> DataFrame:
+    liked = own.where(F.col("rating") >= LIKED_FROM).select("item_id").distinct()
+    favourites = materialize(liked.join(links.select("item_id").distinct(), "item_id", "left_semi"))
+    return favourites.withColumns({"is_favourite": F.lit(True), "mass": F.lit(1 / max(favourites.count(), 1))})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.validity import PAIR, is_usable_change, is_vote
+from halfstar.plans.sizes import fits_broadcast
 from halfstar.sources.versioned import VersionedFolder
 
 # Compared field by field with nulls lowest: the later time wins, then a change over a stored row and a larger
@@ -48,11 +49,11 @@ class CurrentRatings:
         """Merge `changes` in and set the unusable ones aside. A table that is still empty starts from `initial`."""
         states, unusable = change_states(changes), changes.where(~is_usable_change())
         if self._folder.versions():
-            states = states.unionByName(self._folder.read("ratings"))
+            merged = _merged(self._folder.read("ratings"), states)
             unusable = unusable.unionByName(self.quarantine())
-        elif initial is not None:
-            states = states.unionByName(stored_states(initial))
-        self._folder.replace(ratings=newest_states(states), quarantine=unusable.distinct())
+        else:
+            merged = newest_states(states if initial is None else states.unionByName(stored_states(initial)))
+        self._folder.replace(ratings=merged, quarantine=unusable.distinct())
 
     def ratings(self) -> DataFrame:
         """The pairs that are rated now. `change_id` is null where no change has beaten the initial rating."""
@@ -61,3 +62,12 @@ class CurrentRatings:
     def quarantine(self) -> DataFrame:
         """The changes that could not be used, once each."""
         return self._folder.read("quarantine")
+
+
+def _merged(current: DataFrame, states: DataFrame) -> DataFrame:
+    """Apply `states` to a table with one row per pair. A small delivery shuffles only the pairs that it names."""
+    if not fits_broadcast(states):
+        return newest_states(current.unionByName(states))
+    named = F.broadcast(states.select(*PAIR))
+    contested = current.join(named, PAIR, "left_semi").unionByName(states)
+    return current.join(named, PAIR, "left_anti").unionByName(newest_states(contested))

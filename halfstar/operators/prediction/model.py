@@ -63,6 +63,14 @@ class BaselineModel:
         items = materialize(fit_items(ratings, users))
         return cls(fit_overall(items), users, items)
 
+    def as_one_table(self) -> DataFrame:
+        """(component, entity_id, n_ratings, mean_rating, deviation): a 'global' row, and 'user' and 'item' rows."""
+        figures = ["n_ratings", "mean_rating"]
+        overall = self.overall.selectExpr("'global' AS component", "0L AS entity_id", *figures)
+        users = self.users.selectExpr("'user' AS component", "user_id AS entity_id", *figures)
+        items = self.items.selectExpr("'item' AS component", "item_id AS entity_id", *figures, "deviation")
+        return overall.unionByName(users).unionByName(items, allowMissingColumns=True)
+
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add everything that the model knows about each pair. Every row is kept, whatever its ids."""
         return self.describe_items(with_totals(pairs, self.users, "user"), KeyLoad(pairs, "item_id"))

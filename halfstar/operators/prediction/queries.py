@@ -1,4 +1,7 @@
-"""Models and predictions from the tables of a data folder. Without a `model_dir`, a saved model lasts for the session."""
+"""Models and predictions from the tables of a data folder.
+
+Without a `model_dir`, a saved model lasts only for the session.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +34,7 @@ def publish_baseline_model(spark: SparkSession, data_dir: str, model_dir: str |
     """Fit and save the baseline model, and list its global, user and item rows as read back."""
     store = ModelStore(spark, model_dir or scratch_path(spark, "model"))
     store.save(BaselineModel.fit_now(load_train(spark, data_dir)))
-    model = store.load()
-    overall = model.overall.selectExpr("'global' AS component", "0L AS entity_id", "n_ratings", "mean_rating")
-    users = model.users.selectExpr("'user' AS component", "user_id AS entity_id", "n_ratings", "mean_rating")
-    items = model.items.selectExpr("'item' AS component", "item_id AS entity_id", "n_ratings", "mean_rating", "deviation")
-    rows = overall.unionByName(users).unionByName(items, allowMissingColumns=True)
-    return rows.withColumn("deviation", settled("deviation"))
+    return store.load().as_one_table().withColumn("deviation", settled("deviation"))
 
 
 def refresh_baseline_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -18,8 +18,10 @@ from halfstar.plans.scratch import materialize
 EXPONENTS = (0.0, 1 / 32, 1 / 16, 1 / 8, 1 / 4)
 
 
-def hit_rates(ranked: DataFrame, liked: DataFrame, lists: Sequence[str] = BOTH_LISTS, k: int = LIST_LENGTH) -> DataFrame:
-    """Precision, recall and NDCG at `k` for each list, averaged over all users in `liked`, a table of distinct pairs."""
+def hit_rates(
+    ranked: DataFrame, liked: DataFrame, lists: Sequence[str] = BOTH_LISTS, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Precision, recall and NDCG at `k` for each list, averaged over the users of the distinct pairs in `liked`."""
     names = F.explode(F.lit(list(lists))).alias("list_name")
     judged = liked.groupBy("user_id").agg(F.count("*").alias("n_liked")).select("*", names)
     hits = ranked.join(liked, PAIR, "left_semi").groupBy("list_name", "user_id")
@@ -44,7 +46,9 @@ def exposure(ranked: DataFrame, counts: DataFrame) -> DataFrame:
     """How often and how high each list shows each item, beside the item's `n_ratings` from `counts`."""
     shown = materialize(
         ranked.groupBy("list_name", "item_id").agg(
-            F.count("*").alias("n_users"), F.expr("count_if(rank = 1)").alias("n_first"), F.avg("rank").alias("mean_rank")
+            F.count("*").alias("n_users"),
+            F.expr("count_if(rank = 1)").alias("n_first"),
+            F.avg("rank").alias("mean_rank"),
         )
     )
     slots_per_list = shown.groupBy("list_name").agg(F.sum("n_users").alias("n_slots"))

@@ -76,7 +76,7 @@ def top_unrated(shortlists: DataFrame, lists: Sequence[str], users: DataFrame, r
     asking = asking.withColumn("list_name", F.explode(F.lit(list(lists))))
     score = damp(to_stars(F.col("deviation"), F.col("mean_rating")), F.col("factor"))
     candidates = (
-        fan_out(asking, shortlists, [*_BAND, "tier"], "item_id", F.expr(f"shiftleft(1L, tier + {_FIRST_DEPTH_BITS})"))
+        fan_out(asking, shortlists, [*_BAND, "tier"], "item_id", _depth(F.col("tier")))
         .select("list_name", *PAIR, score.alias("score"))
         .join(taken.select(*PAIR).distinct(), PAIR, "left_anti")
     )
@@ -92,7 +92,7 @@ def _with_last_tier(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
     tiers = range(_COUNTED_TIERS)
     counts = taken.where(F.col("tier") < _COUNTED_TIERS).groupBy("user_id")
     counts = counts.agg(F.array(*[F.count_if(F.col("tier") <= tier) for tier in tiers]).alias("n_taken"))
-    roomy = [F.when(F.zeroifnull(F.col("n_taken")[tier]) + k <= 1 << (tier + _FIRST_DEPTH_BITS), tier) for tier in tiers]
+    roomy = [F.when(F.zeroifnull(F.col("n_taken")[tier]) + k <= _depth(F.lit(tier)), tier) for tier in tiers]
     last_tier = F.coalesce(*roomy, _tier(F.col("n_ratings") + k))
     return users.join(counts, "user_id", "left").withColumn("last_tier", last_tier)
 
@@ -101,6 +101,10 @@ def _band(mean: Column) -> Column:
     return (mean > MIN_RATING).cast("int") + sum((mean >= edge).cast("int") for edge in _EDGES[1:])
 
 
+def _depth(tier: Column) -> Column:
+    return F.pow(F.lit(2), tier + _FIRST_DEPTH_BITS)
+
+
 def _tier(depth: Column) -> Column:
     """0 up to a depth of 8, 1 up to 16, 2 up to 32 and so on."""
     return F.greatest(F.length(F.bin(depth - 1)) - _FIRST_DEPTH_BITS, F.lit(0))

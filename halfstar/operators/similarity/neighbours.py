@@ -96,7 +96,7 @@ def _groups(vectors: DataFrame, n_orders: int, group_size: int) -> DataFrame:
 
 
 def _closest_in_group(group: pa.Table, k: int) -> pa.Table:
-    """Each member's `k` highest positive dot products with other members, ties to the smaller id."""
+    """Each member's `k` highest positive dot products with other members."""
     group = group.sort_by("user_id")
     member, items = list_entries(group["items"])
     weights = list_entries(group["weights"])[1]
@@ -112,8 +112,9 @@ def _closest_in_group(group: pa.Table, k: int) -> pa.Table:
         dots += matrix @ matrix.T
     np.fill_diagonal(dots, 0)
 
-    user = np.repeat(np.arange(len(group)), min(k, len(group)))
-    neighbour = np.argsort(-dots, axis=1, kind="stable")[:, :k].ravel()
+    k = min(k, len(group))
+    user = np.repeat(np.arange(len(group)), k)
+    neighbour = np.argpartition(dots, -k, axis=1)[:, -k:].ravel()
     ids, sizes, dot = group["user_id"].to_numpy(), group["n_items"].to_numpy(), dots[user, neighbour]
     columns = ("user_id", "n_items", "neighbour_id", "neighbour_items", "dot")
     return pa.table([ids[user], sizes[user], ids[neighbour], sizes[neighbour], dot], names=columns).filter(dot > 0)

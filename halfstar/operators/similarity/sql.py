@@ -41,11 +41,13 @@ FROM opinions LEFT JOIN (SELECT DISTINCT user_id, m FROM tastes) USING (user_id)
 
 RECOMMEND_FROM_TASTE_NEIGHBOURS = f"""
 WITH {PARSED_LINES}, {PARSED_SHEET}, tastes AS {_tastes("delivered")}, own AS {_tastes("sheet_rated")},
+compared AS (
+    SELECT tastes.user_id, sqrt(sum(tastes.e * tastes.e) * (SELECT sum(e * e) FROM own)) AS lengths,
+           sum(tastes.e * own.e) AS dot
+    FROM tastes LEFT JOIN own USING (item_id) GROUP BY tastes.user_id),
 nearest AS (
-    SELECT tastes.user_id, round(
-        sum(tastes.e * own.e) / nullif(sqrt(sum(tastes.e * tastes.e) * (SELECT sum(e * e) FROM own)), 0), 9) AS similarity
-    FROM tastes LEFT JOIN own USING (item_id) GROUP BY tastes.user_id
-    HAVING similarity > 0 ORDER BY similarity DESC, tastes.user_id LIMIT 50),
+    SELECT user_id, round(dot / nullif(lengths, 0), 9) AS similarity
+    FROM compared WHERE similarity > 0 ORDER BY similarity DESC, user_id LIMIT 50),
 opinions AS (
     SELECT item_id, count(*)::INT AS n_neighbours, sum(similarity * e) / (SELECT sum(similarity) FROM nearest) AS w
     FROM tastes JOIN nearest USING (user_id) ANTI JOIN own USING (item_id) GROUP BY item_id)

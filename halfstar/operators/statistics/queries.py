@@ -18,8 +18,9 @@ def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how well each movie is rated, with its title if the catalog has it."""
-    items = means.totals(load_train(spark, data_dir), "item_id").join(load(spark, data_dir, "movies"), "item_id", "left")
-    return items.select("item_id", "title", "n_ratings", "mean_rating")
+    items = means.totals(load_train(spark, data_dir), "item_id")
+    titled = items.join(load(spark, data_dir, "movies"), "item_id", "left")
+    return titled.select("item_id", "title", "n_ratings", "mean_rating")
 
 
 def near_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:

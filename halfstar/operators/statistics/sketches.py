@@ -52,7 +52,10 @@ def most_rated(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     # Merging in two steps keeps a single task from receiving the sketch of every input partition.
     lanes = ratings.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane")
     partial = lanes.agg(F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS sketch"), F.count("*").alias("n_rows"))
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_rows) AS n_total")
-    items = merged.where("n_total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible}))", "n_total")
+    # Spark cannot merge zero sketches. Grouping by a constant gives no row in that case.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_rows").alias("n_total")
+    )
+    items = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_possible}))", "n_total")
     reported = items.where(F.col("count") >= 0.75 * share * F.col("n_total"))
     return reported.toDF("item_id", "approx_ratings", "n_total")

@@ -25,8 +25,7 @@ def parse_sheet_lines(lines: DataFrame) -> DataFrame:
     """Add item_id, title, rating and malformed to the non-blank rows of a table with a `raw_line` column.
 
     A sound line has exactly three fields: an integer, a title, and nothing or a rating on the scale. Any other is
-    malformed; it keeps what can be read of its id and title, but never a rating. Spark's CSV reader is not used
-    because it cannot tell a missing third field from an empty one once a title is quoted and padded.
+    malformed; it keeps what can be read of its id and title, but never a rating.
     """
     fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(_FIELD_AND_COMMA))
     filled = lines.where(strip_padding(F.col("raw_line")) != "")

@@ -6,12 +6,14 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from halfstar.errors import DataCheckError
 from halfstar.plans.scratch import materialize, scratch_scope
 from halfstar.streaming.outputs import COMPACT_AFTER, BatchTables
 
 _POLL_SECONDS = 5
+_BEFORE_FIRST_BATCH = -1
 
 
 class StreamJob(ABC):
@@ -32,6 +34,7 @@ class StreamJob(ABC):
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._refusal: DataCheckError | None = None
+        self._batch_schema: StructType | None = None
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -50,6 +53,9 @@ class StreamJob(ABC):
             self.stop()
             if self._refusal:
                 raise self._refusal
+        if self._batch_schema and self.tables.is_blank():
+            # Nothing has arrived yet. An empty batch gives readers empty tables instead of missing ones.
+            self._take(self.spark.createDataFrame([], self._batch_schema), _BEFORE_FIRST_BATCH)
         return self
 
     def stop(self) -> None:
@@ -59,7 +65,7 @@ class StreamJob(ABC):
 
     def _run(self, rows: DataFrame, output_mode: str = "append") -> Self:
         """Start passing the micro-batches of `rows` to `apply`."""
-        self._refusal = None
+        self._refusal, self._batch_schema = None, rows.schema
         self._launch(rows.writeStream.outputMode(output_mode).foreachBatch(self._take), "main")
         return self
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.sources.datasets import SCHEMAS
 
 RATINGS = "user_id bigint, item_id bigint, rating double"
+# No table passes the size check, so small inputs take the salted and materialized paths of large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "int": pa.int32(),

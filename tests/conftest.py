@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from halfstar.session import local_session
 from tests.awkward import awkward_tables
-from tests.build import settings, write_folder
+from tests.build import AS_IF_LARGE, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """No table passes the size check, so small inputs take the salted and materialized paths of large ones."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -46,10 +46,10 @@ def _two_camps(n_users: int = 60, n_items: int = 20) -> list[tuple]:
 def test_biases_equal_ten_plain_sweeps(spark, awkward_dir):
     ratings = proper_rows(awkward_dir)
     excess, user_bias = ratings.rating - ratings.rating.mean(), 0
+    figures = {"n_ratings": "size", "bias": lambda rest: rest.sum() / (len(rest) + 5)}
     for _ in range(10):
-        items = (excess - user_bias).groupby(ratings.item_id).agg(n="size", bias=lambda rest: rest.sum() / (len(rest) + 5))
-        rest = excess - ratings.item_id.map(items.bias)
-        users = rest.groupby(ratings.user_id).agg(n="size", bias=lambda rest: rest.sum() / (len(rest) + 5))
+        items = (excess - user_bias).groupby(ratings.item_id).agg(**figures)
+        users = (excess - ratings.item_id.map(items.bias)).groupby(ratings.user_id).agg(**figures)
         user_bias = ratings.user_id.map(users.bias)
     expected = [("user", *row) for row in users.itertuples()] + [("item", *row) for row in items.itertuples()]
     assert_rows(queries.alternating_biases(spark, awkward_dir), expected)
@@ -95,14 +95,15 @@ def test_presence_factors_solve_the_weighted_problem_over_all_pairs(spark):
         assert user.factors == pytest.approx(np.linalg.solve(weighted @ items + 0.5 * np.eye(2), weighted @ rated))
 
 
-@pytest.mark.parametrize("shard_size", [100_000, 300, 3], ids=["one shard", "three shards", "shards shorter than a list"])
+@pytest.mark.parametrize("shard_size", [100_000, 300, 3], ids=["one shard", "three shards", "shorter than a list"])
 def test_search_equals_brute_force(spark, shard_size):
     draw, n_items = np.random.default_rng(0), min(900, 20 * shard_size)
     users = pd.DataFrame(draw.normal(size=(40, 3)))
     items = pd.DataFrame(draw.normal(size=(n_items, 3)) + [2, 0, 0], index=draw.permutation(n_items) - 2**40)
     scores = users @ items.T
     # User 0 has rated nothing, user 39 everything, and those between more and more of their best items.
-    rated = {(user, item) for user in users.index for item in scores.loc[user].nlargest(n_items * user**3 // 39**3).index}
+    n_rated = {user: n_items * user**3 // 39**3 for user in users.index}
+    rated = {(user, item) for user, count in n_rated.items() for item in scores.loc[user].nlargest(count).index}
 
     def vectors(table: pd.DataFrame, key: str):
         return frame(spark, zip(table.index, table.to_numpy().tolist()), f"{key} bigint, factors array<double>")

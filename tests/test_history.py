@@ -1,5 +1,7 @@
 """Appending to the stored ratings and applying changes to them."""
 
+import pytest
+
 from halfstar.operators.history.queries import append_sheet_ratings
 from halfstar.operators.history.versions import CurrentRatings, latest_per_pair
 from tests.build import at, frame, write_folder
@@ -20,7 +22,10 @@ def test_a_rerun_appends_nothing_but_new_sheets_do(spark, tmp_path):
     assert_rows(table, [(1, 1, 4.0, "history"), (1, 1, 4.0, "history"), (1, 1, 4.0, "sheet"), (3, 1, 2.0, "sheet")])
 
 
-def test_upserts_are_repeatable_and_a_removal_outlives_its_delivery(spark, tmp_path):
+@pytest.mark.parametrize("is_large", [False, True], ids=["small deliveries", "large deliveries"])
+def test_upserts_are_repeatable_and_a_removal_outlives_its_delivery(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     stored = frame(spark, [(1, 1, 5.0, at()), (1, 2, 5.0, at()), (1, 3, 5.0, at(days=9))], "ratings")
     first = [
         (10, 1, 1, "rate", 2.0, at(), at()),

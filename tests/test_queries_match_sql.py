@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that statement, run by DuckDB."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,8 +8,9 @@ import pytest
 
 from halfstar.catalog import all_queries
 from tests.awkward import awkward_tables
-from tests.build import write_folder
+from tests.build import AS_IF_LARGE, settings, write_folder
 from tests.compare import assert_matches_sql, executed_plan
+from tests.parallel import check_selected
 
 QUERIES = all_queries()
 
@@ -22,18 +24,32 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in QUERIES if _statement(name)]
 
 
+def _check(spark, data_dir: str, name: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, _statement(name), data_dir)
+    plan = executed_plan(result)
+    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, small_dir):
+    return check_selected(request, partial(_check, spark, small_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return check_selected(request, partial(_check, spark, awkward_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_matches_sql(result, _statement(name), small_dir)
-    for slow_path in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_path not in executed_plan(result)
+def test_on_sample_tables(sample_checks, name):
+    sample_checks[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), _statement(name), awkward_dir)
+def test_on_awkward_tables(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize(
@@ -51,10 +67,9 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), _statement(name), empty_dir)
+    _check(spark, empty_dir, name)
 
 
 @pytest.mark.parametrize("name", ["predict_baseline", "compare_predictors", "recommend_for_anonymous"])
 def test_without_a_history(spark, tmp_path, name):
-    data_dir = write_folder(tmp_path, **awkward_tables() | {"ratings": [(1, 1, 0.0, None)]})
-    assert_matches_sql(QUERIES[name](spark, data_dir), _statement(name), data_dir)
+    _check(spark, write_folder(tmp_path, **awkward_tables() | {"ratings": [(1, 1, 0.0, None)]}), name)

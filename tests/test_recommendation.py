@@ -61,14 +61,16 @@ def test_shortlists_equal_brute_force(spark, k, most_rated):
 
 
 def test_first_tier_stays_short_in_a_large_catalog_full_of_ties(spark):
-    items = spark.range(20_000).selectExpr("'plain' AS list_name", "id AS item_id", "id % 3 - 1D AS deviation", "1D AS factor")
+    columns = ["'plain' AS list_name", "id AS item_id", "id % 3 - 1D AS deviation", "1D AS factor"]
+    items = spark.range(20_000).selectExpr(*columns)
     sizes = build_shortlists(items, max_depth=8).groupBy("band").count()
     assert max(size for _, size in sizes.collect()) <= 16
 
 
 def test_lists_for_chosen_users_only(spark):
     train, catalog = frame(spark, TRAIN), frame(spark, [(1, "A"), (4, "D"), (7, "G")], "movies")
-    ranked = lists_for_users(BaselineModel.fit(train), train, catalog, users=frame(spark, [(1, 0), (1, 0), (99, 0)], PAIRS))
+    chosen = frame(spark, [(1,), (1,), (99,)], "user_id bigint")
+    ranked = lists_for_users(BaselineModel.fit(train), train, catalog, users=chosen)
     assert_rows(ranked, [("plain", 1, 1, 7, 7.5), ("plain", 1, 2, 4, 4.5), ("popular", 1, 1, 4, 4.5 * 0.25**0.0625)])
 
 
@@ -79,7 +81,8 @@ def test_damping_has_a_floor_but_no_cap_and_drops_unrated_items(spark):
 
 
 def test_hit_rates_count_users_without_a_list(spark):
-    ranked = frame(spark, [("plain", 1, 1, 10), ("plain", 1, 3, 11)], "list_name string, user_id bigint, rank int, item_id bigint")
+    schema = "list_name string, user_id bigint, rank int, item_id bigint"
+    ranked = frame(spark, [("plain", 1, 1, 10), ("plain", 1, 3, 11)], schema)
     liked = frame(spark, [(1, 11), (1, 12), (2, 10)], PAIRS)
     ndcg = 0.5 / (1 + 1 / math.log2(3))
     assert_rows(hit_rates(ranked, liked), [("plain", 2, 1, 0.1, 0.25, ndcg / 2), ("popular", 2, 0, 0.0, 0.0, 0.0)])

@@ -59,7 +59,8 @@ def test_item_similarities_do_not_depend_on_how_the_work_is_cut(
 
 def test_accounts_that_rate_everything_count_without_pairing_everything(spark):
     # Pairing all items of these two accounts would take ten billion products.
-    crawlers = spark.range(200_000).selectExpr("id % 2 AS user_id", "id DIV 2 AS item_id", "if(id < 100000, 5D, 1D) AS rating")
+    stars = "if(id < 100000, 5D, 1D) AS rating"
+    crawlers = spark.range(200_000).selectExpr("id % 2 AS user_id", "id DIV 2 AS item_id", stars)
     viewer = frame(spark, [(2, 10, 5.0), (2, 11, 5.0), (2, 90_000, 1.0)])
     assert_rows(most_similar_items(crawlers.union(viewer)), [(10, 1, 11, 3, 1.0), (11, 1, 10, 3, 1.0)])
 

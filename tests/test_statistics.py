@@ -62,8 +62,9 @@ def test_rater_estimates_of_crowded_items(spark):
 
 def test_most_rated_items_stand_out_from_a_long_tail(spark):
     # Items -1, -2 and -3 hold 33.3%, 0.2% and 0.09% of the rows, and every other row has an item of its own.
-    item = "CASE WHEN id % 10000 < 3330 THEN -1 WHEN id % 10000 < 3350 THEN -2 WHEN id % 10000 < 3359 THEN -3 ELSE id END"
-    found = {row.item_id: row for row in most_rated(spark.range(300_000).selectExpr(f"{item} AS item_id")).collect()}
+    item = "CASE WHEN slot < 3330 THEN -1 WHEN slot < 3350 THEN -2 WHEN slot < 3359 THEN -3 ELSE id END AS item_id"
+    ratings = spark.range(300_000).selectExpr("id % 10000 AS slot", item)
+    found = {row.item_id: row for row in most_rated(ratings).collect()}
     assert set(found) == {-1, -2} and found[-1].n_total == 300_000
     assert found[-1].approx_ratings == pytest.approx(99_900, abs=300)
     assert found[-2].approx_ratings == pytest.approx(600, abs=300)

@@ -20,13 +20,13 @@ from halfstar.streaming.statistics import RatingStatistics
 from tests.awkward import awkward_tables
 from tests.build import at, deliver, frame, settings, write_folder, write_lines
 from tests.compare import assert_matches_sql, assert_rows
+from tests.parallel import check_selected
 from tests.tiny import TRAIN, as_lines
 
 STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_deliveries_with_restarts(spark, tmp_path, name):
+def _check_in_three_deliveries(spark, tmp_path, name: str) -> None:
     tables = awkward_tables(seed=1)
     feeds = {table: tables.pop(table) for table in ("rating_changes", "score_requests")}
     data_dir = write_folder(tmp_path / "data", **tables)
@@ -39,6 +39,17 @@ def test_shuffled_deliveries_with_restarts(spark, tmp_path, name):
     assert_matches_sql(result, getattr(sql, name.upper()), data_dir)
 
 
+@pytest.fixture(scope="module")
+def delivery_checks(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+    return check_selected(request, lambda name: _check_in_three_deliveries(spark, folder / name, name))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_deliveries_with_restarts(delivery_checks, name):
+    delivery_checks[name].result()
+
+
 @pytest.mark.parametrize("commits", [False, True], ids=["before the commit", "after the commit"])
 def test_a_crash_neither_loses_nor_repeats_a_batch(spark, tmp_path, commits):
     class Crashing(LiveMeans):
@@ -62,7 +73,11 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(spark, tmp_path, commits):
 
 
 def test_unusable_changes_are_quarantined(spark, tmp_path):
-    unusable = [(2, 1, 1, "skip", 3.0, at(), at()), (3, 1, 1, "rate", None, at(), at()), (4, 1, 1, None, 3.0, None, at())]
+    unusable = [
+        (2, 1, 1, "skip", 3.0, at(), at()),
+        (3, 1, 1, "rate", None, at(), at()),
+        (4, 1, 1, None, 3.0, None, at()),
+    ]
     deliver(tmp_path, "rating_changes", [(1, 1, 1, "remove", 9.0, at(), at()), *unusable, *unusable])
     job = LiveRatings(spark, str(tmp_path / "job")).start(dataset_feed(spark, str(tmp_path), "rating_changes")).wait()
     assert_rows(job.result(), [(1, 1, 1, at(), True, None)])
@@ -70,7 +85,8 @@ def test_unusable_changes_are_quarantined(spark, tmp_path):
 
 
 def test_late_votes_reach_the_side_table_once(spark, tmp_path):
-    just_in_time, late = (1, 1, 1, "rate", 4.0, at(), at(days=1)), (2, 1, 1, "rate", 1.0, at(), at(days=1, microseconds=1))
+    just_in_time = (1, 1, 1, "rate", 4.0, at(), at(days=1))
+    late = (2, 1, 1, "rate", 1.0, at(), at(days=1, microseconds=1))
     job = DailyRatings(spark, str(tmp_path / "job"))
     for _ in range(2):
         deliver(tmp_path, "rating_changes", [just_in_time, late])
@@ -95,6 +111,8 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
 
 def test_report_follows_arriving_files(spark, tmp_path):
     inbox, job = tmp_path / "inbox", RatingStatistics(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    assert_rows(follow_statistics(spark, str(inbox), job.output_dir).select("n_ratings"), [(0,), (0,)])
     # The corrupted line is made up for the test.
     write_lines(inbox / "first.tsv", [*as_lines(TRAIN[:5]), "garbled"])
     follow_statistics(spark, str(inbox), job.output_dir)
