@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.catalog import all_queries
@@ -15,6 +16,7 @@ from halfstar.jobs.statistics import follow_statistics, run_statistics
 from halfstar.session import get_session
 
 _ROWS_SHOWN = 30
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 _QUERY_OPTIONS = {
     "strict": {"action": "store_true", "help": "stop if the check fails"},
     "model_dir": {"help": "folder that keeps the model"},
@@ -25,13 +27,20 @@ _QUERY_OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command and print or save its result. A failed check ends with exit status 1."""
+    """Run the command and print or save its result. A failed check or a wrong path ends with exit status 1."""
     options = vars(_parser().parse_args(argv))
     job, save_path = options.pop("job"), options.pop("save", None)
     try:
-        result = job(get_session(), **options)
+        _deliver(job(get_session(), **options), save_path)
     except DataCheckError as refusal:
         raise SystemExit(f"halfstar: {refusal}") from None
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_ERRORS:
+            raise
+        raise SystemExit(f"halfstar: {error.getMessage()}") from None
+
+
+def _deliver(result: DataFrame, save_path: str | None) -> None:
     if save_path:
         result.write.parquet(save_path)
     else:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.reshape import one_row_each, with_blank_rows
+from halfstar.functions.reshape import with_blank_rows
 from halfstar.functions.scoring import settled, to_stars
 from halfstar.operators.prediction.predictors import MAIN_METHODS, prediction
 
@@ -55,9 +55,10 @@ def paired_differences(described: DataFrame, champion: str = "baseline") -> Data
     rivals = [name for name in MAIN_METHODS if name != champion]
     users = with_errors(described, [champion, *rivals]).groupBy("user_id")
     users = users.agg(*[settled(F.expr(f"avg({champion}_error) - avg({name}_error)")).alias(name) for name in rivals])
-    differences = users.select(one_row_each("rival", {name: {"difference": F.col(name)} for name in rivals}))
+    differences = users.unpivot("user_id", rivals, "rival", "difference")
+    differences = with_blank_rows(differences, F.explode(F.lit(rivals)).alias("rival"))
     return differences.groupBy("rival").agg(
-        F.count("*").alias("n_users"),
+        F.count("user_id").alias("n_users"),
         F.expr("count_if(difference < 0)").alias("n_better"),
         F.expr("count_if(difference > 0)").alias("n_worse"),
         F.avg("difference").alias("mean_difference"),

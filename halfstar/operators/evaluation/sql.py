@@ -102,10 +102,10 @@ PAIRED_PREDICTOR_COMPARISON = f"""
 WITH {_SCORED},
 per_user AS (SELECT user_id, method, avg(abs(rating - prediction)) AS mae FROM scored GROUP BY ALL),
 differences AS (
-    SELECT other.method AS rival, round(base.mae - other.mae, 9) AS difference
+    SELECT user_id, other.method AS rival, round(base.mae - other.mae, 9) AS difference
     FROM per_user AS base JOIN per_user AS other USING (user_id)
     WHERE base.method = 'baseline' AND other.method <> 'baseline')
-SELECT rival, count(*) AS n_users, count(*) FILTER (difference < 0) AS n_better,
+SELECT rival, count(user_id) AS n_users, count(*) FILTER (difference < 0) AS n_better,
        count(*) FILTER (difference > 0) AS n_worse, avg(difference) AS mean_difference,
        stddev_samp(difference) / sqrt(count(*)) AS std_error
-FROM differences GROUP BY ALL"""
+FROM (SELECT unnest(['global', 'user_mean', 'item_mean']) AS rival) LEFT JOIN differences USING (rival) GROUP BY ALL"""

@@ -7,7 +7,7 @@ because it loses to them everywhere in between. The depth doubles from *tier* to
 the first tier that cannot skip it. Most users need only the first tier, whatever the size of the catalog.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,30 +34,31 @@ _TIE_MARGIN = 2 * 10.0**-DECIMALS
 _NOISE = 1e-14
 
 
-def build_shortlists(items: DataFrame, max_depth: int | None = None) -> DataFrame:
+def depths_for(users: DataFrame, k: int) -> dict[int, int]:
+    """For each band that has any of `users`, a depth at which even its busiest one has `k` unrated witnesses."""
+    return dict(users.groupBy(_band(F.col("mean_rating"))).agg(F.max("n_ratings") + k).collect())
+
+
+def build_shortlists(items: DataFrame, depths: Mapping[int, int] | None = None) -> DataFrame:
     """File the rows of (list_name, item_id, deviation, factor) under a `tier` in every `band`, and materialize them.
 
-    With a `max_depth` the result is far smaller, but serves only users whose ratings and list add up to no more.
+    Given the `depths_for` some users, the result is far smaller but serves only those users.
     """
-    lines = _lines(items)
+    lines = _lines(items, range(len(_BANDS)) if depths is None else sorted(depths))
     ranked = numbered(lines.drop("deviation", "factor"), best_first("middle"), by=_BAND)
     witnesses = ranked.select(*_BAND, "item_id", "low", "high", _tier(F.col("place")).alias("tier"))
-    if max_depth is not None:
-        witnesses = up_to_depth(witnesses, max_depth)
+    if depths is not None:
+        witnesses = cut_to(witnesses, {**depths, _BY_ID: max(depths.values(), default=1)})
     # There is one bar per list, band and tier.
     contenders = lines.where(F.col("band") != _BY_ID).join(F.broadcast(_bars(materialize(witnesses))), _BAND)
     filed = contenders.where(_may_win()).groupBy(*_BAND, "item_id", "deviation", "factor")
     return materialize(filed.agg(F.min("tier").alias("tier")))
 
 
-def up_to_depth(shortlists: DataFrame, depth: int) -> DataFrame:
-    """The part of `shortlists` that users need whose ratings and list add up to no more than `depth`."""
-    return shortlists.where(F.col("tier") <= _tier(F.lit(depth)))
-
-
-def depth_for(users: DataFrame, k: int) -> int:
-    """A depth at which even the user with the most ratings has `k` unrated witnesses."""
-    return k + users.agg(F.zeroifnull(F.max("n_ratings"))).first()[0]
+def cut_to(shortlists: DataFrame, depths: Mapping[int, int]) -> DataFrame:
+    """The part of `shortlists` that is needed to reach each band's depth."""
+    by_band = F.lit([depths.get(band, 1) for band in range(_BY_ID + 1)])
+    return shortlists.where(F.col("band").isin(list(depths)) & (F.col("tier") <= _tier(F.get(by_band, "band"))))
 
 
 def top_unrated(shortlists: DataFrame, lists: Sequence[str], users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
@@ -110,11 +111,12 @@ def _tier(depth: Column) -> Column:
     return F.greatest(F.length(F.bin(depth - 1)) - _FIRST_DEPTH_BITS, F.lit(0))
 
 
-def _lines(items: DataFrame) -> DataFrame:
+def _lines(items: DataFrame, bands: Iterable[int]) -> DataFrame:
     """Each item's score, before the floor, at the `low` and `high` end and in the `middle` of each band."""
-    bands = ", ".join(f"({band}, {start}D, {end}D)" for band, (start, end) in enumerate(_BANDS))
+    means = [f"({band}, {_BANDS[band][0]}D, {_BANDS[band][1]}D)" for band in bands]
+    means.append(f"({_BY_ID}, double(NULL), double(NULL))")
     ends = {end: F.zeroifnull(F.col("factor") * to_stars(F.col("deviation"), F.col(end))) for end in ("low", "high")}
-    lines = items.selectExpr("*", f"inline(array({bands}, ({_BY_ID}, NULL, NULL))) AS (band, low, high)")
+    lines = items.selectExpr("*", f"inline(array({', '.join(means)})) AS (band, low, high)")
     return lines.withColumns(ends).withColumn("middle", F.expr("(low + high) / 2"))
 
 

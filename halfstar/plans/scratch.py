@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.sizes import fits_broadcast
+from halfstar.session import is_local
 from halfstar.sources.files import OwnFolder
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
@@ -83,7 +84,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()

@@ -28,13 +28,21 @@ _LOCAL = {
 def get_session() -> SparkSession:
     """Start or join a session. Whatever spark-submit was given takes precedence over `DEFAULTS`."""
     spark = SparkSession.builder.getOrCreate()
-    given = spark.sparkContext.getConf()
-    for name, value in DEFAULTS.items():
-        if not given.contains(name):
+    context, defaults = spark.sparkContext, DEFAULTS
+    if is_local(spark):
+        # Streams keep a state store per partition, and Spark's 200 are far too many for one machine.
+        defaults = DEFAULTS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    for name, value in defaults.items():
+        if not context.getConf().contains(name):
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "4g") -> SparkSession:
     """A session for notebooks and tests on a single machine."""
     sizes = {"spark.sql.shuffle.partitions": shuffle_partitions, "spark.driver.memory": memory}

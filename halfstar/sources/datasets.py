@@ -1,4 +1,8 @@
-"""The Parquet tables of a rating service, each stored as NAME.parquet in one data folder."""
+"""The Parquet tables of a rating service, each stored as NAME.parquet in one data folder.
+
+The comments give all that the queries assume. Beyond that, any column may hold nulls, repeats and odd values.
+Timestamps have no zone and mean UTC.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,19 +11,31 @@ from halfstar.functions.validity import proper_ratings
 _RATINGS = "user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz"
 
 SCHEMAS = {
+    # The rating history, which most models are fitted on.
     "ratings": _RATINGS,
+    # The test set for the history. Ids and ratings are present, and no pair comes twice.
     "holdout_ratings": _RATINGS,
+    # The lines of delivered ratings files. Each names its file, and that file's role: train or test.
     "rating_lines": "line_id bigint, file_name string, file_role string, raw_line string",
+    # The size that the sender announced, once for each file.
     "file_manifest": "file_name string, expected_lines bigint",
+    # The catalog, with one row per item_id.
     "movies": "item_id bigint, title string",
+    # The lines of one new user's rating sheet.
     "sheet_lines": "line_id bigint, raw_line string",
+    # The sheets of many new users, already typed. user_id is present; a null rating means not yet seen.
     "sheet_entries": "user_id bigint, item_id bigint, rating double",
+    # New and withdrawn ratings, of the kinds rate and remove. change_id and arrived_at are present, and a resent
+    # change is an exact copy.
     "rating_changes": (
         "change_id bigint, user_id bigint, item_id bigint, change_kind string, rating double, "
         "changed_at timestamp_ntz, arrived_at timestamp_ntz"
     ),
+    # Pairs to score, with one row per request_id and a time on each.
     "score_requests": "request_id bigint, user_id bigint, item_id bigint, requested_at timestamp_ntz",
+    # Predictions for the test set that named models have handed in.
     "outside_scores": "model_name string, user_id bigint, item_id bigint, prediction double",
+    # Repeated duration measurements of each prediction method, by evaluation run.
     "method_timings": "timing_id bigint, run_id bigint, method_name string, duration_us double",
 }
 

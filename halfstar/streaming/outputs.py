@@ -15,7 +15,8 @@ class BatchTables:
     """Tables that a stream updates together. `keys` gives each table's key; a table without one only grows.
 
     A batch writes just the rows that it changes, and readers take each key's row from the latest batch. After
-    `compact_after` batches the tables are rewritten whole, which bounds the cost of reading.
+    `compact_after` batches the tables are rewritten whole, which bounds the cost of reading. If none has a key there
+    is nothing to merge, and so nothing is ever rewritten.
     """
 
     def __init__(
@@ -31,7 +32,7 @@ class BatchTables:
         if self._folder.has(label):
             return
         rows = {name: changed[name].withColumn("_batch", F.lit(batch_id).cast("long")) for name in self._keys}
-        if len(self._folder.live_versions()) < self._compact_after:
+        if not any(self._keys.values()) or len(self._folder.live_versions()) < self._compact_after:
             self._folder.append(label, **rows)
         else:
             whole = {name: self._latest(name, self._folder.read(name).unionByName(new)) for name, new in rows.items()}

@@ -10,7 +10,7 @@ from halfstar.functions.validity import PAIR
 from halfstar.operators.history.appends import merge_ratings
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.recommendation.lists import POPULAR, catalog_shortlists
-from halfstar.operators.recommendation.shortlists import depth_for, top_unrated, up_to_depth
+from halfstar.operators.recommendation.shortlists import cut_to, depths_for, top_unrated
 from halfstar.operators.statistics.means import add_up, totals
 from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import materialize, materialize_if_large
@@ -41,7 +41,7 @@ class LiveRecommendations(StreamJob):
         stored = self._users.join(voters, "user_id", "left_semi")
         users = materialize(add_up(stored.unionByName(totals(votes, "user_id")), "user_id"))
         rated = merge_ratings(lookup(self._ratings, users.select("user_id"), "user_id", "left_semi"), votes)
-        shortlists = materialize_if_large(up_to_depth(self._shortlists, depth_for(users, self._k)))
+        shortlists = materialize_if_large(cut_to(self._shortlists, depths_for(users, self._k)))
         ranked = top_unrated(shortlists, [POPULAR], users, materialize_if_large(rated), self._k)
         # One row per voter, so that a shorter or empty list replaces the whole of the old one.
         lists = ranked.groupBy("user_id").agg(F.collect_list(F.struct("rank", "item_id", "score")).alias("entries"))

@@ -61,6 +61,7 @@ def test_on_awkward_tables(awkward_checks, name):
         "item_count_stats",
         "point_in_time_predictions",
         "compare_predictors",
+        "paired_predictor_comparison",
         "popularity_exponent_sweep",
         "ranking_quality",
         "similar_items",

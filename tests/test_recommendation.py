@@ -8,12 +8,13 @@ import pytest
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.recommendation.lists import lists_for_users, popularity_adjust
 from halfstar.operators.recommendation.measures import hit_rates
-from halfstar.operators.recommendation.shortlists import build_shortlists, top_unrated
+from halfstar.operators.recommendation.shortlists import build_shortlists, depths_for, top_unrated
 from tests.build import frame
 from tests.compare import assert_rows
 from tests.tiny import TRAIN
 
 PAIRS = "user_id bigint, item_id bigint"
+USERS = "user_id bigint, n_ratings bigint, mean_rating double"
 ITEMS = "list_name string, item_id bigint, deviation double, factor double"
 MEANS = [1.0, 1 + 1e-10, 1 + 1e-7, 1.0005, 1.001, 1.2, 2.0, 2.9, 3.5, 4.25, 4.9995, 5 - 1e-7, 5 - 1e-10, 5.0]
 
@@ -55,15 +56,16 @@ def test_shortlists_equal_brute_force(spark, k, most_rated):
                 for name, entries in rankings.items():
                     best = [entry for entry in entries if entry[0] not in seen][:k]
                     expected += [(name, user, rank, *entry) for rank, entry in enumerate(best, 1)]
-    shortlists = build_shortlists(frame(spark, items, ITEMS), most_rated + k)
-    users = frame(spark, users, "user_id bigint, n_ratings bigint, mean_rating double")
+    users = frame(spark, users, USERS)
+    shortlists = build_shortlists(frame(spark, items, ITEMS), depths_for(users, k))
     assert_rows(top_unrated(shortlists, list(CATALOGS), users, frame(spark, rated, PAIRS), k), expected)
 
 
 def test_first_tier_stays_short_in_a_large_catalog_full_of_ties(spark):
     columns = ["'plain' AS list_name", "id AS item_id", "id % 3 - 1D AS deviation", "1D AS factor"]
     items = spark.range(20_000).selectExpr(*columns)
-    sizes = build_shortlists(items, max_depth=8).groupBy("band").count()
+    users = frame(spark, [(user, 3, mean) for user, mean in enumerate([*MEANS, 3.2, 4.7])], USERS)
+    sizes = build_shortlists(items, depths_for(users, 5)).groupBy("band").count()
     assert max(size for _, size in sizes.collect()) <= 16
 
 
