@@ -62,7 +62,7 @@ def paired_differences(described: DataFrame, champion: str = "baseline") -> Data
         F.expr("count_if(difference < 0)").alias("n_better"),
         F.expr("count_if(difference > 0)").alias("n_worse"),
         F.avg("difference").alias("mean_difference"),
-        F.expr("stddev_samp(difference) / sqrt(count(*))").alias("std_error"),
+        F.expr("stddev_samp(difference) / sqrt(count(user_id))").alias("std_error"),
     )
 
 

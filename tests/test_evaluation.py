@@ -6,7 +6,7 @@ import pytest
 
 from halfstar.errors import DataCheckError
 from halfstar.operators.evaluation import queries
-from halfstar.operators.evaluation.accuracy import method_errors
+from halfstar.operators.evaluation.accuracy import method_errors, paired_differences
 from halfstar.operators.evaluation.submissions import check_alignment, mae_per_model
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.prediction.predictors import ALL_METHODS
@@ -51,6 +51,12 @@ def test_errors_of_all_methods(spark):
     assert_rows(method_errors(described, methods=ALL_METHODS).select("method", "mae"), MAE.items())
 
 
+def test_paired_differences_weigh_users_equally(spark):
+    described = BaselineModel.fit(frame(spark, TRAIN)).describe(frame(spark, [(1, 4, 5.0), (1, 9, 3.0), (2, 3, 3.0)]))
+    # Against the global mean, the baseline loses 1.5 stars on user 1 and gains 0.5 on user 2.
+    assert_rows(paired_differences(described).where("rival = 'global'"), [("global", 2, 1, 1, 0.5, 1.0)])
+
+
 def test_alignment_counts(spark):
     expected = [
         ("complete", 2, 2, 2, 0, True),
