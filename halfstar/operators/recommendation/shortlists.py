@@ -99,15 +99,17 @@ def _with_last_tier(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
 
 
 def _band(mean: Column) -> Column:
+    """The place in `_BANDS` of a user with this mean."""
     return (mean > MIN_RATING).cast("int") + sum((mean >= edge).cast("int") for edge in _EDGES[1:])
 
 
 def _depth(tier: Column) -> Column:
+    """The number of witnesses: 8 at tier 0, 16 at tier 1 and so on."""
     return F.pow(F.lit(2), tier + _FIRST_DEPTH_BITS)
 
 
 def _tier(depth: Column) -> Column:
-    """0 up to a depth of 8, 1 up to 16, 2 up to 32 and so on."""
+    """The first tier that is at least this deep."""
     return F.greatest(F.length(F.bin(depth - 1)) - _FIRST_DEPTH_BITS, F.lit(0))
 
 

@@ -27,12 +27,12 @@ FROM item_pairs QUALIFY rank <= 5"""
 
 PREDICT_ITEM_NEIGHBOURS = f"""
 WITH {_ITEM_PAIRS},
+also_rated AS MATERIALIZED (
+    SELECT user_id, asked.item_id, tastes.item_id AS similar_item_id, e
+    FROM holdout_ratings AS asked JOIN tastes USING (user_id)),
 neighbours AS (
-    SELECT asked.user_id, asked.item_id, similarity, e
-    FROM holdout_ratings AS asked JOIN item_pairs USING (item_id)
-    JOIN tastes ON tastes.user_id = asked.user_id AND tastes.item_id = similar_item_id
-    QUALIFY 20 >= row_number() OVER (
-        PARTITION BY asked.user_id, asked.item_id ORDER BY similarity DESC, similar_item_id)),
+    SELECT user_id, item_id, similarity, e FROM also_rated JOIN item_pairs USING (item_id, similar_item_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY similarity DESC, similar_item_id) <= 20),
 opinions AS (
     SELECT user_id, item_id, count(e)::INT AS n_neighbours, coalesce(sum(similarity * e) / sum(similarity), 0) AS w
     FROM holdout_ratings LEFT JOIN neighbours USING (user_id, item_id) GROUP BY ALL)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.plans.joins import KeyLoad, RepeatedLookup, fan_out, lookup
 from halfstar.plans.ranking import numbered, top_k
-from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large, scratch_scope
+from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large, scratch_path, scratch_scope
 from halfstar.plans.sizes import fits_broadcast
 from halfstar.plans.timeline import MIN, SUM, Timeline
 from halfstar.sources.files import OwnFolder
@@ -126,6 +127,12 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
             assert _folder_of(materialize(spark.range(3))).is_relative_to(tmp_path)
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_scratch_tables_are_freed_when_done_with(spark):
     kept = materialize(spark.range(1))
     with scratch_scope(spark):
