@@ -9,6 +9,7 @@ from halfstar.operators.factors.als import Settings, ridge
 from halfstar.operators.factors.implicit import fit_presence
 from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.search import top_dot_products
+from halfstar.operators.factors.segments import assign_segments
 from halfstar.sources.datasets import load, load_test, load_train
 from tests.build import frame, proper_rows, write_folder
 from tests.compare import assert_rows
@@ -174,6 +175,14 @@ def test_segments_separate_opposite_tastes(spark, tmp_path):
     assert (segments.mean_rating == 5).all() and segments.title.notna().all()
 
 
+@pytest.mark.parametrize("tastes", [[0.0], [0.5, 0.5, 0.5], [-1.0, 1.0, 1.0]])
+def test_few_distinct_tastes_give_as_few_segments(spark, tastes):
+    rows = [(user, 1, [taste, 0.0]) for user, taste in enumerate(tastes)]
+    users = frame(spark, rows, "user_id bigint, n_ratings bigint, factors array<double>")
+    segments = dict(assign_segments(FactorModel(Settings(n_factors=2), 3.0, users, frame(spark, []))).collect())
+    assert len(segments) == len(tastes) and len(set(segments.values())) == len(set(tastes))
+
+
 @pytest.mark.parametrize(
     "query", [queries.factor_model_recommendations, queries.implicit_feedback_recommendations, queries.taste_segments]
 )
