@@ -1,57 +1,25 @@
-"""Connected components by randomized contraction, which needs O(log n) passes however long the chains are."""
+"""Islands of users and items that share no ratings with the rest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.plans.joins import KeyLoad, lookup
-from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large
+from halfstar.plans.components import component_labels, relabelled
+from halfstar.plans.joins import lookup
+from halfstar.plans.scratch import materialize
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:
     """(entity, entity_id, component_id, n_users, n_items); a component is named after its smallest user id."""
     # An item belongs wherever its first rater does, which leaves a graph of users alone.
     anchors = materialize(ratings.groupBy("item_id").agg(F.min("user_id").alias("node")))
-    labels = _labels(lookup(ratings, anchors, "item_id").selectExpr("user_id AS one", "node AS other"))
+    labels = component_labels(lookup(ratings, anchors, "item_id").selectExpr("user_id AS one", "node AS other"))
 
     users = ratings.selectExpr("'user' AS entity", "user_id AS entity_id", "user_id AS node").distinct()
     items = anchors.selectExpr("'item' AS entity", "item_id AS entity_id", "node")
-    members = materialize(_relabelled(users.unionByName(items), "node", labels))
+    members = materialize(relabelled(users.unionByName(items), "node", labels))
     components = members.groupBy("node").agg(
         F.expr("min(entity_id) FILTER (WHERE entity = 'user')").alias("component_id"),
         F.expr("count_if(entity = 'user')").alias("n_users"),
         F.expr("count_if(entity = 'item')").alias("n_items"),
     )
     return lookup(members, components, "node").drop("node")
-
-
-def _labels(edges: DataFrame) -> DataFrame:
-    """(node, label) with one label per component. A node without a row is a component of its own.
-
-    In each pass every node takes the name of the member of its neighbourhood with the smallest hash, and nodes with
-    the same name merge. That removes a fixed share of the nodes on average, until no edge is left.
-    """
-    states, passes = LatestOnly(), []
-    edges = states.advance(_simplified(edges))
-    while not edges.isEmpty():
-        neighbourhoods = edges.selectExpr("stack(4, one, one, one, other, other, one, other, other) AS (node, member)")
-        chosen = F.min_by("member", F.xxhash64(F.lit(len(passes)), "member"))
-        names = materialize(neighbourhoods.groupBy("node").agg(chosen.alias("label")))
-        passes.append(names)
-        renamed = _relabelled(_relabelled(edges, "one", names), KeyLoad(edges, "other"), names)
-        edges = states.advance(_simplified(renamed))
-    labels = passes.pop() if passes else edges.toDF("node", "label")
-    for names in reversed(passes):
-        labels = materialize_if_large(_relabelled(names, "label", labels))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return ordered.distinct()
-
-
-def _relabelled(rows: DataFrame, on: str | KeyLoad, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in one column by their labels, where they have one."""
-    column = on if isinstance(on, str) else on.keys[0]
-    labelled = lookup(rows, labels.selectExpr(f"node AS {column}", "label AS _label"), on)
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -4,7 +4,7 @@ A written table cuts lineage, survives the loss of any executor, and tells Spark
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -12,9 +12,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.sizes import fits_broadcast
-from halfstar.session import is_local
+from halfstar.session import is_local, settings
 from halfstar.sources.files import OwnFolder
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
 _folder_for = cache(OwnFolder)
 
@@ -26,11 +28,7 @@ def scratch_path(spark: SparkSession, name: str = "table") -> str:
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, once, and return them as a scan of their own session or of `reader`."""
-    spark = reader or rows.sparkSession
-    path = scratch_path(spark)
-    if (written := _written_in_scope.get()) is not None:
-        written.append(path)
-    return _write_and_read(rows, path, spark)
+    return _materialize_in(_written_in_scope.get(), rows, reader or rows.sparkSession)
 
 
 def materialize_if_large(table: DataFrame) -> DataFrame:
@@ -42,12 +40,15 @@ def materialize_if_large(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables materialized inside the block when it ends, as a job that never ends has to."""
-    written: list[str] = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables materialized inside the block when it ends.
+
+    The block is given a function `keep`, which materializes a result that outlives it.
+    """
+    outer, written = _written_in_scope.get(), []
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield lambda result: _materialize_in(outer, result, spark)
     finally:
         _written_in_scope.reset(token)
         for path in written:
@@ -70,8 +71,17 @@ class LatestOnly:
         return written
 
 
+def _materialize_in(scope: list[str] | None, rows: DataFrame, reader: SparkSession) -> DataFrame:
+    path = scratch_path(reader)
+    if scope is not None:
+        scope.append(path)
+    return _write_and_read(rows, path, reader)
+
+
 def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    # Nothing reads the shuffles behind a written table again, so they need not wait for a garbage collection.
+    with settings(rows.sparkSession, {_DROP_SHUFFLES: "true"}):
+        rows.write.parquet(path)
     return reader.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -47,3 +50,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: s
     """A session for notebooks and tests on a single machine."""
     sizes = {"spark.sql.shuffle.partitions": shuffle_partitions, "spark.driver.memory": memory}
     return SparkSession.builder.master(f"local[{cores}]").config(map=_LOCAL | sizes).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from halfstar.session import local_session
+from halfstar.session import local_session, settings
 from tests.awkward import awkward_tables
-from tests.build import AS_IF_LARGE, settings, write_folder
+from tests.build import AS_IF_LARGE, write_folder
 
 
 @pytest.fixture(scope="session")

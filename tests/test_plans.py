@@ -15,8 +15,9 @@ from halfstar.plans.ranking import numbered, top_k
 from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large, scratch_path, scratch_scope
 from halfstar.plans.sizes import fits_broadcast
 from halfstar.plans.timeline import MIN, SUM, Timeline
+from halfstar.session import settings
 from halfstar.sources.files import OwnFolder
-from tests.build import frame, settings
+from tests.build import frame
 from tests.compare import assert_rows, executed_plan
 
 

@@ -11,7 +11,8 @@ from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.prediction.predictors import ALL_METHODS, predict
 from halfstar.operators.prediction.replay import predict_from_the_past
 from halfstar.operators.prediction.store import ModelStore
-from tests.build import at, frame, settings
+from halfstar.session import settings
+from tests.build import at, frame
 from tests.compare import assert_rows
 from tests.tiny import PREDICTIONS, TEST, TRAIN
 

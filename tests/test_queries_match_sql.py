@@ -7,8 +7,9 @@ from importlib.util import find_spec
 import pytest
 
 from halfstar.catalog import all_queries
+from halfstar.session import settings
 from tests.awkward import awkward_tables
-from tests.build import AS_IF_LARGE, settings, write_folder
+from tests.build import AS_IF_LARGE, write_folder
 from tests.compare import assert_matches_sql, executed_plan
 from tests.parallel import check_selected
 

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from halfstar.jobs.statistics import follow_statistics
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.statistics.means import profile
-from halfstar.session import DEFAULTS
+from halfstar.session import DEFAULTS, settings
 from halfstar.sources.reports import read_report
 from halfstar.streaming import queries, sql
 from halfstar.streaming.activity import DailyRatings
@@ -18,7 +18,7 @@ from halfstar.streaming.ratings import LiveMeans, LiveRatings
 from halfstar.streaming.scoring import RequestScorer
 from halfstar.streaming.statistics import RatingStatistics
 from tests.awkward import awkward_tables
-from tests.build import at, deliver, frame, settings, write_folder, write_lines
+from tests.build import at, deliver, frame, write_folder, write_lines
 from tests.compare import assert_matches_sql, assert_rows
 from tests.parallel import check_selected
 from tests.tiny import TRAIN, as_lines
