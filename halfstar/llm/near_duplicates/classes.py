@@ -10,8 +10,7 @@ shingle is compared as a whole. A row without a doc_id takes part like any other
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.grouping import without_loners
-from halfstar.llm.near_duplicates.links import pivot_links, remaining_links
+from halfstar.llm.near_duplicates.links import pivot_links, remaining_links, shared_buckets
 from halfstar.llm.near_duplicates.sketches import Resemblance
 from halfstar.plans.components import component_labels, relabelled
 from halfstar.plans.joins import lookup
@@ -52,7 +51,7 @@ def _labelled_texts(docs: DataFrame, sketches: DataFrame, resemblance: Resemblan
     first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", "row_key")).alias("first")
     folded = sketches.groupBy("digest").agg(first, F.count("*").alias("n_rows"), F.first("buckets").alias("buckets"))
     texts = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
-    members = materialize(without_loners(texts.select("node", F.explode("buckets").alias("bucket")), "bucket"))
+    members = shared_buckets(texts.select("node", F.explode("buckets").alias("bucket")))
 
     # Shingles are far larger than buckets, so they are made again for just the texts that share a bucket.
     wanted = texts.join(members.select("node").distinct(), "node").select("node", "first.row_key")
@@ -61,7 +60,7 @@ def _labelled_texts(docs: DataFrame, sketches: DataFrame, resemblance: Resemblan
 
     labels = component_labels(pivot_links(members, shingles, resemblance.threshold))
     mergers = component_labels(remaining_links(members, shingles, labels, resemblance.threshold))
-    labelled = materialize(relabelled(texts.selectExpr("digest", "first", "n_rows", "node AS label"), "label", labels))
+    labelled = relabelled(texts.selectExpr("digest", "first", "n_rows", "node AS label"), "label", labels)
     return materialize(relabelled(labelled, "label", mergers))
 
 

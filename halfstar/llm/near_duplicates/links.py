@@ -1,15 +1,17 @@
 """Connecting all similar texts that share a bucket, without listing the pairs of any bucket.
 
-`members` are (bucket, node) and `shingles` are (node, shingles), where a node is a distinct text. Links are edges
-(one, other), and each has been verified on the shingles.
+`members` are (bucket, node, n_members) and `shingles` are (node, shingles), where a node is a distinct text. Links are
+edges (one, other), and each has been verified on the shingles.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.reshape import computed_once
 from halfstar.llm.arrays import bounds_of
+from halfstar.llm.grouping import without_loners
 from halfstar.plans.components import relabelled
 from halfstar.plans.joins import KeyLoad, lookup
 from halfstar.plans.scratch import materialize
@@ -19,42 +21,43 @@ BLOCK_SHINGLES = 1 << 19
 BLOCK_TEXTS = 512
 
 
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The `members` for materialized (node, bucket) entries. Buckets with the same members become one."""
+    shared = materialize(without_loners(entries, "bucket"))
+    contents = shared.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("name"), F.count("*").alias("n_members"))
+    members = lookup(shared, contents.where("n_members > 1"), "bucket", "inner")
+    return materialize(members.selectExpr("name AS bucket", "node", "n_members").distinct())
+
+
 def pivot_links(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """Links from each bucket's members to its most central one. One comparison per member connects most groups."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    centrality = lookup(members, sizes, "bucket").groupBy("node").agg(F.sum("size").alias("centrality"))
-    most_central = F.max(F.struct("centrality", "node"))["node"]
-    pivots = members.join(centrality, "node").groupBy("bucket").agg(most_central.alias("other"))
+    central = members.withColumn("centrality", F.sum("n_members").over(Window.partitionBy("node")))
+    pivots = central.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("other"))
     pairs = lookup(members, pivots, "bucket").where("node <> other").selectExpr("node AS one", "other")
     pairs = materialize(pairs.distinct())
 
     with_own = pairs.join(shingles.toDF("one", "own"), "one")
-    with_both = lookup(with_own, shingles.toDF("other", "others"), KeyLoad(pairs, "other"), "left")
-    common = F.size(F.array_intersect("own", "others"))
-    # Written out first, because a filter on the overlap would be copied into the join and computed twice.
-    overlaps = with_both.select("one", "other", common.alias("common"), F.expr("size(own) + size(others) AS total"))
-    return materialize(overlaps).where(F.expr("common / (total - common)") >= threshold).select("one", "other")
+    with_both = lookup(with_own, shingles.toDF("other", "others"), KeyLoad(pairs, "other"))
+    overlaps = with_both.select("*", computed_once(common=F.size(F.array_intersect("own", "others"))))
+    return overlaps.where(F.expr("common / (size(own) + size(others) - common)") >= threshold).select("one", "other")
 
 
 def remaining_links(members: DataFrame, shingles: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
-    """Links between the components that `labels` give, for every similar pair that still lies across two of them.
+    """Links between the components of the `pivot_links`, for every similar pair that still lies across two of them.
 
     Only buckets that span several components are searched, and only those of their texts that could still be similar
     to an outsider. These are compared in tiles of bounded size, and each tile reports a spanning forest.
     """
-    placed = relabelled(members.withColumn("label", F.col("node")), "label", labels)
-    divided = materialize(_in_divided_buckets(placed, KeyLoad(members, "bucket")))
+    unsettled = members.where("n_members > 2").selectExpr("bucket", "node", "node AS label")
+    placed, load = relabelled(unsettled, "label", labels), KeyLoad(unsettled, "bucket")
+    spans = placed.groupBy("bucket").agg(F.expr("min(label) < max(label)").alias("is_divided"))
+    divided = materialize(lookup(placed, spans.where("is_divided"), load, "left_semi"))
     texts = divided.select("node", "label").distinct().join(shingles, "node")
     hopeful = materialize(divided.join(_with_enough_in_common(texts, threshold), "node"))
-    tiled = _tiled(hopeful).join(shingles, "node").groupBy("bucket", "left_block", "right_block")
+    tiled = _tiled(hopeful, load).join(shingles, "node").groupBy("bucket", "left_block", "right_block")
     return tiled.applyInArrow(lambda tile: _spanning_forest(tile, threshold), "one bigint, other bigint")
 
 
-def _in_divided_buckets(placed: DataFrame, load: KeyLoad) -> DataFrame:
-    spans = placed.groupBy("bucket").agg(F.expr("min(label) < max(label)").alias("is_divided"))
-    return lookup(placed, spans.where("is_divided"), load, "left_semi")
-
-
 def _with_enough_in_common(texts: DataFrame, threshold: float) -> DataFrame:
     """(node, size) of the texts that share at least `threshold` of their shingles with other components.
 
@@ -67,7 +70,7 @@ def _with_enough_in_common(texts: DataFrame, threshold: float) -> DataFrame:
     return shares.where(F.expr("n_shared / size") >= threshold).select("node", "size")
 
 
-def _tiled(members: DataFrame) -> DataFrame:
+def _tiled(members: DataFrame, load: KeyLoad) -> DataFrame:
     """Copy each member into the tiles (left_block, right_block) that its block takes part in.
 
     The blocks of a bucket's largest component come last and are never on the left, so they are not compared with each
@@ -82,7 +85,7 @@ def _tiled(members: DataFrame) -> DataFrame:
     )
     block = "if(label = main_label, n_left + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_left))"
     partners = "explode(sequence(0, if(block < n_left, n_left + n_main, n_left) - 1)) AS partner"
-    blocks = lookup(members, layout, "bucket", "inner").withColumn("block", F.expr(block)).selectExpr("*", partners)
+    blocks = lookup(members, layout, load, "inner").withColumn("block", F.expr(block)).selectExpr("*", partners)
     corners = ["least(block, partner) AS left_block", "greatest(block, partner) AS right_block"]
     return blocks.selectExpr("bucket", *corners, "block", "node", "label")
 
