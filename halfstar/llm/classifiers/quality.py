@@ -59,7 +59,9 @@ class QualityModel:
     prior_log_odds: float
 
     @classmethod
-    def fit(cls, described: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE) -> Self:
+    def fit(
+        cls, described: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
+    ) -> Self:
         """Learn from `described` (doc_id, statistics) and `labels` (doc_id, label), where 1 is good.
 
         A class's covariance is moved by `pooling` towards that of both classes, then by `shrinkage` towards its own
@@ -99,7 +101,7 @@ def _moments(labelled: DataFrame) -> np.ndarray:
                 sums[label] += of_class.T @ of_class
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
-    moments = np.zeros(shape)
-    for cell, total in labelled.mapInArrow(partial_sums, "cell bigint, total double").groupBy("cell").sum("total").collect():
+    moments, parts = np.zeros(shape), labelled.mapInArrow(partial_sums, "cell bigint, total double")
+    for cell, total in parts.groupBy("cell").sum("total").collect():
         moments.flat[cell] = total
     return moments

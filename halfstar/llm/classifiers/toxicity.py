@@ -71,17 +71,21 @@ def _score_block(dictionaries: DictionaryPair, coefficients: np.ndarray, texts:
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """(label, fold, text), with about one text of each family of copies, whose every word would look like a marker."""
-    ordinary, toxic = (labels.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(max_rows) for label in (0, 1))
+    classes = [labels.where(F.col("label") == label) for label in (0, 1)]
+    ordinary, toxic = (rows.orderBy(F.xxhash64("doc_id")).limit(max_rows) for rows in classes)
     chosen = docs.select("doc_id", clean_text("text").alias("text")).join(F.broadcast(ordinary.union(toxic)), "doc_id")
     families = chosen.withColumn("family", map_text("text", _smallest_shingles, "bigint")).groupBy("family", "label")
-    return families.agg(F.min("text").alias("text")).selectExpr("label", f"pmod(hash(family), {N_FOLDS}) AS fold", "text")
+    texts = families.agg(F.min("text").alias("text"))
+    return texts.selectExpr("label", f"pmod(hash(family), {N_FOLDS}) AS fold", "text")
 
 
 def _train_dictionaries(sample: DataFrame) -> list[DictionaryPair]:
     """A pair trained without each of the folds, followed by the pair trained on all of them."""
-    cells = [F.count_if(F.expr(f"label = {label} AND fold <> {fold}")) for fold in range(N_FOLDS + 1) for label in (0, 1)]
+    # A cell is the training rows of one dictionary. The two of a pair are neighbours.
+    rules = [f"label = {label} AND fold <> {fold}" for fold in range(N_FOLDS + 1) for label in (0, 1)]
+    cells = [F.count_if(F.expr(rule)) for rule in rules]
     sizes = list(sample.agg(*cells).first())
-    holders = sample.select("label", "fold", F.explode(map_text("text", _distinct_codes, "array<bigint>")).alias("code"))
+    holders = sample.withColumn("code", F.explode(map_text("text", _distinct_codes, "array<bigint>")))
     counts = holders.groupBy("code").agg(F.array(*cells).alias("counts"))
     strengths = [_strength(F.col("counts"), sizes, cell, cell ^ 1) for cell in range(len(cells))]
     # The more documents there are, the more segments get a chance to look typical by luck.
@@ -96,8 +100,8 @@ def _strength(counts: Column, sizes: list[int], own: int, other: int) -> Column:
     """The log-likelihood ratio for a segment being typical of the cell `own`, or null if it is not lopsided enough."""
     if not sizes[own] or not sizes[other]:
         return F.lit(None).cast("double")
-    share = (counts[own] + counts[other]) / (sizes[own] + sizes[other])
-    terms = [F.zeroifnull(counts[cell] * F.log(F.try_divide(counts[cell], share * sizes[cell]))) for cell in (own, other)]
+    pair, share = (own, other), (counts[own] + counts[other]) / (sizes[own] + sizes[other])
+    terms = [F.zeroifnull(counts[cell] * F.log(F.try_divide(counts[cell] / sizes[cell], share))) for cell in pair]
     return F.when(counts[own] / sizes[own] > MIN_LIFT * counts[other] / sizes[other], terms[0] + terms[1])
 
 
@@ -116,7 +120,8 @@ def _unseen_evidence(sample: DataFrame, without_fold: list[DictionaryPair]) -> n
 
 
 def _smallest_shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([shingles.view(np.int64).min(initial=2**63 - 1) for shingles in shingles_of(words_of(texts), 3).each()])
+    shingles = shingles_of(words_of(texts), 3)
+    return pa.array([of_text.view(np.int64).min(initial=np.iinfo(np.int64).max) for of_text in shingles.each()])
 
 
 def _distinct_codes(texts: pa.Array) -> pa.Array:

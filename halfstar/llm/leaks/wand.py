@@ -89,7 +89,7 @@ class InvertedIndex:
         cursors, ends = self.postings_of_segment[segments], self.postings_of_segment[segments + 1]
         first_items, found = names % self.n_blocks * ITEMS_PER_BLOCK, []
         while len(cursors):
-            # The pivot is the first item at which the maxima of all cursors that have not passed it reach the threshold.
+            # The pivot is the first item at which the maxima of the cursors at or before it reach the threshold.
             slots = owners * ITEMS_PER_BLOCK + self.items[cursors] - first_items[owners]
             reach = np.bincount(slots, maxima, len(names) * ITEMS_PER_BLOCK).reshape(len(names), -1).cumsum(axis=1)
             pivots = first_items + (reach < threshold).sum(axis=1)

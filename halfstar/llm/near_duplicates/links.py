@@ -24,7 +24,8 @@ BLOCK_TEXTS = 512
 def shared_buckets(entries: DataFrame) -> DataFrame:
     """The `members` for materialized (node, bucket) entries. Buckets with the same members become one."""
     shared = materialize(without_loners(entries, "bucket"))
-    contents = shared.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("name"), F.count("*").alias("n_members"))
+    name = F.bit_xor(F.xxhash64("node")).alias("name")
+    contents = shared.groupBy("bucket").agg(name, F.count("*").alias("n_members"))
     members = lookup(shared, contents.where("n_members > 1"), "bucket", "inner")
     return materialize(members.selectExpr("name AS bucket", "node", "n_members").distinct())
 

@@ -12,7 +12,9 @@ _CONTAINERS = frozenset(
     "section table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # A start tag ends the open elements of its own family, unless one of their containers was opened since.
 _FAMILIES = (
     (("li",), ("menu", "ol", "ul")),
@@ -122,7 +124,8 @@ class _TreeBuilder(HTMLParser):
         if is_block and (depth := self._depth("p")) and self._open[depth].is_unseen == self._open[-1].is_unseen:
             self._close_to(depth)
         for family, containers in _FAMILIES:
-            if tag in family and (depth := max(map(self._depth, family))) > max(map(self._depth, containers), default=0):
+            depth = max(map(self._depth, family)) if tag in family else 0
+            if depth and all(self._depth(container) < depth for container in containers):
                 self._close_to(depth)
 
     def _close_to(self, depth: int) -> None:

@@ -96,7 +96,8 @@ def _candidates(asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, n_p
     placed = placed.fillna(1, ["height", "width"]).where("height > 0 AND width > 0")
     own = "pmod(xxhash64(id), if(asks, height, width)) AS own"
     copies = placed.selectExpr("*", own, "explode(sequence(0, if(asks, width, height) - 1)) AS facing")
-    tiled = copies.selectExpr("bucket", "if(asks, own * width + facing, facing * width + own) AS tile", *hashed.columns[:3])
+    in_grid = "if(asks, own * width + facing, facing * width + own) AS tile"
+    tiled = copies.selectExpr("bucket", in_grid, "asks", "id", "vector")
 
     def rerank(tile: pa.Table) -> pa.Table:
         asks, ids, vectors = tile["asks"].to_numpy(), tile["id"].to_numpy(), as_matrix(tile["vector"], hasher.dimension)

@@ -41,7 +41,8 @@ class PolytopeHasher:
             for vertices in self._vertices(vectors, table):
                 nearest = _largest(vertices, count)
                 names = (names[:, :, None] * vertices.shape[1] + nearest[:, None]).reshape(len(vectors), -1)
-                nearness = (nearness[:, :, None] + np.take_along_axis(vertices, nearest, 1)[:, None]).reshape(names.shape)
+                projections = np.take_along_axis(vertices, nearest, 1)
+                nearness = (nearness[:, :, None] + projections[:, None]).reshape(names.shape)
                 best = _largest(nearness, count)
                 names, nearness = np.take_along_axis(names, best, 1), np.take_along_axis(nearness, best, 1)
             tables.append(names)

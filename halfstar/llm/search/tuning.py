@@ -15,7 +15,9 @@ from halfstar.plans.ranking import top_k
 SAMPLE_QUERIES = 128
 
 
-def tune_probes(asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, k: int, recall: float) -> tuple[int, float]:
+def tune_probes(
+    asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, k: int, recall: float
+) -> tuple[int, float]:
     """About the fewest probes per table that find this share of the sample's true `k` nearest, and the share found."""
     sample = asked.orderBy(F.xxhash64("vector")).limit(SAMPLE_QUERIES).toArrow()
     queries = as_matrix(sample["vector"], hasher.dimension)
