@@ -11,6 +11,7 @@ counts once, with its best score.
 import logging
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -73,40 +74,51 @@ def _search(asked: DataFrame, points: DataFrame, depth: int, recall: float, n_ta
     n_probes, measured = tune_probes(asked, points, hasher, depth, recall)
     _log.info("%s with %d probes has a recall of %.3f on the sample", hasher, n_probes, measured)
 
-    found = latest = materialize(_ranked(_candidates(asked, points, hasher, n_probes, depth), "query", depth))
-    while bits and not (asked := asked.join(latest.where(f"rank = {depth}"), "query", "left_anti")).isEmpty():
+    # A glance into a few home buckets gives each query a score that its neighbours must reach, which keeps nearly all
+    # candidates of the full search from leaving their tiles.
+    unbounded = asked.withColumn("floor", F.lit(-math.inf))
+    glance = _best(unbounded, points, replace(hasher, n_tables=min(hasher.n_tables, 2)), 1, depth)
+    floors = glance.where(F.col("rank") == depth).selectExpr("query", "score AS floor")
+    bounded = asked.join(floors, "query", "left").fillna(-math.inf, "floor")
+    found = latest = _best(bounded, points, hasher, n_probes, depth)
+    while bits and not (unbounded := unbounded.join(latest.where(f"rank = {depth}"), "query", "left_anti")).isEmpty():
         bits //= 2
-        coarser = PolytopeHasher(dimension, hasher.largest_norm, bits, 1)
-        latest = materialize(_ranked(_candidates(asked, points, coarser, n_probes, depth), "query", depth))
+        latest = _best(unbounded, points, replace(hasher, bits=bits, n_tables=1), n_probes, depth)
         found = found.union(latest)
     return found.drop("rank")
 
 
-def _candidates(asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, n_probes: int, depth: int) -> DataFrame:
-    """(query, vec_id, score) for the best `depth` points of each tile that a query probes."""
+def _best(asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, n_probes: int, depth: int) -> DataFrame:
+    """(query, vec_id, score, rank) for the best `depth` points in each query's buckets that reach its `floor`."""
     probes = _bucket_lists(lambda queries: hasher.probes(queries, n_probes), hasher.dimension, n_probes)
+    probing = asked.selectExpr("true AS asks", "query AS id", "vector", "floor").withColumn("buckets", probes)
     homes = _bucket_lists(hasher.buckets, hasher.dimension, 1)
-    probing = asked.select(F.lit(True).alias("asks"), F.col("query").alias("id"), "vector", probes.alias("buckets"))
-    hashed = materialize(probing.union(points.select(F.lit(False), "vec_id", "vector", homes)))
-    entries = hashed.select("asks", "id", "vector", F.explode("buckets").alias("bucket"))
+    resting = points.selectExpr("false AS asks", "vec_id AS id", "vector").withColumn("buckets", homes)
 
-    sides = [F.ceil(F.count_if(side) / TILE_SIDE) for side in (F.col("asks"), ~F.col("asks"))]
-    grids = entries.groupBy("bucket").agg(sides[0].alias("height"), sides[1].alias("width"))
+    def rerank(tile: pa.Table) -> pa.Table:
+        asks, ids, floors = (tile[name].to_numpy() for name in ("asks", "id", "floor"))
+        if asks.all() or not asks.any():
+            return pa.table({"query": ids[:0], "vec_id": ids[:0], "score": floors[:0]})
+        vectors = as_matrix(tile["vector"], hasher.dimension)
+        asking, found, scores = best_pairs(vectors[asks], vectors[~asks], ids[~asks], depth, floors[asks])
+        return pa.table({"query": ids[asks][asking], "vec_id": ids[~asks][found], "score": scores})
+
+    with scratch_scope(points.sparkSession) as keep:
+        tiles = _tiled(materialize(probing.unionByName(resting, allowMissingColumns=True))).groupBy("bucket", "tile")
+        return keep(_ranked(tiles.applyInArrow(rerank, "query bigint, vec_id bigint, score double"), "query", depth))
+
+
+def _tiled(hashed: DataFrame) -> DataFrame:
+    """Copy each query to one row of tiles in each of its `buckets`, and each point to one column."""
+    entries = hashed.withColumn("bucket", F.explode("buckets"))
+    height, width = (F.ceil(F.count_if(side) / TILE_SIDE) for side in (F.col("asks"), ~F.col("asks")))
+    grids = entries.groupBy("bucket").agg(height.alias("height"), width.alias("width"))
     placed = lookup(entries, materialize(grids.where("height > 1 OR width > 1")), "bucket")
     placed = placed.fillna(1, ["height", "width"]).where("height > 0 AND width > 0")
     own = "pmod(xxhash64(id), if(asks, height, width)) AS own"
     copies = placed.selectExpr("*", own, "explode(sequence(0, if(asks, width, height) - 1)) AS facing")
     in_grid = "if(asks, own * width + facing, facing * width + own) AS tile"
-    tiled = copies.selectExpr("bucket", in_grid, "asks", "id", "vector")
-
-    def rerank(tile: pa.Table) -> pa.Table:
-        asks, ids, vectors = tile["asks"].to_numpy(), tile["id"].to_numpy(), as_matrix(tile["vector"], hasher.dimension)
-        if asks.all():
-            return pa.table({"query": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
-        asking, found, scores = best_pairs(vectors[asks], vectors[~asks], ids[~asks], depth)
-        return pa.table({"query": ids[asks][asking], "vec_id": ids[~asks][found], "score": scores})
-
-    return tiled.groupBy("bucket", "tile").applyInArrow(rerank, "query bigint, vec_id bigint, score double")
+    return copies.selectExpr("bucket", in_grid, "asks", "id", "vector", "floor")
 
 
 def _bucket_lists(of_matrix: Callable[[np.ndarray], np.ndarray], dimension: int, n_probes: int) -> Column:

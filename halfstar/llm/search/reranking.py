@@ -25,8 +25,10 @@ def row_blocks(n_rows: int, values_per_row: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def best_pairs(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """(query, row, score) for each query's `k` largest inner products with at least one row; ties go to smaller ids.
+def best_pairs(
+    queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+) -> tuple[np.ndarray, ...]:
+    """(query, row, score) for each query's `k` largest inner products from its floor up; ties go to smaller ids.
 
     A matrix product rounds differently in different places, so it only shortlists. The scores are then summed in a
     fixed order, which gives equal vectors equal scores in every block.
@@ -34,7 +36,8 @@ def best_pairs(queries: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -
     rough = queries @ rows.T
     last = max(len(rows) - k, 0)
     doubt = _ROUNDING * np.abs(queries).sum(axis=1) * np.abs(rows).max()
-    asking, found = np.nonzero(rough >= (np.partition(rough, last, axis=1)[:, last] - doubt)[:, None])
+    bars = np.maximum(np.partition(rough, last, axis=1)[:, last], floors) - doubt
+    asking, found = np.nonzero(rough >= bars[:, None])
     scores = np.empty(len(found))
     for some in row_blocks(len(found), rows.shape[1]):
         scores[some] = (queries[asking[some]] * rows[found[some]]).sum(axis=1)
