@@ -1,9 +1,9 @@
 """The arithmetic of normalized deviations, popularity damping and ranking."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.validity import MAX_RATING, MIN_RATING
+from halfstar.functions.validity import MAX_RATING, MIN_RATING, PAIR
 
 POPULARITY_EXPONENT = 1 / 16
 LIKED_FROM = 4.0
@@ -49,8 +49,15 @@ def settled(number: Column | str) -> Column:
 
 def best_first(score: str = "score", tie: str = "item_id") -> list[Column]:
     """The order of every ranked list: highest `settled` score first, ties to the smaller id."""
-    # F.round goes through BigDecimal, which is too slow for a sort key.
-    return [F.rint(F.col(score) * 10**DECIMALS).desc(), F.col(tie)]
+    # F.round goes through BigDecimal, which is slow. Plain arithmetic agrees with it except near halves or overflow.
+    scaled = F.col(score) * 10**DECIMALS
+    is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - F.rint(scaled)) < 0.499)
+    return [F.when(is_clear, F.rint(scaled) / 10**DECIMALS).otherwise(settled(score)).desc(), F.col(tie)]
+
+
+def liked_pairs(ratings: DataFrame) -> DataFrame:
+    """The (user_id, item_id) pairs to which any of the proper `ratings` gives four stars or more, once each."""
+    return ratings.where(F.col("rating") >= LIKED_FROM).select(*PAIR).distinct()
 
 
 def pair_fold(n_folds: int) -> Column:

@@ -11,6 +11,7 @@ from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.segments import assign_segments, segment_favourites
 from halfstar.operators.factors.tuning import compare_settings
 from halfstar.operators.recommendation.lists import attach_titles
+from halfstar.plans.scratch import materialize_if_large
 from halfstar.sources.datasets import load, load_test, load_train
 
 
@@ -42,7 +43,7 @@ def fold_in_sheet_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place new users in the trained model from four fifths of their sheets, and predict the withheld fifth."""
     sheets, is_withheld = proper_ratings(load(spark, data_dir, "sheet_entries")), pair_fold(5) == 0
     model = FactorModel.fit(load_train(spark, data_dir)).fold_in(sheets.where(~is_withheld))
-    withheld = sheets.where(is_withheld).groupBy(*PAIR).agg(F.avg("rating").alias("rating"))
+    withheld = materialize_if_large(sheets.where(is_withheld).groupBy(*PAIR).agg(F.avg("rating").alias("rating")))
     return model.estimate(withheld).drop("is_cold")
 
 

@@ -14,7 +14,8 @@ from halfstar.plans.scratch import materialize, materialize_if_large
 
 def with_deviations(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Add each rating's `user_mean`, taken from the totals in `users`, and its normalized `deviation` from it."""
-    rated = lookup(ratings, users.select("user_id", F.col("mean_rating").alias("user_mean")), "user_id")
+    load = KeyLoad(ratings, "user_id", counts=users.select("user_id", "n_ratings"))
+    rated = lookup(ratings, users.select("user_id", F.col("mean_rating").alias("user_mean")), load)
     return rated.withColumn("deviation", to_deviation(F.col("rating"), F.col("user_mean")))
 
 

@@ -45,7 +45,7 @@ def build_shortlists(items: DataFrame, depths: Mapping[int, int] | None = None)
     Given the `depths_for` some users, the result is far smaller but serves only those users.
     """
     lines = _lines(items, range(len(_BANDS)) if depths is None else sorted(depths))
-    ranked = numbered(lines.drop("deviation", "factor"), best_first("middle"), by=_BAND)
+    ranked = _best_of_bands(lines.drop("deviation", "factor"), depths)
     witnesses = ranked.select(*_BAND, "item_id", "low", "high", _tier(F.col("place")).alias("tier"))
     if depths is not None:
         witnesses = cut_to(witnesses, {**depths, _BY_ID: max(depths.values(), default=1)})
@@ -122,6 +122,14 @@ def _lines(items: DataFrame, bands: Iterable[int]) -> DataFrame:
     return lines.withColumns(ends).withColumn("middle", F.expr("(low + high) / 2"))
 
 
+def _best_of_bands(lines: DataFrame, depths: Mapping[int, int] | None) -> DataFrame:
+    """The lines with their `place` in their band, as far as the last tier that the `depths` call for."""
+    if depths is None:
+        return numbered(lines, best_first("middle"), by=_BAND)
+    deepest = 1 << max((max(depths.values(), default=1) - 1).bit_length(), _FIRST_DEPTH_BITS)
+    return top_k(lines, deepest, _BAND, best_first("middle")).withColumnRenamed("rank", "place")
+
+
 def _bars(witnesses: DataFrame) -> DataFrame:
     """What an item has to reach in order to beat one of the witnesses, for each band and tier.
 

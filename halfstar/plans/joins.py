@@ -13,7 +13,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, TimestampNTZType, TimestampType
 
 from halfstar.plans.scratch import materialize
 from halfstar.plans.sizes import MAX_SHARES, fits_broadcast, n_shares, shuffle_partitions
@@ -25,20 +25,24 @@ MEMBERS_PER_SLICE = 1024
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows of one key, even between copies from different input partitions.
 
-    It depends on neither row order nor floating-point sums, so a retried task sends each row where it went before.
+    It is made of ids, times and the stored `rating`. It depends on neither row order nor floating-point sums, so a
+    retried task sends each row where it went before.
     """
-    ids = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
-    return F.xxhash64(F.spark_partition_id(), *ids)
+    exact = (IntegralType, TimestampType, TimestampNTZType)
+    names = [field.name for field in rows.schema if isinstance(field.dataType, exact) or field.name == "rating"]
+    return F.xxhash64(F.spark_partition_id(), *names)
 
 
 class KeyLoad:
     """How the rows of a table are spread over a key. Measured at most once, and only if a join needs it.
 
-    Keys are counted in a fixed number of hash buckets, so the measurement is a small aggregate at any scale.
+    Keys are counted in a fixed number of hash buckets, so the measurement is a small aggregate at any scale. Given
+    `counts`, a table of the keys with their number of rows in its last column, the rows are not read for it at all.
     """
 
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: str | Sequence[str], counts: DataFrame | None = None) -> None:
         self.rows = rows
+        self._counts = counts
         self.keys = [keys] if isinstance(keys, str) else list(keys)
 
     def is_skewed(self) -> bool:
@@ -66,7 +70,8 @@ class KeyLoad:
     @cached_property
     def _hot_buckets(self) -> dict[int, list[int]]:
         """The buckets that hold more than one share, by their number of shares rounded up to a power of two."""
-        counts = dict(self.rows.groupBy(self._bucket()).count().collect())
+        weighted = self.rows.select(*self.keys, F.lit(1).alias("_rows")) if self._counts is None else self._counts
+        counts = dict(weighted.groupBy(self._bucket()).sum(weighted.columns[-1]).collect())
         share = sum(counts.values()) / n_shares(self.rows)
         hot = defaultdict(list)
         for bucket, count in sorted(counts.items()):

@@ -1,24 +1,34 @@
 """Rankings that never sort a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.plans.joins import scatter
 from halfstar.plans.scratch import materialize
+from halfstar.plans.sizes import n_shares
 
 
 def top_k(rows: DataFrame, k: int, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in `rank`.
 
     Spark cuts each input partition down to `k` rows per group before the shuffle, so a huge group costs no more
-    than a small one. A `k` too large for that optimization is refused.
+    than a small one. Where `k` is too large for that optimization, each group is cut down in salted parts first.
     """
-    limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if not 1 <= k <= limit:
-        raise ValueError(f"k must be between 1 and spark.sql.optimizer.windowGroupLimitThreshold ({limit}), not {k}")
-    if not by:
-        rows = rows.orderBy(*order).limit(k)
+    if k < 1:
+        raise ValueError(f"k must be positive, not {k}")
+    is_large = k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if is_large and not by:
+        return numbered(rows, order).where(f"place <= {k}").select(*rows.columns, F.expr("int(place) AS rank"))
+    if is_large:
+        salted = rows.withColumn("_part", F.pmod(scatter(rows), F.lit(math.isqrt(n_shares(rows)))))
+        rows = _first(salted, k, [*by, "_part"], order).select(*rows.columns)
+    return _first(rows if by else rows.orderBy(*order).limit(k), k, by, order)
+
+
+def _first(rows: DataFrame, k: int, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"rank <= {k}")
 
 

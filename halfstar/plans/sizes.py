@@ -1,12 +1,19 @@
-"""Sizes that decide between join strategies. Asking for them runs no job."""
+"""Sizes that decide between join strategies. They come from file sizes and footers; no rows are read."""
 
 import re
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+from halfstar.sources.files import parquet_size
 
 MAX_SHARES = 1 << 14
 SHARES_PER_TASK = 4
+DECODED_PER_STORED_BYTE = 8
 
+_MAX_FOOTERS = 16
 _BYTE_SETTING = re.compile(r"(-?\d+)\s*([kmgtp]?)b?")
 _BYTES_PER_UNIT = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -22,13 +29,44 @@ def n_shares(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether every input that `table` is computed from lies within the session's broadcast threshold.
+    """Whether the inputs that `table` is computed from are small enough, on disk and once decoded.
 
-    That bounds a table which only filters, aggregates or annotates its inputs. A table that multiplies rows has to
-    be materialized first. An input of unknown size counts as too large.
+    Each must lie within the session's broadcast threshold. Since a small file can hold any number of repeated rows,
+    all rows of all Parquet inputs, at the width of `table`, must also lie within `DECODED_PER_STORED_BYTE` times that.
+    This bounds a table which only filters, aggregates or annotates its inputs. A table that multiplies rows has to be
+    materialized first. An input of unknown size counts as too large.
     """
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = _BYTE_SETTING.fullmatch(setting.strip().lower()).groups()
     threshold = int(number) * _BYTES_PER_UNIT[unit]
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(str(inputs.apply(i).stats().sizeInBytes())) <= threshold for i in range(inputs.size()))
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    scans = set()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if (n_bytes := int(str(leaf.stats().sizeInBytes()))) > threshold:
+            return False
+        if leaf.nodeName() == "LogicalRelation" and (relation := leaf.relation()).toString().lower() == "parquet":
+            files = relation.inputFiles()
+            first_files = tuple(files[number] for number in range(min(len(files), _MAX_FOOTERS + 1)))
+            scans.add(_Scan(first_files, n_bytes, table.sparkSession, relation))
+    width = table._jdf.schema().defaultSize()
+    decoded = sum(max(n_rows * width, encoded_bytes) for n_rows, encoded_bytes in map(_measured, scans))
+    return decoded <= DECODED_PER_STORED_BYTE * threshold
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """A small Parquet input, known by its first few files and its stored size."""
+
+    first_files: tuple[str, ...]
+    n_bytes: int
+    spark: SparkSession = field(compare=False)
+    relation: JavaObject = field(compare=False)
+
+
+@lru_cache(maxsize=256)
+def _measured(scan: _Scan) -> tuple[int, int]:
+    """The rows and encoded bytes of a scan. A few footers are read here, and many by Spark."""
+    if len(scan.first_files) > _MAX_FOOTERS:
+        return scan.spark._jsparkSession.baseRelationToDataFrame(scan.relation).count(), scan.n_bytes
+    sizes = [parquet_size(scan.spark.sparkContext, uri) for uri in scan.first_files]
+    return sum(n_rows for n_rows, _ in sizes), sum(n_bytes for _, n_bytes in sizes)

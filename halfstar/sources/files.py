@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark import SparkContext
 
@@ -13,10 +14,19 @@ def escape_glob(path: str) -> str:
     return _GLOB_SYMBOL.sub(r"\\\g<0>", path)
 
 
-def parents_of(context: SparkContext, pattern: str) -> list[str]:
-    """The names of the folders that hold a file matching the glob `pattern`."""
+def matching_paths(context: SparkContext, pattern: str) -> list[str]:
+    """The files and folders that match the glob `pattern`."""
     system, location = _locate(context, pattern)
-    return [match.getPath().getParent().getName() for match in system.globStatus(location) or []]
+    return [match.getPath().toString() for match in system.globStatus(location) or []]
+
+
+def parquet_size(context: SparkContext, uri: str) -> tuple[int, int]:
+    """The number of rows of a Parquet file and their bytes before compression, from its footer."""
+    jvm, configuration = context._jvm, context._jsc.hadoopConfiguration()
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    location = getattr(jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    row_groups = list(reader.readFooter(configuration, location).getBlocks())
+    return sum(group.getRowCount() for group in row_groups), sum(group.getTotalByteSize() for group in row_groups)
 
 
 def touch(context: SparkContext, path: str) -> None:

@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.scoring import best_first
+from halfstar.plans.checksums import fingerprint
+from halfstar.plans.clustering import clustered, matching
 from halfstar.plans.joins import KeyLoad, RepeatedLookup, fan_out, lookup
 from halfstar.plans.ranking import numbered, top_k
 from halfstar.plans.scratch import LatestOnly, materialize, materialize_if_large, scratch_path, scratch_scope
@@ -19,6 +22,7 @@ from halfstar.session import settings
 from halfstar.sources.files import OwnFolder
 from tests.build import frame
 from tests.compare import assert_rows, executed_plan
+from tests.costs import rows_scanned
 
 
 @pytest.fixture
@@ -68,6 +72,24 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert "Broadcast" in executed_plan(lookup(spark.range(10**9), small, "id", "inner"))
 
 
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, tmp_path):
+    path = tmp_path / "resent 100%"
+    spark.range(20_000_000).selectExpr("id % 300 AS key").write.parquet(str(path))
+    assert sum(part.stat().st_size for part in path.iterdir()) < 10 << 20
+    assert not fits_broadcast(spark.read.parquet(str(path)))
+
+
+@pytest.mark.usefixtures("as_if_large", "eight_tasks")
+def test_repeated_votes_on_one_pair_are_spread_by_their_times(spark):
+    votes = spark.range(4000, numPartitions=1).selectExpr("1L AS user_id", "timestamp_seconds(id) AS rated_at")
+    assert _largest_share(lookup(votes, spark.range(3).toDF("user_id"), "user_id")) < 0.3
+
+
+def test_known_counts_spare_the_rows_a_scan(spark):
+    unreadable = spark.range(9).selectExpr("bigint(raise_error('scanned')) AS key")
+    assert KeyLoad(unreadable, "key", counts=frame(spark, [(1, 500), (2, 1)], "key bigint, n bigint")).is_skewed()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_fan_out_spreads_a_large_group(spark):
     members = spark.range(20_003).selectExpr("id AS member", "if(id < 3, 1, 2) AS team", "if(id < 3, 3, 20000) AS n")
@@ -93,7 +115,34 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in executed_plan(best)
     assert_rows(top_k(rows, 1, [], [F.col("id")]), [(0, 0, 1)])
     with pytest.raises(ValueError, match="k must be"):
-        top_k(rows, 10**6, ["parity"], [F.col("id")])
+        top_k(rows, 0, ["parity"], [F.col("id")])
+
+
+def test_top_k_takes_any_k(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 2 AS parity")
+    assert_rows(top_k(rows, 3000, [], [F.col("id")]), [(n, n % 2, n + 1) for n in range(3000)])
+    assert_rows(top_k(rows, 1500, ["parity"], [F.col("id")]), [(n, n % 2, n // 2 + 1) for n in range(3000)])
+
+
+def test_lists_rank_extreme_and_halfway_scores_as_rounded(spark):
+    scores = [1e300, 1e305, -1e305, -1e300, 3e-9, 2.5e-9, 2.6e-9, 2e-9, 4.0000000001, 4.0000000004]
+    ranked = top_k(frame(spark, enumerate(scores), "item_id bigint, score double"), 10, [], best_first())
+    assert [row.item_id for row in ranked.orderBy("rank").collect()] == [1, 0, 8, 9, 4, 5, 6, 7, 3, 2]
+
+
+def test_a_few_keys_are_found_without_reading_the_rest(spark):
+    table = materialize(clustered(spark.range(1_000_000).selectExpr("id", "id DIV 2 AS key"), ["key"]))
+    with rows_scanned(spark) as scanned:
+        assert_rows(matching(table, frame(spark, [(7,), (7,), (-1,)], "key int")), [(14, 7), (15, 7)])
+    assert scanned() < 50_000
+    assert matching(table, spark.range(3000).toDF("key")).count() == 6000
+    assert matching(table, spark.range(0).toDF("key")).isEmpty()
+
+
+def test_a_fingerprint_ignores_order_but_not_repeats_or_nulls(spark):
+    tables = [[(1, None), (2, 3)], [(2, 3), (1, None)], [(None, 1), (2, 3)], [(1, None), (2, 3), (2, 3)]]
+    names = [fingerprint(frame(spark, rows, "one bigint, other bigint")) for rows in tables]
+    assert names[0] == names[1] and len(set(names)) == 3
 
 
 @pytest.mark.usefixtures("eight_tasks")

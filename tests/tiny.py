@@ -60,3 +60,8 @@ SHEET_LISTS = [
 def as_lines(ratings: list[tuple]) -> list[str]:
     """The lines of a ratings file."""
     return [f"{user}\t{item}\t{rating}\t881250949" for user, item, rating in ratings]
+
+
+def undated(ratings: list[tuple]) -> list[tuple]:
+    """The rows of a ratings table."""
+    return [(*rating, None) for rating in ratings]
