@@ -1,14 +1,17 @@
-"""Approximate nearest neighbours for all users at once, in work that is linear in the ratings.
+"""Approximate nearest neighbours for all users at once, in work that is nearly linear in the ratings.
 
 Each user draws a few of their opinions by weighted min-hash. Two users draw the same one the more often, the more
 they agree on items that both feel strongly about. Sorting by the draws therefore brings similar users together. The
 sorted users are cut into groups of a fixed size, however popular a draw is, and each group is compared exactly in a
-single matrix product. This is done for several sort orders, and the best finds are kept.
+matrix product. This is done for several sort orders, more of them the more users there are, and the best finds are
+kept. A group with too many ratings for one task is sliced by item, and the slices' products are added up.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrow import list_entries
@@ -16,17 +19,21 @@ from halfstar.functions.reshape import one_row_each
 from halfstar.functions.scoring import LIST_LENGTH, settled
 from halfstar.functions.validity import PAIR
 from halfstar.operators.similarity.tastes import taste_length, taste_matrix
-from halfstar.plans.joins import fan_out, lookup
+from halfstar.plans.joins import lookup
 from halfstar.plans.ranking import numbered, top_k
-from halfstar.plans.scratch import materialize, materialize_if_large
+from halfstar.plans.scratch import materialize, materialize_if_large, scratch_scope
 
 MIN_ACTIVE_ITEMS = 20
-N_ORDERS = 8
 GROUP_SIZE = 512
+ORDERS_PER_DOUBLING = 3
+RATINGS_PER_TASK = 1 << 21
+# A user's vector is stored in pieces of about this many items.
 VECTOR_LENGTH = 4096
 
+_MIN_ORDERS = 8
 _SORT_KEYS = ("first_draw", "second_draw", "third_draw")
 _COLUMNS_AT_ONCE = 4096
+_DOTS = "ordering int, user_id bigint, neighbour_id bigint, dot double"
 
 
 def near_neighbours(
@@ -34,102 +41,103 @@ def near_neighbours(
     k: int = LIST_LENGTH,
     min_items: int = MIN_ACTIVE_ITEMS,
     *,
-    n_orders: int = N_ORDERS,
+    n_orders: int | None = None,
     group_size: int = GROUP_SIZE,
     vector_length: int = VECTOR_LENGTH,
+    ratings_per_task: int = RATINGS_PER_TASK,
 ) -> DataFrame:
     """`k` users of nearly the most similar taste for each user with `min_items` items, with their true similarity.
 
-    More orders and larger groups find better neighbours. A user with over `vector_length` items is matched on an even
-    share of them, and the similarity of such a match is then computed again from all items.
+    More orders and larger groups find better neighbours. Every rating takes part: `vector_length` and
+    `ratings_per_task` decide only how the work is cut.
     """
-    tastes = taste_matrix(ratings).where(f"n_items >= {min_items} AND taste <> 0")
-    lengths = materialize_if_large(tastes.groupBy("user_id").agg(taste_length()))
-    weights = lookup(tastes, lengths, "user_id").selectExpr(*PAIR, "n_items", "taste / length AS weight")
-    vectors = materialize(_vectors(weights, n_orders, vector_length))
-
-    def compare(group: pa.Table) -> pa.Table:
-        return _closest_in_group(group, k)
-
-    members = _groups(vectors, n_orders, group_size).join(vectors.drop("draws"), "user_id")
-    schema = "user_id bigint, n_items bigint, neighbour_id bigint, neighbour_items bigint, dot double"
-    found = members.groupBy("ordering", "group").applyInArrow(compare, schema)
-    found = found.groupBy("user_id", "n_items", "neighbour_id", "neighbour_items").agg(F.max("dot").alias("dot"))
-    if not vectors.where(F.col("n_items") > vector_length).isEmpty():
-        found, is_whole = materialize(found), F.greatest("n_items", "neighbour_items") <= vector_length
-        recomputed = _full_dot_products(found.where(~is_whole), weights)
-        found = recomputed.unionByName(found.where(is_whole).select(*recomputed.columns))
-
-    similar = found.withColumn("similarity", settled("dot")).where("similarity > 0")
-    ranked = top_k(similar, k, ["user_id"], [F.desc("similarity"), F.col("neighbour_id")])
-    return ranked.select("user_id", "rank", "neighbour_id", "similarity")
-
-
-def _vectors(weights: DataFrame, n_draws: int, vector_length: int) -> DataFrame:
-    """One row per user, with their `items` and `weights` as arrays of bounded length, and their min-hash `draws`."""
-    in_share = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("n_items") / vector_length)) == 0
-    draws = F.array(*[_draw(seed) for seed in range(n_draws)])
-    return (
-        weights.where(in_share)
-        .withColumn("opinion", F.xxhash64("item_id", F.col("weight") > 0))
-        .groupBy("user_id", "n_items")
-        .agg(F.collect_list(F.struct("item_id", "weight")).alias("entries"), draws.alias("draws"))
-        .selectExpr("user_id", "n_items", "entries.item_id AS items", "entries.weight AS weights", "draws")
-    )
+    with scratch_scope(ratings.sparkSession) as keep:
+        tastes = taste_matrix(ratings).where(f"n_items >= {min_items} AND taste <> 0")
+        lengths = materialize_if_large(tastes.groupBy("user_id").agg(taste_length()))
+        weights = lookup(tastes, lengths, "user_id").selectExpr(*PAIR, "n_items", "taste / length AS weight")
+        n_pieces = _power_of_two(F.col("n_items") / vector_length)
+        pieces = materialize(_pieces(weights, n_pieces))
+
+        members = _groups(tastes, n_orders or _orders_for(lengths.count() / group_size), group_size)
+        n_slices = _power_of_two(F.sum("n_items").over(Window.partitionBy("ordering", "group")) / ratings_per_task)
+        members = materialize(members.withColumns({"n_pieces": n_pieces, "n_slices": n_slices}))
+        found = _compared(members.where("n_slices = 1"), pieces, k)
+        if not (sliced := members.where("n_slices > 1")).isEmpty():
+            found = found.union(_compared(sliced, pieces, None).groupBy(*found.columns[:-1]).sum("dot"))
+
+        similar = found.groupBy("user_id", "neighbour_id").agg(settled(F.max("dot")).alias("similarity"))
+        ranked = top_k(similar.where("similarity > 0"), k, ["user_id"], [F.desc("similarity"), F.col("neighbour_id")])
+        return keep(ranked.select("user_id", "rank", "neighbour_id", "similarity"))
+
+
+def _orders_for(n_groups: float) -> int:
+    """A single group is exact. Beyond that, each doubling of the users takes a few more orders to search as well."""
+    return 1 if n_groups <= 1 else max(_MIN_ORDERS, math.ceil(ORDERS_PER_DOUBLING * math.log2(n_groups)))
+
+
+def _power_of_two(at_least: Column) -> Column:
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(at_least, F.lit(1))))).cast("bigint")
+
+
+def _pieces(weights: DataFrame, n_pieces: Column) -> DataFrame:
+    """(user_id, piece, items, weights). Items go by their hash, whose last bits choose both piece and slice."""
+    entries = weights.select("user_id", F.xxhash64("item_id").alias("item"), "weight", n_pieces.alias("n_pieces"))
+    pieces = entries.groupBy("user_id", F.pmod("item", "n_pieces").alias("piece"))
+    listed = pieces.agg(F.collect_list(F.struct("item", "weight")).alias("entries"))
+    return listed.selectExpr("user_id", "piece", "entries.item AS items", "entries.weight AS weights")
 
 
 def _draw(seed: int) -> Column:
-    """An aggregate that picks an `opinion` with a chance of its squared weight, by a race that all users share."""
+    """An aggregate that picks an `opinion` in proportion to its squared taste, by a race that all users share."""
     uniform = (F.hash("opinion", F.lit(seed)) + (2**31 + 0.5)) / 2**32
-    return F.min_by("opinion", -F.log(uniform) / (F.col("weight") * F.col("weight")))
+    return F.min_by("opinion", -F.log(uniform) / (F.col("taste") * F.col("taste")))
 
 
-def _groups(vectors: DataFrame, n_orders: int, group_size: int) -> DataFrame:
-    """(ordering, group, user_id), each ordering sorting by different draws."""
+def _groups(tastes: DataFrame, n_orders: int, group_size: int) -> DataFrame:
+    """(ordering, group, user_id, n_items), each ordering sorting by different draws."""
+    opinions = tastes.withColumn("opinion", F.xxhash64("item_id", F.col("taste") > 0)).groupBy("user_id", "n_items")
+    users = materialize(opinions.agg(F.array(*map(_draw, range(n_orders))).alias("draws")))
     orderings = {
         ordering: {key: F.col("draws")[(ordering + place) % n_orders] for place, key in enumerate(_SORT_KEYS)}
         for ordering in range(n_orders)
     }
-    keyed = vectors.select("user_id", one_row_each("ordering", orderings))
+    keyed = users.select("user_id", "n_items", one_row_each("ordering", orderings))
     placed = numbered(keyed, [*map(F.col, _SORT_KEYS), F.col("user_id")], by=["ordering"])
-    return placed.selectExpr("ordering", f"(place - 1) DIV {group_size} AS group", "user_id")
+    return placed.selectExpr("ordering", f"(place - 1) DIV {group_size} AS group", "user_id", "n_items")
+
+
+def _compared(members: DataFrame, pieces: DataFrame, k: int | None) -> DataFrame:
+    """Rows of `_DOTS` from each slice of each group. A piece goes to those slices that can hold any of its items."""
+    wanted = members.selectExpr("*", "explode(sequence(0, greatest(n_pieces, n_slices) - 1)) AS part")
+    wanted = wanted.selectExpr("*", "part % n_pieces AS piece", "part % n_slices AS slice")
+    slices = wanted.join(pieces, ["user_id", "piece"]).groupBy("ordering", "group", "slice")
+    return slices.applyInArrow(lambda rows: _closest_in_slice(rows, k), _DOTS)
+
 
+def _closest_in_slice(rows: pa.Table, k: int | None) -> pa.Table:
+    """Each member's `k` highest dot products with other members over the slice's items, or all that are not zero."""
+    ordering, number, n_slices = (rows[name][0].as_py() for name in ("ordering", "slice", "n_slices"))
+    ids, member_of_row = np.unique(rows["user_id"].to_numpy(), return_inverse=True)
+    row, items = list_entries(rows["items"])
+    inside = items % n_slices == number
+    dots = _dot_products(len(ids), member_of_row[row[inside]], items[inside], list_entries(rows["weights"])[1][inside])
+    if k is not None and k < len(ids):
+        np.put_along_axis(dots, np.argpartition(dots, -k, axis=1)[:, :-k], 0, axis=1)
+    user, neighbour = np.nonzero(dots)
+    columns = np.full(len(user), ordering, np.int32), ids[user], ids[neighbour], dots[user, neighbour]
+    return pa.table(list(columns), names=["ordering", "user_id", "neighbour_id", "dot"])
 
-def _closest_in_group(group: pa.Table, k: int) -> pa.Table:
-    """Each member's `k` highest positive dot products with other members."""
-    group = group.sort_by("user_id")
-    member, items = list_entries(group["items"])
-    weights = list_entries(group["weights"])[1]
+
+def _dot_products(n_members: int, member: np.ndarray, items: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The products of all members' sparse vectors with each other, and zeros on the diagonal."""
     _, item_at, n_raters = np.unique(items, return_inverse=True, return_counts=True)
     # Only items that several members share get a column.
     column = np.where(n_raters > 1, np.cumsum(n_raters > 1) - 1, -1)[item_at]
-
-    dots = np.zeros((len(group), len(group)))
-    for start in range(0, column.max() + 1, _COLUMNS_AT_ONCE):
+    dots = np.zeros((n_members, n_members))
+    for start in range(0, column.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
         inside = (column >= start) & (column < start + _COLUMNS_AT_ONCE)
-        matrix = np.zeros((len(group), column[inside].max() - start + 1))
+        matrix = np.zeros((n_members, column[inside].max() - start + 1))
         matrix[member[inside], column[inside] - start] = weights[inside]
         dots += matrix @ matrix.T
     np.fill_diagonal(dots, 0)
-
-    k = min(k, len(group))
-    user = np.repeat(np.arange(len(group)), k)
-    neighbour = np.argpartition(dots, -k, axis=1)[:, -k:].ravel()
-    ids, sizes, dot = group["user_id"].to_numpy(), group["n_items"].to_numpy(), dots[user, neighbour]
-    columns = ("user_id", "n_items", "neighbour_id", "neighbour_items", "dot")
-    return pa.table([ids[user], sizes[user], ids[neighbour], sizes[neighbour], dot], names=columns).filter(dot > 0)
-
-
-def _full_dot_products(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """(user_id, neighbour_id, dot) over all items, walking those of whichever of the two users has fewer."""
-    walks = pairs.selectExpr(
-        "user_id",
-        "neighbour_id",
-        "if(n_items <= neighbour_items, user_id, neighbour_id) AS walked",
-        "if(n_items <= neighbour_items, neighbour_id, user_id) AS probed",
-        "least(n_items, neighbour_items) AS n_items",
-    )
-    steps = fan_out(walks, weights.withColumnRenamed("user_id", "walked"), ["walked"], "item_id", F.col("n_items"))
-    probed = weights.selectExpr("user_id AS probed", "item_id", "weight AS probed_weight")
-    shared = lookup(steps, probed, ["probed", "item_id"], "inner")
-    return shared.groupBy("user_id", "neighbour_id").agg(F.expr("sum(weight * probed_weight)").alias("dot"))
+    return dots

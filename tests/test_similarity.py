@@ -4,13 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from halfstar.operators.similarity.items import item_similarities, most_similar_items
+from halfstar.operators.similarity.items import item_similarities, most_similar_items, predict_from_similar_items
 from halfstar.operators.similarity.neighbours import near_neighbours
 from halfstar.operators.similarity.queries import approx_taste_neighbours
+from halfstar.operators.similarity.sql import PREDICT_ITEM_NEIGHBOURS
 from halfstar.operators.similarity.tastes import taste_matrix
-from halfstar.sources.datasets import load_train
+from halfstar.sources.datasets import load, load_train
 from tests.build import frame, proper_rows
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import rows_written
 
 
 def _dense_tastes(data_dir: str) -> pd.DataFrame:
@@ -65,6 +67,25 @@ def test_accounts_that_rate_everything_count_without_pairing_everything(spark):
     assert_rows(most_similar_items(crawlers.union(viewer)), [(10, 1, 11, 3, 1.0), (11, 1, 10, 3, 1.0)])
 
 
+def test_three_accounts_that_rate_everything_do_not_write_all_pairs(spark):
+    def rows_moved(n_movies: int) -> int:
+        stars = "double(1 + pmod(hash(id), 5)) AS rating"
+        ratings = spark.range(3 * n_movies).selectExpr("id % 3 AS user_id", "id DIV 3 AS item_id", stars)
+        with rows_written(spark) as written:
+            assert most_similar_items(ratings).count() == 5 * n_movies
+            assert predict_from_similar_items(ratings, ratings.where("user_id = 0")).count() == n_movies
+        return written()
+
+    assert rows_moved(2000) <= 2.1 * rows_moved(1000) < 100_000
+
+
+@pytest.mark.parametrize("products_per_tile", [10**6, 60], ids=["complete tiles", "popular items"])
+def test_predictions_do_not_depend_on_how_the_work_is_cut(spark, awkward_dir, products_per_tile):
+    train, pairs = load_train(spark, awkward_dir), load(spark, awkward_dir, "holdout_ratings")
+    predictions = predict_from_similar_items(train, pairs, heavy_above=15, products_per_tile=products_per_tile)
+    assert_matches_sql(predictions, PREDICT_ITEM_NEIGHBOURS, awkward_dir)
+
+
 def test_always_the_same_rating_is_no_taste(spark):
     tastes = taste_matrix(frame(spark, [(1, item, 3.3) for item in range(7)]))
     assert_rows(tastes.select("taste"), [(0.0,)] * 7)
@@ -81,9 +102,18 @@ def test_near_neighbours_stay_good_when_a_group_holds_few_of_the_users(spark, me
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_users_too_long_for_a_vector_get_their_true_similarity(spark, awkward_dir):
-    neighbours = near_neighbours(load_train(spark, awkward_dir), min_items=3, vector_length=20)
-    assert _share_of_best(neighbours.toPandas(), awkward_dir, 3) > 0.8
+def test_vectors_in_pieces_and_groups_in_slices_lose_nothing(spark, awkward_dir):
+    neighbours = near_neighbours(load_train(spark, awkward_dir), min_items=3, vector_length=4, ratings_per_task=400)
+    assert _share_of_best(neighbours.toPandas(), awkward_dir, 3) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("n_movies", [4098, 40_000])
+def test_every_movie_of_a_heavy_user_can_make_a_neighbour(spark, n_movies):
+    heavy = spark.range(n_movies).selectExpr("-1L AS user_id", "id AS item_id", "if(id % 2 = 0, 5D, 1D) AS rating")
+    # Each of these 200 users shares one liked movie with the heavy user, and nothing with anybody else.
+    others = spark.range(4000).selectExpr("id DIV 20", "if(id % 20 = 0, id, -id)", "if(id % 2 = 0, 5D, 1D)")
+    found = near_neighbours(heavy.union(others)).toPandas()
+    assert len(found) == 205 and list(found.similarity) == pytest.approx([(20 * n_movies) ** -0.5] * 205, abs=1e-9)
 
 
 def test_no_active_users_no_neighbours(spark, empty_dir):
