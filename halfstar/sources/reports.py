@@ -10,6 +10,12 @@ def write_report(records: DataFrame, path: str) -> None:
     VersionedFolder(records.sparkSession, path, "json", ignoreNullFields="false").replace("report", records=records)
 
 
+def report_location(spark: SparkSession, path: str) -> str | None:
+    """The folder that holds the JSON files of the newest finished report, if there is one."""
+    latest = VersionedFolder(spark, path).latest()
+    return latest and f"{latest.path}/records"
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The records of the newest finished report."""
     return VersionedFolder(spark, path, "json").read("records")

@@ -2,25 +2,31 @@
 
 Each write goes to a new numbered subfolder and counts only once its marker file exists. Nothing is renamed,
 overwritten or deleted, so this also works on object stores. A folder must have one writer at a time.
+
+Versions lie on shelves of a hundred, and version 12345 on the shelf 0001/23. Finding the current ones therefore takes
+a few short listings, however many have been written.
 """
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources.files import escape_glob, parents_of, touch
+from halfstar.sources.files import escape_glob, matching_paths, touch
 
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
+_PER_SHELF = 100
 
 
 class Version(NamedTuple):
-    """A finished write. A full version stands alone; any other adds to the versions before it."""
+    """A finished write. It takes the place of all versions from number `first` on, and adds to those before."""
 
     number: int
-    full: bool
+    first: int
     label: str
     path: str
 
@@ -34,53 +40,73 @@ class VersionedFolder:
         self._format = file_format
         self._options = options
 
-    def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        found = []
-        for name in parents_of(self.spark.sparkContext, f"{escape_glob(self.path)}/*/{_MARKER}"):
-            number, kind, _, label = name.split("-", 3)
-            found.append(Version(int(number), kind == "full", label, f"{self.path}/{name}"))
-        return sorted(found)
+    def latest(self) -> Version | None:
+        """The newest finished write, if there is any."""
+        return next(self._newest_first(), None)
 
     def live_versions(self) -> list[Version]:
-        """The last full version and everything added since."""
-        versions = self.versions()
-        start = max((index for index, version in enumerate(versions) if version.full), default=0)
-        return versions[start:]
+        """The versions that make up the current rows, oldest first."""
+        live, on_shelf, version = [], cache(self._on_shelf), self.latest()
+        while version:
+            live.append(version)
+            before = version.first - 1
+            version = on_shelf(self._shelf_of(before))[before] if before else None
+        return live[::-1]
 
     def superseded(self) -> list[Version]:
         """The versions that new readers no longer use, for a retention job to remove once the old readers are done."""
         live = self.live_versions()
-        return [version for version in self.versions() if live and version.number < live[0].number]
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
+        return sorted(version for version in set(self._newest_first()).difference(live) if live and version < live[-1])
 
     def replace(self, label: str = "snapshot", **tables: DataFrame) -> None:
         """Publish `tables` in place of everything written so far."""
-        self._write("full", label, tables)
+        self._write(label, tables, first=1)
+
+    def extend(self, label: str, absorbing: Sequence[Version] = (), **tables: DataFrame) -> None:
+        """Add rows to `tables`. They take the place of `absorbing`, which must be the newest live versions."""
+        self._write(label, tables, first=absorbing[0].first if absorbing else None)
 
     def append(self, label: str, **tables: DataFrame) -> None:
-        """Add rows to `tables`, unless a write with this label has already finished."""
-        if not self.has(label):
-            self._write("more", label, tables)
+        """Add rows to `tables`, unless a write with this label has ever finished. This looks at every version."""
+        if all(version.label != label for version in self._newest_first()):
+            self.extend(label, **tables)
 
     def read(self, table: str) -> DataFrame:
         """All current rows of a table. Later writes do not change the returned DataFrame."""
         return self.read_from(self.live_versions(), table)
 
-    def read_from(self, versions: list[Version], table: str) -> DataFrame:
+    def read_from(self, versions: Sequence[Version], table: str) -> DataFrame:
         """The rows that the given versions wrote to a table."""
         if not versions:
             raise FileNotFoundError(f"Nothing has been published in {self.path}")
         return self.spark.read.format(self._format).load([f"{escape_glob(each.path)}/{table}" for each in versions])
 
-    def _write(self, kind: str, label: str, tables: dict[str, DataFrame]) -> None:
+    def _newest_first(self) -> Iterator[Version]:
+        for rack in self._numbered_subfolders(self.path):
+            for shelf in self._numbered_subfolders(rack):
+                yield from sorted(self._on_shelf(shelf).values(), reverse=True)
+
+    def _numbered_subfolders(self, folder: str) -> list[str]:
+        names = (path.split("/")[-1] for path in matching_paths(self.spark.sparkContext, f"{escape_glob(folder)}/*"))
+        return [f"{folder}/{name}" for name in sorted(filter(str.isdecimal, names), key=int, reverse=True)]
+
+    def _on_shelf(self, shelf: str) -> dict[int, Version]:
+        found = {}
+        for marker in matching_paths(self.spark.sparkContext, f"{escape_glob(shelf)}/*/{_MARKER}"):
+            name = marker.split("/")[-2]
+            number, first, _, label = name.split("-", 3)
+            found[int(number)] = Version(int(number), int(first.removeprefix("from")), label, f"{shelf}/{name}")
+        return found
+
+    def _shelf_of(self, number: int) -> str:
+        rack, shelf = divmod(number // _PER_SHELF, _PER_SHELF)
+        return f"{self.path}/{rack:04d}/{shelf:02d}"
+
+    def _write(self, label: str, tables: dict[str, DataFrame], first: int | None) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-', unlike {label!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        number = latest.number + 1 if (latest := self.latest()) else 1
+        folder = f"{self._shelf_of(number)}/{number:08d}-from{first or number}-{uuid.uuid4().hex[:8]}-{label}"
         for name, rows in tables.items():
             rows.write.format(self._format).options(**self._options).save(f"{folder}/{name}")
         touch(self.spark.sparkContext, f"{folder}/{_MARKER}")

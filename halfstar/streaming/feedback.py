@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.times import epoch_micros, hours
 from halfstar.functions.validity import PAIR, has_pair, is_vote
+from halfstar.plans.clustering import in_ranges, ranges_of
 from halfstar.plans.scratch import materialize
 from halfstar.plans.timeline import MIN, Timeline
 from halfstar.streaming.job import StreamJob
 
 _VOTE = ["changed_at", "change_id", "rating"]
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
 class RequestFeedback(StreamJob):
@@ -20,10 +22,11 @@ class RequestFeedback(StreamJob):
 
     Spark's stream-stream join would pair every request of a busy pair with every vote, and could report unanswered
     requests only behind a watermark. So both streams go into one event log, and each batch answers again just the
-    requests that its events can affect.
+    requests that its events can affect. It reads the log only for its own pairs, around each of its own days.
     """
 
     TABLES = {"events": [], "feedback": ["request_id"]}
+    LOOKED_UP_BY = {"events": PAIR}
 
     def start(self, requests: DataFrame, changes: DataFrame, horizon_hours: int = 24) -> Self:
         """Follow a stream of scoring requests and a stream of rating changes."""
@@ -34,12 +37,13 @@ class RequestFeedback(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = events = batch.where(has_pair())
-        horizon = self._horizon_hours * _MICROS_PER_HOUR
-        first, last = arrived.agg(F.zeroifnull(F.min("micros")), F.zeroifnull(F.max("micros"))).first()
+        micros, horizon = F.col("micros"), self._horizon_hours * _MICROS_PER_HOUR
+        periods = ranges_of(arrived, micros, _MICROS_PER_DAY)
         if not self.tables.is_blank():
-            in_reach = F.col("micros").between(first - horizon, last + horizon)
+            in_reach = in_ranges(micros, [(first - horizon, last + horizon) for first, last in periods])
             events = materialize(events.unionByName(self.tables.read("events", arrived.select(*PAIR), in_reach)))
-        answered = _with_next_vote(events, self._horizon_hours).where(F.col("micros") <= last)
+        is_affected = in_ranges(micros, [(first - horizon, last) for first, last in periods])
+        answered = _with_next_vote(events, self._horizon_hours).where(is_affected)
         anonymous = batch.where(~has_pair()).select("request_id")
         feedback = answered.select("request_id", "vote.*").unionByName(anonymous, allowMissingColumns=True)
         self.tables.commit(batch_id, events=arrived, feedback=feedback)

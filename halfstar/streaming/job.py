@@ -24,13 +24,15 @@ class StreamJob(ABC):
     """
 
     TABLES: ClassVar[Mapping[str, Sequence[str]]]
+    # The tables that batches read back, with the columns by which they do.
+    LOOKED_UP_BY: ClassVar[Mapping[str, Sequence[str]]] = {}
 
     def __init__(
         self, spark: SparkSession, output_dir: str, interval: str | None = None, compact_after: int = COMPACT_AFTER
     ) -> None:
         self.spark = spark
         self.output_dir = output_dir
-        self.tables = BatchTables(spark, f"{output_dir}/tables", self.TABLES, compact_after)
+        self.tables = BatchTables(spark, f"{output_dir}/tables", self.TABLES, compact_after, self.LOOKED_UP_BY)
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._refusal: DataCheckError | None = None

@@ -5,54 +5,78 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.plans import clustering
 from halfstar.plans.joins import lookup
 from halfstar.sources.versioned import VersionedFolder
 
-COMPACT_AFTER = 64
+COMPACT_AFTER = 16
 
 
 class BatchTables:
     """Tables that a stream updates together. `keys` gives each table's key; a table without one only grows.
 
-    A batch writes just the rows that it changes, and readers take each key's row from the latest batch. After
-    `compact_after` batches the tables are rewritten whole, which bounds the cost of reading. If none has a key there
-    is nothing to merge, and so nothing is ever rewritten.
+    A batch writes just the rows that it changes, and readers take each key's row from the latest batch. Whenever
+    `compact_after` versions of one size have gathered, they are merged into one. So readers meet only a few dozen
+    versions, and a row is rewritten only each time the history grows by that factor. If no table has a key, nothing is
+    ever rewritten. The tables named in `looked_up_by` are clustered on the given columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Mapping[str, Sequence[str]], compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Mapping[str, Sequence[str]],
+        compact_after: int = COMPACT_AFTER,
+        looked_up_by: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
+        if compact_after < 2:
+            raise ValueError(f"compact_after must be at least 2, not {compact_after}")
         self._folder = VersionedFolder(spark, path)
         self._keys = keys
         self._compact_after = compact_after
+        self._looked_up_by = looked_up_by or {}
 
     def commit(self, batch_id: int, **changed: DataFrame) -> None:
         """Upsert one batch's rows into all of the tables. A batch that is replayed after a stop changes nothing."""
-        label = f"batch-{batch_id}"
-        if self._folder.has(label):
+        label, latest = f"batch-{batch_id}", self._folder.latest()
+        if latest and latest.label == label:
             return
-        rows = {name: changed[name].withColumn("_batch", F.lit(batch_id).cast("long")) for name in self._keys}
-        if not any(self._keys.values()) or len(self._folder.live_versions()) < self._compact_after:
-            self._folder.append(label, **rows)
-        else:
-            whole = {name: self._latest(name, self._folder.read(name).unionByName(new)) for name, new in rows.items()}
-            self._folder.replace(label, **whole)
+        n_before = latest.number if latest else 0
+        first = n_before + 2 - self._span_of(n_before + 1)
+        absorbed = [each for each in self._folder.live_versions() if each.first >= first] if first <= n_before else []
+        tables = {}
+        for name in self._keys:
+            rows = changed[name].withColumn("_batch", F.lit(batch_id).cast("long"))
+            if absorbed:
+                rows = self._latest(name, rows.union(self._folder.read_from(absorbed, name).select(*rows.columns)))
+            tables[name] = clustering.clustered(rows, by) if (by := self._looked_up_by.get(name)) else rows
+        self._folder.extend(label, absorbed, **tables)
 
     def is_blank(self) -> bool:
         """Whether no batch has been committed yet."""
-        return not self._folder.versions()
+        return self._folder.latest() is None
 
     def read(self, name: str, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """A table's current rows, or those that agree with a row of `matching` and pass `where`.
 
-        Both conditions apply before the batches are merged, so on a keyed table they may use key columns only.
+        Both conditions apply before the batches are merged, so on a keyed table they may use key columns only. If
+        `matching` has the columns that the table is clustered on, only the pages with those keys are read.
         """
         rows = self._folder.read(name)
         if where is not None:
             rows = rows.where(where)
-        if matching is not None:
+        if matching is not None and matching.columns == self._looked_up_by.get(name):
+            rows = clustering.matching(rows, matching)
+        elif matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._latest(name, rows).drop("_batch")
+        return self._latest(name, rows.drop(clustering.CLUSTER)).drop("_batch")
+
+    def _span_of(self, number: int) -> int:
+        """How many batches that version holds: the largest power of `compact_after` that divides its number."""
+        span = 1
+        while any(self._keys.values()) and number % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        return span
 
     def _latest(self, name: str, rows: DataFrame) -> DataFrame:
         if not (key := self._keys[name]):

@@ -38,7 +38,7 @@ class LiveRatings(StreamJob):
 class LiveMeans(StreamJob):
     """Keeps the mean of each user's and item's current ratings, taking a rating back when it is replaced or removed."""
 
-    TABLES = {"pairs": PAIR, "means": _ENTITY}
+    TABLES = LOOKED_UP_BY = {"pairs": PAIR, "means": _ENTITY}
 
     def start(self, changes: DataFrame) -> Self:
         """Follow a stream of rating changes."""

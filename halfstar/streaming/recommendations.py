@@ -11,9 +11,9 @@ from halfstar.operators.history.appends import merge_ratings
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.recommendation.lists import POPULAR, catalog_shortlists
 from halfstar.operators.recommendation.shortlists import cut_to, depths_for, top_unrated
-from halfstar.operators.statistics.means import add_up, totals
-from halfstar.plans.joins import lookup
-from halfstar.plans.scratch import materialize, materialize_if_large
+from halfstar.operators.statistics.means import totals
+from halfstar.plans.clustering import clustered, matching
+from halfstar.plans.scratch import materialize, materialize_if_large, scratch_scope
 from halfstar.sources.versioned import VersionedFolder
 from halfstar.streaming.feeds import votes_in
 from halfstar.streaming.job import StreamJob
@@ -23,26 +23,32 @@ class LiveRecommendations(StreamJob):
     """Replaces a voter's list in every batch in which they vote: their mean moves and the voted items drop out."""
 
     TABLES = {"votes": [], "lists": ["user_id"]}
+    LOOKED_UP_BY = {"votes": ["user_id"]}
 
     def start(self, changes: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH) -> Self:
-        """Follow a stream of rating changes. The first start fits and saves the model of the stored `ratings`."""
+        """Follow a stream of rating changes.
+
+        The first start saves the stored `ratings`, clustered by user, together with the item side of their model.
+        Later starts go on with that copy, whatever has become of `ratings` since.
+        """
         saved = VersionedFolder(self.spark, f"{self.output_dir}/model")
-        if not saved.versions():
-            model = BaselineModel.fit_now(ratings)
-            saved.replace(users=model.users, shortlists=catalog_shortlists(model, model.items, [POPULAR]))
-        self._users, self._shortlists = saved.read("users"), saved.read("shortlists")
-        self._ratings, self._k = ratings, k
+        if not saved.latest():
+            with scratch_scope(self.spark):
+                model = BaselineModel.fit_now(ratings)
+                history = clustered(ratings.select(*PAIR, "rating"), ["user_id"])
+                saved.replace(ratings=history, shortlists=catalog_shortlists(model, model.items, [POPULAR]))
+        self._ratings, self._shortlists, self._k = saved.read("ratings"), saved.read("shortlists"), k
         return self._run(votes_in(changes).select(*PAIR, "rating"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        voters, votes = batch.select("user_id").distinct(), batch
+        voters = batch.select("user_id").distinct()
+        rated = merge_ratings(batch, matching(self._ratings, voters))
         if not self.tables.is_blank():
-            votes = votes.unionByName(self.tables.read("votes", matching=voters))
-        stored = self._users.join(voters, "user_id", "left_semi")
-        users = materialize(add_up(stored.unionByName(totals(votes, "user_id")), "user_id"))
-        rated = merge_ratings(lookup(self._ratings, users.select("user_id"), "user_id", "left_semi"), votes)
+            rated = merge_ratings(rated, self.tables.read("votes", matching=voters))
+        rated = materialize(rated)
+        users = materialize(totals(rated, "user_id"))
         shortlists = materialize_if_large(cut_to(self._shortlists, depths_for(users, self._k)))
-        ranked = top_unrated(shortlists, [POPULAR], users, materialize_if_large(rated), self._k)
+        ranked = top_unrated(shortlists, [POPULAR], users, rated, self._k)
         # One row per voter, so that a shorter or empty list replaces the whole of the old one.
         lists = ranked.groupBy("user_id").agg(F.collect_list(F.struct("rank", "item_id", "score")).alias("entries"))
         self.tables.commit(batch_id, votes=batch, lists=voters.join(lists, "user_id", "left"))

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from halfstar.sources.files import matching_paths
 from halfstar.sources.rating_files import parse_rating_lines, read_ratings
-from halfstar.sources.reports import read_report, write_report
+from halfstar.sources.reports import read_report, report_location, write_report
 from halfstar.sources.sheets import parse_sheet_lines, rated_entries, read_sheet, unrated_entries
 from halfstar.sources.versioned import VersionedFolder
 from tests.build import frame, write_lines
@@ -105,6 +106,7 @@ def test_report_keeps_nulls_and_is_replaced_whole(spark, tmp_path):
     write_report(frame(spark, [(1, None)], "movies"), str(tmp_path))
     (written,) = [path for path in tmp_path.rglob("*.json") if path.stat().st_size]
     assert json.loads(written.read_text()) == {"item_id": 1, "title": None}
+    assert report_location(spark, str(tmp_path)) == str(written.parent)
     write_report(frame(spark, [(2, "Second")], "movies"), str(tmp_path))
     assert_rows(read_report(spark, str(tmp_path)), [(2, "Second")])
 
@@ -135,6 +137,27 @@ def test_replaced_versions_are_listed_but_kept(spark, tmp_path):
     assert old.label == "early" and Path(old.path).exists()
 
 
+def test_a_commit_lists_no_more_after_a_thousand_versions(spark, tmp_path, monkeypatch):
+    n_listed = []
+
+    def counting(*arguments) -> list[str]:
+        paths = matching_paths(*arguments)
+        n_listed[-1] += len(paths)
+        return paths
+
+    monkeypatch.setattr("halfstar.sources.versioned.matching_paths", counting)
+    for number in range(1, 1099):
+        version = tmp_path / f"0000/{number // 100:02d}/{number:08d}-from1-00000000-old"
+        version.mkdir(parents=True)
+        (version / "_COMMITTED").touch()
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(3):
+        n_listed.append(0)
+        folder.extend("new", rows=spark.range(1))
+    assert max(n_listed) < 120
+    assert [version.number for version in folder.live_versions()] == [1098, 1099, 1100, 1101]
+
+
 def test_versioned_folder_refuses_misuse(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -10,6 +10,7 @@ from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.statistics.means import profile
 from halfstar.session import DEFAULTS, settings
 from halfstar.sources.reports import read_report
+from halfstar.sources.versioned import VersionedFolder
 from halfstar.streaming import queries, sql
 from halfstar.streaming.activity import DailyRatings
 from halfstar.streaming.feeds import dataset_feed
@@ -20,8 +21,9 @@ from halfstar.streaming.statistics import RatingStatistics
 from tests.awkward import awkward_tables
 from tests.build import at, deliver, frame, write_folder, write_lines
 from tests.compare import assert_matches_sql, assert_rows
+from tests.costs import rows_scanned
 from tests.parallel import check_selected
-from tests.tiny import TRAIN, as_lines
+from tests.tiny import TRAIN, as_lines, undated
 
 STREAMS = [name for name in vars(queries) if name.startswith("stream_")]
 
@@ -132,3 +134,36 @@ def test_compaction_changes_nothing_for_readers(spark, tmp_path):
         tables.commit(batch_id, latest=rows, log=rows)
     assert_rows(tables.read("latest"), [(1, "c"), (2, None), (3, "d")])
     assert_rows(tables.read("log"), [row for batch in batches for row in batch])
+
+
+def test_compaction_leaves_older_and_larger_versions_alone(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path), {"ids": ["id"]}, compact_after=2)
+    for batch_id in range(7):
+        tables.commit(batch_id, ids=spark.range(batch_id, batch_id + 1, numPartitions=1))
+    live = VersionedFolder(spark, str(tmp_path)).live_versions()
+    assert [(version.first, version.number) for version in live] == [(1, 4), (5, 6), (7, 7)]
+    assert_rows(tables.read("ids"), zip(range(7)))
+
+
+@pytest.mark.parametrize("name", ["stream_user_item_means", "stream_request_feedback", "stream_user_recommendations"])
+def test_a_batch_of_one_row_reads_little_of_a_long_history(spark, tmp_path, name):
+    pairs = [(n // 5, n % 5 + n % 7) for n in range(40_000)]
+    votes = [(n, *pair, "rate", 3.0, at(minutes=n), at()) for n, pair in enumerate(pairs)]
+    data_dir = write_folder(tmp_path / "data", ratings=[(*pair, 4.0, None) for pair in pairs], rating_changes=votes)
+    with settings(spark, {"parquet.page.row.count.limit": "200"}):
+        getattr(queries, name)(spark, data_dir, str(tmp_path / "job"))
+    deliver(data_dir, "rating_changes", [(-1, 9, 9, "rate", 5.0, at(), at())])
+    with rows_scanned(spark) as scanned:
+        getattr(queries, name)(spark, data_dir, str(tmp_path / "job"))
+    assert 0 < scanned() < len(pairs) / 10
+
+
+def test_live_lists_keep_their_history_when_the_stored_ratings_change(spark, tmp_path):
+    votes = [(1, 4, 3, "rate", 5.0, at(), at()), (2, 6, 2, "rate", 4.0, at(), at())]
+    data_dir = write_folder(tmp_path / "data", ratings=undated(TRAIN), rating_changes=votes[:1])
+    queries.stream_user_recommendations(spark, data_dir, str(tmp_path / "job"))
+    deliver(data_dir, "ratings", [(6, 1, 1.0, None)])
+    deliver(data_dir, "rating_changes", votes[1:])
+    resumed = queries.stream_user_recommendations(spark, data_dir, str(tmp_path / "job"))
+    unchanged_dir = write_folder(tmp_path / "unchanged", ratings=undated(TRAIN), rating_changes=votes)
+    assert_matches_sql(resumed, sql.STREAM_USER_RECOMMENDATIONS, unchanged_dir)
