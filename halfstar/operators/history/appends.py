@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.validity import PAIR
+from halfstar.plans.scratch import materialize, scratch_scope
 from halfstar.sources.versioned import VersionedFolder
 
 
@@ -18,13 +19,21 @@ def append_ratings(ratings: DataFrame, table_dir: str, origin: str, delivery: st
     VersionedFolder(ratings.sparkSession, table_dir).append(delivery, ratings=rows)
 
 
+def catch_up(export: DataFrame, table_dir: str, origin: str) -> None:
+    """Append the rows of a full `export` that the table does not hold from that `origin` yet.
+
+    Rows are compared with their counts: one that comes three times in the export and twice in the table is added once.
+    """
+    folder = VersionedFolder(export.sparkSession, table_dir)
+    rows = export.select(*PAIR, "rating", F.lit(origin).alias("origin"))
+    with scratch_scope(export.sparkSession):
+        if folder.latest():
+            rows = materialize(rows.exceptAll(folder.read("ratings").where(F.col("origin") == origin)))
+            if rows.isEmpty():
+                return
+        folder.extend("catch-up", ratings=rows)
+
+
 def read_training_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Everything appended so far."""
     return VersionedFolder(spark, table_dir).read("ratings")
-
-
-def content_name(ratings: DataFrame) -> str:
-    """A delivery name that is the same for the same rows, in whatever order and files they come."""
-    checksum = F.sum(F.xxhash64(*PAIR, "rating").cast("decimal(38, 0)"))
-    n_rows, total = ratings.agg(F.count("*"), checksum).first()
-    return f"{n_rows}.{int(total or 0) % 2**64:016x}"

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.validity import proper_ratings
-from halfstar.operators.history.appends import append_ratings, content_name, read_training_table
+from halfstar.operators.history.appends import catch_up, read_training_table
 from halfstar.operators.history.versions import CurrentRatings, latest_per_pair
 from halfstar.plans.scratch import scratch_path
 from halfstar.sources.datasets import load, load_train
 
 
 def append_sheet_ratings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Build the training table: the history, written once, and then every new set of sheet ratings, once each."""
+    """Build the training table from the history and the sheets' ratings. A rerun adds only the rows that are new."""
     table_dir = table_dir or scratch_path(spark, "training")
-    sheets = proper_ratings(load(spark, data_dir, "sheet_entries"))
-    append_ratings(load_train(spark, data_dir), table_dir, origin="history", delivery="history")
-    append_ratings(sheets, table_dir, origin="sheet", delivery=f"sheets.{content_name(sheets)}")
+    catch_up(load_train(spark, data_dir), table_dir, origin="history")
+    catch_up(proper_ratings(load(spark, data_dir, "sheet_entries")), table_dir, origin="sheet")
     return read_training_table(spark, table_dir)
 
 

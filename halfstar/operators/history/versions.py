@@ -48,8 +48,8 @@ class CurrentRatings:
     def upsert(self, changes: DataFrame, initial: DataFrame | None = None) -> None:
         """Merge `changes` in and set the unusable ones aside. A table that is still empty starts from `initial`."""
         states, unusable = change_states(changes), changes.where(~is_usable_change())
-        if self._folder.versions():
-            merged = _merged(self._folder.read("ratings"), states)
+        if self._folder.latest():
+            merged = merged_states(self._folder.read("ratings"), states)
             unusable = unusable.unionByName(self.quarantine())
         else:
             merged = newest_states(states if initial is None else states.unionByName(stored_states(initial)))
@@ -64,10 +64,10 @@ class CurrentRatings:
         return self._folder.read("quarantine")
 
 
-def _merged(current: DataFrame, states: DataFrame) -> DataFrame:
+def merged_states(current: DataFrame, states: DataFrame) -> DataFrame:
     """Apply `states` to a table with one row per pair. A small delivery shuffles only the pairs that it names."""
     if not fits_broadcast(states):
         return newest_states(current.unionByName(states))
-    named = F.broadcast(states.select(*PAIR))
+    named = F.broadcast(states.select(*PAIR).distinct())
     contested = current.join(named, PAIR, "left_semi").unionByName(states)
     return current.join(named, PAIR, "left_anti").unionByName(newest_states(contested))

@@ -32,16 +32,15 @@ def item_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_baseline_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save the baseline model, and list its global, user and item rows as read back."""
-    store = ModelStore(spark, model_dir or scratch_path(spark, "model"))
-    store.save(BaselineModel.fit_now(load_train(spark, data_dir)))
+    store, train = ModelStore(spark, model_dir or scratch_path(spark, "model")), load_train(spark, data_dir)
+    store.save(BaselineModel.fit_now(train), fitted_on=train)
     return store.load().as_one_table().withColumn("deviation", settled("deviation"))
 
 
 def refresh_baseline_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Apply the feed's votes to the saved model, fitting one first if need be, and show how each movie moved."""
+    """Apply the feed's votes to the saved model, refitted if the history has changed, and show how movies moved."""
     store, train = ModelStore(spark, model_dir or scratch_path(spark, "model")), load_train(spark, data_dir)
-    store.load_or_fit(train)
-    store.refresh(train, load(spark, data_dir, "rating_changes"))
+    store.refresh(train, load(spark, data_dir, "rating_changes"), refit_if_changed=True)
     before, after = store.load(as_fitted=True).items.alias("before"), store.load().items.alias("after")
     return after.join(before, "item_id", "left").select(
         "item_id",

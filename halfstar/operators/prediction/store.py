@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.errors import DataCheckError
 from halfstar.functions.scoring import to_deviation
 from halfstar.functions.validity import PAIR, is_vote
 from halfstar.operators.history.appends import merge_ratings
 from halfstar.operators.prediction.model import BaselineModel, fit_overall
 from halfstar.operators.statistics.means import add_up, totals
+from halfstar.plans.checksums import fingerprint
 from halfstar.plans.joins import lookup
 from halfstar.plans.scratch import materialize
 from halfstar.sources.versioned import VersionedFolder
@@ -21,9 +23,12 @@ class ModelStore:
     def __init__(self, spark: SparkSession, model_dir: str) -> None:
         self._folder = VersionedFolder(spark, model_dir)
 
-    def save(self, model: BaselineModel) -> None:
-        """Publish a freshly fitted model. Votes applied to earlier models are forgotten."""
-        self._folder.replace(_FIT, overall=model.overall, users=model.users, items=model.items)
+    def save(self, model: BaselineModel, fitted_on: DataFrame | None = None) -> None:
+        """Publish a freshly fitted model. Votes applied to earlier models are forgotten.
+
+        The model can be refreshed later only if the rows that it was `fitted_on` are given.
+        """
+        self._save(model, _FIT if fitted_on is None else _fit_label(fitted_on))
 
     def load(self, *, as_fitted: bool = False) -> BaselineModel:
         """The current model or, with `as_fitted`, the last saved one before any votes were applied."""
@@ -33,16 +38,22 @@ class ModelStore:
 
     def load_or_fit(self, ratings: DataFrame) -> BaselineModel:
         """The current model. If the folder has none yet, one is fitted on `ratings` and saved first."""
-        if not self._folder.versions():
-            self.save(BaselineModel.fit_now(ratings))
+        if not self._folder.latest():
+            self.save(BaselineModel.fit_now(ratings), ratings)
         return self.load()
 
-    def refresh(self, fitted_on: DataFrame, changes: DataFrame) -> None:
+    def refresh(self, fitted_on: DataFrame, changes: DataFrame, *, refit_if_changed: bool = False) -> None:
         """Add the votes in a change feed that have not been applied yet. The outcome equals a full refit.
 
         A vote moves its user's mean and with it the deviation of everything that user has rated. `fitted_on`, the
-        ratings behind the saved model, is read for the voters' rows; other users' rows take no part.
+        ratings behind the saved model, is read for the voters' rows. If these are not the rows that the model was saved
+        with, the refresh is refused or, with `refit_if_changed`, starts from a new model of them.
         """
+        label = _fit_label(fitted_on)
+        if label not in [version.label for version in self._folder.live_versions()[:1]]:
+            if not refit_if_changed:
+                raise DataCheckError(f"The model in {self._folder.path} was not fitted on these ratings. Fit it again.")
+            self._save(BaselineModel.fit_now(fitted_on), label)
         votes = changes.where(is_vote()).select("change_id", *PAIR, "rating").distinct()
         earlier = fitted_on.select(*PAIR, "rating")
         if refreshes := self._folder.live_versions()[1:]:
@@ -53,7 +64,14 @@ class ModelStore:
             return
         model = with_votes(self.load(), earlier, votes)
         tables = {"overall": model.overall, "users": model.users, "items": model.items, "votes": votes}
-        self._folder.append(f"{_REFRESH}-{len(refreshes) + 1}", **tables)
+        self._folder.extend(_REFRESH, **tables)
+
+    def _save(self, model: BaselineModel, label: str) -> None:
+        self._folder.replace(label, overall=model.overall, users=model.users, items=model.items)
+
+
+def _fit_label(ratings: DataFrame) -> str:
+    return f"{_FIT}-{fingerprint(ratings.select(*PAIR, 'rating'))}"
 
 
 def with_votes(model: BaselineModel, earlier: DataFrame, votes: DataFrame) -> BaselineModel:

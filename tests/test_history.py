@@ -2,6 +2,7 @@
 
 import pytest
 
+from halfstar.operators.history.appends import append_ratings, read_training_table
 from halfstar.operators.history.queries import append_sheet_ratings
 from halfstar.operators.history.versions import CurrentRatings, latest_per_pair
 from tests.build import at, frame, write_folder
@@ -22,6 +23,21 @@ def test_a_rerun_appends_nothing_but_new_sheets_do(spark, tmp_path):
     assert_rows(table, [(1, 1, 4.0, "history"), (1, 1, 4.0, "history"), (1, 1, 4.0, "sheet"), (3, 1, 2.0, "sheet")])
 
 
+def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, tmp_path):
+    history, sheets = [(1, 1, 4.0, None)] * 2, [(2, 1, 3.0), (2, 2, 5.0)]
+    before = write_folder(tmp_path / "before", ratings=history, sheet_entries=sheets)
+    grown = {"ratings": [*history, history[0], (5, 5, 1.0, None)], "sheet_entries": [*sheets, sheets[0], (1, 1, 4.0)]}
+    after, table_dir = write_folder(tmp_path / "after", **grown), str(tmp_path / "training")
+    append_sheet_ratings(spark, before, table_dir)
+    assert_rows(append_sheet_ratings(spark, after, table_dir), append_sheet_ratings(spark, after))
+
+
+def test_a_named_delivery_is_appended_once(spark, tmp_path):
+    for delivery in ("monday", "tuesday", "monday"):
+        append_ratings(frame(spark, [(1, 1, 4.0)]), str(tmp_path), "sheet", delivery)
+    assert_rows(read_training_table(spark, str(tmp_path)), [(1, 1, 4.0, "sheet")] * 2)
+
+
 @pytest.mark.parametrize("is_large", [False, True], ids=["small deliveries", "large deliveries"])
 def test_upserts_are_repeatable_and_a_removal_outlives_its_delivery(spark, tmp_path, request, is_large):
     if is_large:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from halfstar.errors import DataCheckError
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.prediction.predictors import ALL_METHODS, predict
 from halfstar.operators.prediction.replay import predict_from_the_past
@@ -59,6 +60,16 @@ def test_refreshing_in_overlapping_steps_equals_one_refit(spark, tmp_path):
     _assert_same_model(store.load(as_fitted=True), fitted)
 
 
+def test_a_model_is_never_refreshed_on_another_history(spark, tmp_path):
+    store, grown = ModelStore(spark, str(tmp_path)), [*TRAIN, (1, 5, 1.0)]
+    store.load_or_fit(frame(spark, TRAIN))
+    feed = frame(spark, [(1, 1, 4, "rate", 2.0, at(), at())], "rating_changes")
+    with pytest.raises(DataCheckError, match="not fitted on these ratings"):
+        store.refresh(frame(spark, grown), feed)
+    store.refresh(frame(spark, grown), feed, refit_if_changed=True)
+    _assert_same_model(store.load(), BaselineModel.fit(frame(spark, [*grown, (1, 4, 2.0)])))
+
+
 def test_replay_is_blind_to_the_session_time_zone(spark):
     # In Zurich the clocks skip from 2:00 to 3:00 that night, which would make the two times one instant.
     early, late = datetime(2024, 3, 31, 2, 30), datetime(2024, 3, 31, 3, 30)
