@@ -1,33 +1,69 @@
 """The part of the rating graph in which everyone has enough support."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.reshape import both_entities
 from halfstar.functions.validity import PAIR
-from halfstar.plans.joins import RepeatedLookup
-from halfstar.plans.scratch import LatestOnly, materialize
+from halfstar.plans.clustering import clustered, matching
+from halfstar.plans.joins import KeyLoad, lookup
+from halfstar.plans.scratch import LatestOnly, materialize, scratch_scope
+
+_NODE = ["entity", "entity_id"]
 
 
 def dense_core(ratings: DataFrame, min_items: int = 20, min_users: int = 5) -> DataFrame:
     """(entity, entity_id, n_links) for the largest set in which users keep `min_items` and items keep `min_users`.
 
-    Members that fall short are peeled off until none does. The links are written once; a pass rewrites only the
-    members' counts, subtracting the links of those who have just left.
+    Members that fall short are peeled off until none does. While they take many links with them, the links are
+    rewritten without those. After that a step reads only the links of those who leave, and rewrites only the counts
+    that have changed, so a long chain of removals costs little however large the core is.
     """
-    ends = materialize(ratings.select(*PAIR).distinct()).select(*PAIR, both_entities())
-    node = ["entity", "entity_id"]
     falls_short = F.col("n_links") < F.when(F.col("entity") == "user", min_items).otherwise(min_users)
+    link_states, member_states = LatestOnly(), LatestOnly()
+    links = link_states.advance(ratings.select(*PAIR).distinct())
+    while True:
+        counts = links.select(both_entities()).groupBy(*_NODE).agg(F.count("*").alias("n_links"))
+        members = member_states.advance(counts)
+        n_ends, n_leaving = members.agg(F.sum("n_links"), F.sum(F.when(falls_short, F.col("n_links")))).first()
+        if not n_leaving:
+            return members
+        with scratch_scope(ratings.sparkSession):
+            is_exodus = n_leaving > n_ends / 50
+            gone = members if is_exodus else _peel(links, members, falls_short, budget=n_ends)
+            links = link_states.advance(_without(links, gone.where(falls_short)))
+
+
+def _peel(links: DataFrame, members: DataFrame, falls_short: Column, budget: int) -> DataFrame:
+    """The members that fall short or lose links, with their new `n_links`.
+
+    Stops when nobody else has to leave, or once it has written `budget` rows, as starting afresh is then cheaper.
+    """
+    ends = lookup(links.select(*PAIR, both_entities()), members, _NODE).selectExpr(
+        "if(entity = 'user', 'item', 'user') AS entity",
+        "if(entity = 'user', item_id, user_id) AS entity_id",
+        "struct(entity, entity_id, n_links AS n_at_first) AS partner",
+    )
+    ends = materialize(clustered(ends, _NODE))
     states = LatestOnly()
-    members = states.advance(ends.groupBy(*node).agg(F.count("*").alias("n_links")))
-    with RepeatedLookup(ends, node) as links:
-        while not (leaving := members.where(falls_short)).isEmpty():
-            losses = links.join(leaving.select(*node), "left_semi").selectExpr(
-                "if(entity = 'user', 'item', 'user') AS entity",
-                "if(entity = 'user', item_id, user_id) AS entity_id",
-                "-1L AS n_links",
-            )
-            # Whoever has left has only losses, and so does not come back.
-            counts = members.where(~falls_short).unionByName(losses).groupBy(*node)
-            members = states.advance(counts.agg(F.sum("n_links").alias("n_links")).where("n_links > 0"))
-    return members
+    changed = members.where(falls_short).selectExpr(*_NODE, "n_links AS n_at_first", "n_links", "false AS has_left")
+    while True:
+        changed = states.advance(changed)
+        is_leaving = falls_short & ~F.col("has_left")
+        n_changed, n_leaving = changed.agg(F.count("*"), F.count_if(is_leaving)).first()
+        budget -= n_changed
+        if not n_leaving or budget < 0:
+            return changed
+        partners = matching(ends, changed.where(is_leaving).select(*_NODE)).select("partner.*")
+        losses = changed.select(*partners.columns, F.expr("n_at_first - n_links AS n_lost"), falls_short.alias("left"))
+        changed = losses.union(partners.selectExpr("*", "1L", "false")).groupBy(*partners.columns).agg(
+            F.expr("n_at_first - sum(n_lost) AS n_links"), F.bool_or("left").alias("has_left")
+        )
+
+
+def _without(links: DataFrame, gone: DataFrame) -> DataFrame:
+    remaining = links
+    for entity, key in zip(("user", "item"), PAIR, strict=True):
+        ids = gone.where(F.col("entity") == entity).select(F.col("entity_id").alias(key))
+        remaining = lookup(remaining, ids, KeyLoad(links, key), "left_anti")
+    return remaining.select(*PAIR)

@@ -8,9 +8,11 @@ from halfstar.operators.graph import queries
 from halfstar.operators.graph.components import connected_components
 from halfstar.operators.graph.core import dense_core
 from halfstar.operators.graph.walk import spread_interest
+from halfstar.session import settings
 from halfstar.sources.queries import delivered_ratings, sheet_ratings
 from tests.build import frame, proper_rows
 from tests.compare import assert_rows
+from tests.costs import rows_scanned
 
 
 def _links(data_dir: str) -> set[tuple[int, int]]:
@@ -91,3 +93,16 @@ def test_a_walk_reaches_only_as_far_as_its_steps(spark, favourites):
     links = _chain(6)
     ratings, own = frame(spark, [(*link, 4.0) for link in links]), frame(spark, [(0, item, 5.0) for item in favourites])
     assert_rows(spread_interest(ratings, own, steps=2), _walk_plainly(links, favourites, 2))
+
+
+def test_a_step_along_a_chain_does_not_read_the_large_core(spark):
+    # Every user of the core has four items, and every item four users.
+    core = spark.range(40_000).selectExpr("2000 + id DIV 4 AS user_id", "2000 + (id DIV 4 + id % 4) % 10000 AS item_id")
+
+    def rows_read(length: int) -> int:
+        chain = frame(spark, [*_chain(length), (2000, 0)], "user_id bigint, item_id bigint")
+        with settings(spark, {"parquet.page.row.count.limit": "200"}), rows_scanned(spark) as scanned:
+            assert_rows(dense_core(core.union(chain), 2, 2).groupBy("n_links").count(), [(4, 20_000)])
+        return scanned()
+
+    assert rows_read(5) - rows_read(1) < 40_000 / 2
