@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators.quality.accounts import linked_users
 from halfstar.operators.quality.audits import count_cold_starts, count_problems
+from halfstar.operators.quality.bursts import find_bursts
 from halfstar.operators.quality.checks import check_line_counts, check_sheet_entries
 from halfstar.operators.quality.manipulation import effect_of_repeats, screen_raters
 from halfstar.sources.datasets import load, load_test, load_train
@@ -38,3 +40,13 @@ def repeat_vote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all users for ballot stuffing: repeated, extreme votes that go against everyone else's."""
     return screen_raters(load_train(spark, data_dir))
+
+
+def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find groups of accounts that rated nearly the same movies, and so may weigh several times in the models."""
+    return linked_users(load_train(spark, data_dir))
+
+
+def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of days in which a movie drew far more ratings than usual, and compare their stars."""
+    return find_bursts(load_train(spark, data_dir))

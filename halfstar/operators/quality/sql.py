@@ -63,3 +63,34 @@ habits AS (
     FROM train GROUP BY ALL)
 SELECT *, n_repeats >= 2 AND extreme_share >= 0.9 AND round(coalesce(dissent, 0), 9) >= 1 AS is_suspect
 FROM habits JOIN (SELECT user_id, avg(distance) AS dissent FROM distances GROUP BY ALL) USING (user_id)"""
+
+RATING_BURSTS = f"""
+WITH {TRAIN},
+dated AS (SELECT *, rated_at::DATE AS day FROM train WHERE rated_at IS NOT NULL),
+days AS (SELECT item_id, day, count(*) AS n FROM dated GROUP BY ALL),
+burst_days AS (
+    SELECT item_id, day, day - (row_number() OVER (PARTITION BY item_id ORDER BY day))::INT AS burst FROM days AS own
+    WHERE n >= 10 AND day >= (SELECT min(day) + 28 FROM days) AND n * 28 >= 5 * (
+        SELECT coalesce(sum(n), 0) FROM days WHERE item_id = own.item_id AND own.day - day BETWEEN 1 AND 28)),
+normal AS (
+    SELECT item_id, avg(rating) AS normal_mean FROM dated ANTI JOIN burst_days USING (item_id, day) GROUP BY ALL)
+SELECT item_id, min(day) AS first_day, max(day) AS last_day, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS mean_rating, normal_mean
+FROM dated JOIN burst_days USING (item_id, day) LEFT JOIN normal USING (item_id) GROUP BY item_id, burst, normal_mean"""
+
+LINKED_ACCOUNTS = f"""
+WITH RECURSIVE {TRAIN},
+links AS (
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS n_items FROM (SELECT DISTINCT user_id, item_id FROM train)
+    QUALIFY n_items >= 20),
+matches AS (
+    SELECT a.user_id, a.n_items, b.user_id AS partner, count(*) / (a.n_items + b.n_items - count(*)) AS overlap
+    FROM links AS a JOIN links AS b ON a.item_id = b.item_id AND a.user_id <> b.user_id
+    GROUP BY a.user_id, a.n_items, b.user_id, b.n_items HAVING 9 * count(*) >= 4 * (a.n_items + b.n_items)),
+reach AS (
+    SELECT user_id, user_id AS member FROM matches
+    UNION SELECT reach.user_id, partner FROM reach JOIN matches ON member = matches.user_id),
+grouped AS (SELECT user_id, min(member) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL)
+SELECT user_id, n_items, count(*) AS n_matches, first(partner ORDER BY overlap DESC, partner) AS closest_user_id,
+       max(overlap) AS overlap, group_id, group_size
+FROM matches JOIN grouped USING (user_id) GROUP BY user_id, n_items, group_id, group_size"""

@@ -1,9 +1,11 @@
 """Neighbourhood queries over the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.operators.similarity.items import most_similar_items, predict_from_similar_items
 from halfstar.operators.similarity.neighbours import near_neighbours
+from halfstar.operators.similarity.rules import liking_rules
 from halfstar.operators.similarity.users import list_from_neighbours
 from halfstar.sources.datasets import load, load_train
 from halfstar.sources.queries import delivered_ratings, sheet_ratings
@@ -27,3 +29,9 @@ def recommend_from_taste_neighbours(spark: SparkSession, data_dir: str) -> DataF
 def approx_taste_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user with twenty movies or more, five others of nearly the most similar taste."""
     return near_neighbours(load_train(spark, data_dir))
+
+
+def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rules 'people who like all of these movies mostly like that one too', with confidence and lift."""
+    rules = liking_rules(load_train(spark, data_dir))
+    return rules.withColumn("given_items", F.array_join(F.col("given_items").cast("array<string>"), ","))
