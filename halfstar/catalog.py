@@ -6,6 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from halfstar.jobs import queries as jobs
 from halfstar.operators.evaluation import queries as evaluation
 from halfstar.operators.factors import queries as factors
 from halfstar.operators.graph import queries as graph
@@ -29,6 +30,7 @@ _SUBJECTS = (
     similarity,
     graph,
     factors,
+    jobs,
     streaming,
 )
 

@@ -11,9 +11,12 @@ from halfstar.catalog import all_queries
 from halfstar.errors import DataCheckError
 from halfstar.jobs.evaluation import run_evaluation
 from halfstar.jobs.ingestion import run_ingestion
+from halfstar.jobs.movies import run_catalog_merge, run_starter_sheet
 from halfstar.jobs.recommendation import run_recommendation
+from halfstar.jobs.release import run_release
 from halfstar.jobs.statistics import follow_statistics, run_statistics
 from halfstar.session import get_session
+from halfstar.sources.reports import report_location
 
 _ROWS_SHOWN = 30
 _PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
@@ -21,7 +24,7 @@ _QUERY_OPTIONS = {
     "strict": {"action": "store_true", "help": "stop if the check fails"},
     "model_dir": {"help": "folder that keeps the model"},
     "table_dir": {"help": "folder that keeps the table"},
-    "output_dir": {"help": "folder that keeps the stream's tables and checkpoints; run again on it to resume"},
+    "output_dir": {"help": "folder that keeps what the job writes; a stream that is run again on it resumes"},
     "report_path": {"help": "folder for the JSON report"},
 }
 
@@ -30,8 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command and print or save its result. A failed check or a wrong path ends with exit status 1."""
     options = vars(_parser().parse_args(argv))
     job, save_path = options.pop("job"), options.pop("save", None)
+    spark = get_session()
     try:
-        _deliver(job(get_session(), **options), save_path)
+        _deliver(job(spark, **options), save_path)
+        if "report_path" in options:
+            print(f"Report: {report_location(spark, options['report_path'])}")
     except DataCheckError as refusal:
         raise SystemExit(f"halfstar: {refusal}") from None
     except AnalysisException as error:
@@ -86,6 +92,24 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("output_dir", help="folder for the report, the quarantine and the checkpoints")
     follow.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
+    release = _command(commands, "release", run_release, "apply a change feed and release everyone's new list")
+    release.add_argument("ratings_path", help="Parquet table of the stored ratings")
+    release.add_argument("changes_path", help="Parquet table of rating changes")
+    release.add_argument("catalog_path", help="Parquet table of movies")
+    release.add_argument("release_path", help="folder that keeps the releases")
+    release.add_argument("-k", type=int, help="length of each list")
+
+    merge = _command(commands, "merge-catalog", run_catalog_merge, "pool the movies that are listed under several ids")
+    merge.add_argument("catalog_path", help="Parquet table of movies")
+    merge.add_argument("ratings_path", help="Parquet table of ratings")
+    merge.add_argument("output_path", help="folder for the merged tables and the map of ids")
+
+    sheet = _command(commands, "starter-sheet", run_starter_sheet, "write the blank rating sheet for new users")
+    sheet.add_argument("ratings_path", help="Parquet table of ratings")
+    sheet.add_argument("catalog_path", help="Parquet table of movies")
+    sheet.add_argument("sheet_path", help="new folder for the sheet")
+    sheet.add_argument("-k", type=int, help="number of movies that open the sheet")
+
     summary = "run a query on a folder of Parquet tables"
     queries = commands.add_parser("query", help=summary, description=summary)
     names = queries.add_subparsers(required=True, metavar="NAME")

@@ -10,6 +10,9 @@ from halfstar.sources.rating_files import MALFORMED, OK, accepted, rejected
 from halfstar.streaming.feeds import line_feed
 from halfstar.streaming.job import StreamJob
 
+# How Spark names the folder of an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Ingestion(StreamJob):
     """Loads each file of an inbox once: good lines into a ratings table and all others into a quarantine."""
@@ -55,4 +58,5 @@ def _role(file_uri: Column) -> Column:
     def unescaped(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-    return unescaped(unescaped(F.regexp_extract(file_uri, r"/(?:file_role=)?([^/]*+)/[^/]*+\z", 1)))
+    name = F.regexp_extract(file_uri, r"/(?:file_role=)?([^/]*+)/[^/]*+\z", 1)
+    return F.when(name == _EMPTY_PARTITION, "").otherwise(unescaped(unescaped(name)))

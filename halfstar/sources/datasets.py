@@ -40,9 +40,19 @@ SCHEMAS = {
 }
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where a data folder keeps these tables."""
+    return [f"{data_dir}/{name}.parquet" for name in names]
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan the Parquet files at `path`, which have the columns of the table `name`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table as it is stored, dirty rows included."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_table(spark, *table_paths(data_dir, name), name)
 
 
 def load_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,12 @@ def unrated_entries(sheet: DataFrame, user_id: int = SHEET_USER_ID) -> DataFrame
     return items.where("n_ratings = 0").select(F.lit(user_id).cast("long").alias("user_id"), "item_id", "title")
 
 
+def blank_line() -> Column:
+    """The sheet line for a row's `item_id` and `title`, not yet rated. A line break in the title becomes a space."""
+    title = F.replace(F.translate(F.coalesce("title", F.lit("")), "\r\n", "  "), F.lit('"'), F.lit('""'))
+    return F.concat(F.col("item_id").cast("string"), F.lit(',"'), title, F.lit('",'))
+
+
 def _unquoted(field: Column) -> Column:
     text = strip_padding(field)
     inside = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
