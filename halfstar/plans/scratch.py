@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans.sizes import fits_broadcast
+from halfstar.plans.sizes import fits_broadcast, shuffle_partitions, useful_files
 from halfstar.session import is_local, settings
 from halfstar.sources.files import OwnFolder
 
@@ -79,6 +79,9 @@ def _materialize_in(scope: list[str] | None, rows: DataFrame, reader: SparkSessi
 
 
 def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    # A small table in a file per shuffle partition would slow down every step that reads it.
+    if (n_files := useful_files(rows)) < shuffle_partitions(rows):
+        rows = rows.coalesce(n_files)
     # Nothing reads the shuffles behind a written table again, so they need not wait for a garbage collection.
     with settings(rows.sparkSession, {_DROP_SHUFFLES: "true"}):
         rows.write.parquet(path)

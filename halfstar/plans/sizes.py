@@ -28,6 +28,12 @@ def n_shares(rows: DataFrame) -> int:
     return min(SHARES_PER_TASK * shuffle_partitions(rows), MAX_SHARES)
 
 
+def useful_files(rows: DataFrame) -> int:
+    """Into how many files `rows` are worth writing at most: one per core, or one per megabyte of their inputs."""
+    n_bytes = sum(size for _, size in _inputs(rows))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes >> 20)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the inputs that `table` is computed from are small enough, on disk and once decoded.
 
@@ -39,10 +45,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = _BYTE_SETTING.fullmatch(setting.strip().lower()).groups()
     threshold = int(number) * _BYTES_PER_UNIT[unit]
-    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
     scans = set()
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if (n_bytes := int(str(leaf.stats().sizeInBytes()))) > threshold:
+    for leaf, n_bytes in _inputs(table):
+        if n_bytes > threshold:
             return False
         if leaf.nodeName() == "LogicalRelation" and (relation := leaf.relation()).toString().lower() == "parquet":
             files = relation.inputFiles()
@@ -53,6 +58,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return decoded <= DECODED_PER_STORED_BYTE * threshold
 
 
+def _inputs(table: DataFrame) -> list[tuple[JavaObject, int]]:
+    """The leaves of the table's plan, with their stored bytes."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return [(leaf, int(str(leaf.stats().sizeInBytes()))) for leaf in map(leaves.apply, range(leaves.size()))]
+
+
 @dataclass(frozen=True)
 class _Scan:
     """A small Parquet input, known by its first few files and its stored size."""

@@ -177,6 +177,13 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path):
             assert _folder_of(materialize(spark.range(3))).is_relative_to(tmp_path)
 
 
+def test_a_small_table_is_not_written_in_many_files(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500", "spark.sql.adaptive.enabled": "false"}):
+        places = numbered(spark.range(1000), [F.desc("id")])
+    assert len(places.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert_rows(places, [(n, 1000 - n) for n in range(1000)])
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
