@@ -1,4 +1,4 @@
-"""Finding the rows that share a key, when most keys are unique and a few hold a large part of all rows."""
+"""Picking out the small part of a corpus-sized table that needs a closer look."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,3 +16,11 @@ def without_loners(rows: DataFrame, key: str, keep: Column | None = None) -> Dat
     has_company = (F.count("*").over(Window.partitionBy(key, "_salt")) > 1) | (load.ways() > 1)
     flagged = load.salted(rows).withColumn("_stays", has_company if keep is None else has_company | keep)
     return flagged.where("_stays").select(*rows.columns)
+
+
+def fetch(wanted: DataFrame, contents: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join narrow `wanted` rows to wide `contents`, such as texts.
+
+    `wanted` grows with the corpus, so it is never broadcast. It is hashed per task, which spares sorting the contents.
+    """
+    return wanted.hint("shuffle_hash").join(contents, on)

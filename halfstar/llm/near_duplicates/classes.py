@@ -10,6 +10,7 @@ shingle is compared as a whole. A row without a doc_id takes part like any other
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.grouping import fetch
 from halfstar.llm.near_duplicates.links import pivot_links, remaining_links, shared_buckets
 from halfstar.llm.near_duplicates.sketches import Resemblance
 from halfstar.plans.components import component_labels, relabelled
@@ -55,7 +56,7 @@ def _labelled_texts(docs: DataFrame, sketches: DataFrame, resemblance: Resemblan
 
     # Shingles are far larger than buckets, so they are made again for just the texts that share a bucket.
     wanted = texts.join(members.select("node").distinct(), "node").select("node", "first.row_key")
-    found = docs.select(_row_key(), "text").join(materialize(wanted), "row_key").dropDuplicates(["row_key"])
+    found = fetch(wanted, docs.select(_row_key(), "text"), "row_key").dropDuplicates(["row_key"])
     shingles = materialize(found.select("node", resemblance.shingles("text").alias("shingles")))
 
     labels = component_labels(pivot_links(members, shingles, resemblance.threshold))

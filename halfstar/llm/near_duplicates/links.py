@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.reshape import computed_once
 from halfstar.llm.arrays import bounds_of
-from halfstar.llm.grouping import without_loners
+from halfstar.llm.grouping import fetch, without_loners
 from halfstar.plans.components import relabelled
 from halfstar.plans.joins import KeyLoad, lookup
 from halfstar.plans.scratch import materialize
@@ -37,7 +37,7 @@ def pivot_links(members: DataFrame, shingles: DataFrame, threshold: float) -> Da
     pairs = lookup(members, pivots, "bucket").where("node <> other").selectExpr("node AS one", "other")
     pairs = materialize(pairs.distinct())
 
-    with_own = pairs.join(shingles.toDF("one", "own"), "one")
+    with_own = fetch(pairs, shingles.toDF("one", "own"), "one")
     with_both = lookup(with_own, shingles.toDF("other", "others"), KeyLoad(pairs, "other"))
     overlaps = with_both.select("*", computed_once(common=F.size(F.array_intersect("own", "others"))))
     return overlaps.where(F.expr("common / (size(own) + size(others) - common)") >= threshold).select("one", "other")
@@ -53,9 +53,9 @@ def remaining_links(members: DataFrame, shingles: DataFrame, labels: DataFrame,
     placed, load = relabelled(unsettled, "label", labels), KeyLoad(unsettled, "bucket")
     spans = placed.groupBy("bucket").agg(F.expr("min(label) < max(label)").alias("is_divided"))
     divided = materialize(lookup(placed, spans.where("is_divided"), load, "left_semi"))
-    texts = divided.select("node", "label").distinct().join(shingles, "node")
+    texts = materialize(fetch(divided.select("node", "label").distinct(), shingles, "node"))
     hopeful = materialize(divided.join(_with_enough_in_common(texts, threshold), "node"))
-    tiled = _tiled(hopeful, load).join(shingles, "node").groupBy("bucket", "left_block", "right_block")
+    tiled = fetch(_tiled(hopeful, load), texts.drop("label"), "node").groupBy("bucket", "left_block", "right_block")
     return tiled.applyInArrow(lambda tile: _spanning_forest(tile, threshold), "one bigint, other bigint")
 
 
@@ -64,7 +64,7 @@ def _with_enough_in_common(texts: DataFrame, threshold: float) -> DataFrame:
 
     No other text can have a further link. This empties the buckets that a common passage fills with unrelated texts.
     """
-    occurrences = materialize(texts.select("node", "label", F.explode("shingles").alias("shingle")))
+    occurrences = texts.select("node", "label", F.explode("shingles").alias("shingle"))
     spans = occurrences.groupBy("shingle").agg(F.expr("min(label) < max(label)").alias("is_shared"))
     per_text = lookup(occurrences, spans, "shingle").groupBy("node")
     shares = per_text.agg(F.count("*").alias("size"), F.count_if("is_shared").alias("n_shared"))
