@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from halfstar.llm.arrays import GOLDEN, flat_bytes, rolling_hash, rolling_min
+from halfstar.llm.arrays import GOLDEN, bounded_slices, flat_bytes, rolling_hash, rolling_min, spread
 
 # A segment is a whole text, or a piece that is cut again. `origin` is the offset of its bytes in the text.
 SEGMENT = ["doc_id", "text_hash", "origin"]
@@ -39,18 +39,24 @@ class Cutter:
         """Rows of `PIECE_SCHEMA` for rows of `SEGMENT` and bytes.
 
         `digest` hashes the piece's bytes. `may_overlap` marks pieces whose anchor occurs twice in them, which are the
-        only ones that can hold the same window twice.
+        only ones that can hold the same window twice. A segment's pieces do not depend on the rows around it.
         """
         for batch in segments:
             data, bounds = flat_bytes(batch["bytes"])
-            for offset in range(0, len(data) - self.width + 1, _WINDOWS_AT_ONCE):
-                stretch = data[offset : offset + _WINDOWS_AT_ONCE + self.width - 1]
-                yield self._pieces_of(stretch, bounds - offset, batch.select(SEGMENT))
+            rows, serials = spread(-(-np.diff(bounds) // _WINDOWS_AT_ONCE))
+            seams = np.append(bounds[rows] + serials * _WINDOWS_AT_ONCE, len(data))
+            for some in bounded_slices(np.diff(seams), _WINDOWS_AT_ONCE):
+                offset = seams[some.start]
+                if len(stretch := data[offset : seams[some.stop] + self.width - 1]) >= self.width:
+                    yield self._pieces_of(stretch, bounds - offset, seams[some] - offset, batch.select(SEGMENT))
 
-    def _pieces_of(self, data: np.ndarray, bounds: np.ndarray, segments: pa.RecordBatch) -> pa.RecordBatch:
+    def _pieces_of(
+        self, data: np.ndarray, bounds: np.ndarray, seams: np.ndarray, segments: pa.RecordBatch
+    ) -> pa.RecordBatch:
         hashes = rolling_hash(data.astype(np.uint64) * GOLDEN, self.width - self.slack)
         anchors = rolling_min(hashes, self.slack + 1)
-        cuts = self._cuts(anchors, bounds)
+        # The windows that straddle two segments become pieces of their own, which are dropped.
+        cuts = self._cuts(anchors, np.concatenate([seams, bounds - self.width + 1]))
         # The anchor leaves the window, and yet the next window has the same one.
         recurs = (hashes[: len(anchors)] == anchors) & ~cuts[1:]
         edges = np.flatnonzero(cuts)
@@ -70,12 +76,10 @@ class Cutter:
         }
         return pa.record_batch([*owners.columns, *columns.values()], [*SEGMENT, *columns])
 
-    def _cuts(self, anchors: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _cuts(self, anchors: np.ndarray, borders: np.ndarray) -> np.ndarray:
         """Whether a piece starts at each window, with one more true value at the end."""
         cuts = np.ones(len(anchors) + 1, bool)
         np.not_equal(anchors[1:], anchors[:-1], out=cuts[1:-1])
-        # The windows that straddle two segments become pieces of their own, which are dropped.
-        borders = np.concatenate([bounds, bounds - self.width + 1])
         cuts[borders[(borders > 0) & (borders < len(anchors))]] = True
         # In periodic text the anchor never changes.
         edges = np.flatnonzero(cuts)

@@ -96,7 +96,7 @@ def test_crowded_anchors_are_cut_finer_without_losing_a_match(spark, monkeypatch
 
 
 def test_texts_stay_valid_and_other_columns_stay_untouched(spark):
-    passage, lone = prose("passage"), prose("lone")
+    passage, lone = prose("passage"), prose("lone", 12_000)
     # é and © end in the same byte and é and è begin with the same one, so the match reaches into both characters.
     rows = [(1, f"é{passage}é"), (2, f"©{passage}è"), (None, passage), (3, lone), (3, lone), (4, None), (4, "")]
     docs = documents(spark, rows)
