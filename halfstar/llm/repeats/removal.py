@@ -52,7 +52,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
     cutter = Cutter(min_bytes, slack=2 * min_bytes // 3)
     with scratch_scope(docs.sparkSession) as keep:
         spans = keep(_merged_spans(repeated_windows(segments, cutter, keep_first), min_bytes))
-    rows = docs.select(*identity, F.struct("*").alias("row")).join(spans, _DOCUMENT, "left")
+    rows = docs.select(*identity, F.struct("*").alias("row")).join(spans.hint("shuffle_hash"), _DOCUMENT, "left")
     return rows.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 

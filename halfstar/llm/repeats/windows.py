@@ -1,8 +1,7 @@
 """Finding every window of a corpus that occurs twice, with a suffix array that is partitioned by anchor.
 
-Only suffixes whose anchor occurs twice can match, so the bytes of all others are never sorted. Equal pieces, known by
-their anchor and a 64-bit digest, are folded before their bytes are fetched, so a passage in a third of all documents
-is sorted once.
+Equal pieces, known by their anchor and a 64-bit digest, are folded first, so a passage in a third of all documents is
+sorted once. Only suffixes whose anchor then still occurs twice can match, and only their bytes are ever fetched.
 """
 
 import math
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import flat_bytes, run_bounds, spread
-from halfstar.llm.grouping import without_loners
+from halfstar.llm.grouping import fetch, without_loners
 from halfstar.llm.repeats.factors import longest_previous_factors, suffix_array
 from halfstar.llm.repeats.pieces import PIECE_SCHEMA, SEGMENT, Cutter
 from halfstar.llm.repeats.slices import with_value
@@ -32,21 +31,25 @@ def repeated_windows(segments: DataFrame, cutter: Cutter, keep_first: bool) -> D
         pieces = materialize(segments.mapInArrow(cutter.pieces, PIECE_SCHEMA))
         candidates = keep(without_loners(pieces, "anchor", keep=F.col("may_overlap")))
 
-    place = F.struct(*_RUN, "origin")
-    folded = candidates.groupBy("anchor", "digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = materialize(folded.selectExpr("anchor", "first.*", "first <> last AS has_copy"))
+    place, may_overlap = F.struct(*_RUN, "origin"), F.bool_or("may_overlap").alias("may_overlap")
+    ends = F.min(place).alias("first"), F.max(place).alias("last")
+    folded = candidates.groupBy("anchor", "digest").agg(*ends, may_overlap)
+    firsts = materialize(folded.selectExpr("anchor", "may_overlap", "first.*", "first <> last AS has_copy"))
     spared = firsts if keep_first else firsts.where("NOT has_copy")
     copies = candidates.select(*_RUN).join(spared, _RUN, "left_anti")
 
-    crowded = materialize(firsts.groupBy("anchor").count().where(F.col("count") > PIECES_PER_ARRAY).select("anchor"))
-    fetched = _with_bytes(firsts, segments, cutter.width)
+    contested = materialize(without_loners(firsts, "anchor", keep=F.col("may_overlap")))
+    crowded = materialize(contested.groupBy("anchor").count().where(F.col("count") > PIECES_PER_ARRAY).select("anchor"))
+    fetched = _with_bytes(contested, segments, cutter.width)
     if cutter.slack and not crowded.isEmpty():
-        fetched, load = materialize(fetched), KeyLoad(firsts, "anchor")
+        fetched, load = materialize(fetched), KeyLoad(contested, "anchor")
         recut = lookup(fetched, crowded, load, "left_semi").withColumnRenamed("start", "origin")
-        copies = copies.unionByName(repeated_windows(recut.select(*SEGMENT, "bytes"), cutter.finer(), keep_first))
+        recut = materialize(recut.select(*SEGMENT, "bytes"))
+        copies = copies.unionByName(repeated_windows(recut, cutter.finer(), keep_first))
         fetched = lookup(fetched, crowded, load, "left_anti")
 
-    arrays = fetched.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(firsts.count() / PIECES_PER_ARRAY) or 1)))
+    n_arrays = max(math.ceil(contested.count() / PIECES_PER_ARRAY), 1)
+    arrays = fetched.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_arrays)))
     return copies.unionByName(arrays.applyInArrow(lambda part: _matches(part, cutter.width, keep_first), _RUN_SCHEMA))
 
 
@@ -58,13 +61,12 @@ def _with_bytes(pieces: DataFrame, segments: DataFrame, width: int) -> DataFrame
         return piece.withField("bytes", data.substr(piece.start - F.col("origin") + 1, piece.n_windows + width - 1))
 
     filled = with_value(F.col("bytes"), lambda data: F.transform("pieces", lambda piece: cut_out(data, piece)))
-    return wanted.join(segments, SEGMENT).select("doc_id", "text_hash", F.inline(filled))
+    return fetch(wanted, segments, SEGMENT).dropDuplicates(SEGMENT).select("doc_id", "text_hash", F.inline(filled))
 
 
 def _matches(pieces: pa.Table, width: int, keep_first: bool) -> pa.Table:
     """The runs of repeated windows among pieces that include all distinct pieces of their anchors."""
-    in_text_order = [(name, "ascending") for name in _RUN]
-    pieces = pieces.group_by([*_RUN, "bytes"], use_threads=False).aggregate([]).sort_by(in_text_order)
+    pieces = pieces.sort_by([(name, "ascending") for name in _RUN])
     data, bounds = flat_bytes(pieces["bytes"].combine_chunks())
     owners, places = spread(pieces["n_windows"].to_numpy())
 
