@@ -29,6 +29,7 @@ _BAND = ["band", "list_name"]
 
 _FIRST_DEPTH_BITS = 3
 _COUNTED_TIERS = 6
+_MAX_DEPTH_IN_ONE_TASK = 1 << 14
 # Scores further apart than this never tie in a list; scores closer than the noise are the same number.
 _TIE_MARGIN = 2 * 10.0**-DECIMALS
 _NOISE = 1e-14
@@ -124,10 +125,10 @@ def _lines(items: DataFrame, bands: Iterable[int]) -> DataFrame:
 
 def _best_of_bands(lines: DataFrame, depths: Mapping[int, int] | None) -> DataFrame:
     """The lines with their `place` in their band, as far as the last tier that the `depths` call for."""
-    if depths is None:
+    if depths is None or (deepest := max(depths.values(), default=1)) > _MAX_DEPTH_IN_ONE_TASK:
         return numbered(lines, best_first("middle"), by=_BAND)
-    deepest = 1 << max((max(depths.values(), default=1) - 1).bit_length(), _FIRST_DEPTH_BITS)
-    return top_k(lines, deepest, _BAND, best_first("middle")).withColumnRenamed("rank", "place")
+    whole_tiers = 1 << max((deepest - 1).bit_length(), _FIRST_DEPTH_BITS)
+    return top_k(lines, whole_tiers, _BAND, best_first("middle")).withColumnRenamed("rank", "place")
 
 
 def _bars(witnesses: DataFrame) -> DataFrame:
