@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
 _folder_for = cache(OwnFolder)
+# Threads that start together must end up with one folder, since only the folder that made a table may free it.
+_folder_lock = Lock()
 
 
 def scratch_path(spark: SparkSession, name: str = "table") -> str:
@@ -89,7 +92,8 @@ def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFra
 
 
 def _folder(spark: SparkSession) -> OwnFolder:
-    return _folder_for(spark.sparkContext, _checkpoint_dir(spark))
+    with _folder_lock:
+        return _folder_for(spark.sparkContext, _checkpoint_dir(spark))
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

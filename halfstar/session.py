@@ -54,10 +54,10 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: s
 
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
+    """Change session settings for the length of a block. One that already has its value is left to whoever set it."""
+    before = {name: old for name, new in changed.items() if (old := spark.conf.get(name, None)) != new}
+    for name in before:
+        spark.conf.set(name, changed[name])
     try:
         yield
     finally:
