@@ -12,7 +12,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans.sizes import fits_broadcast, shuffle_partitions, useful_files
+from halfstar.plans.sizes import fits_broadcast, has_hash_join, shuffle_partitions, useful_files
 from halfstar.session import is_local, settings
 from halfstar.sources.files import OwnFolder
 
@@ -82,8 +82,9 @@ def _materialize_in(scope: list[str] | None, rows: DataFrame, reader: SparkSessi
 
 
 def _write_and_read(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
-    # A small table in a file per shuffle partition would slow down every step that reads it.
-    if (n_files := useful_files(rows)) < shuffle_partitions(rows):
+    # A small table in a file per shuffle partition would slow down every step that reads it. But a task that ran many
+    # partitions of a hash join in a row would run out of memory, however few rows they have.
+    if (n_files := useful_files(rows)) < shuffle_partitions(rows) and not has_hash_join(rows):
         rows = rows.coalesce(n_files)
     # Nothing reads the shuffles behind a written table again, so they need not wait for a garbage collection.
     with settings(rows.sparkSession, {_DROP_SHUFFLES: "true"}):

@@ -34,6 +34,11 @@ def useful_files(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes >> 20)
 
 
+def has_hash_join(rows: DataFrame) -> bool:
+    """Whether the plan has a shuffled hash join, which holds a memory page per partition until its task ends."""
+    return "ShuffledHashJoin" in rows._jdf.queryExecution().sparkPlan().toString()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the inputs that `table` is computed from are small enough, on disk and once decoded.
 

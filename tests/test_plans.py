@@ -184,6 +184,14 @@ def test_a_small_table_is_not_written_in_many_files(spark):
     assert_rows(places, [(n, 1000 - n) for n in range(1000)])
 
 
+def test_a_small_hash_join_over_many_partitions_fits_in_memory(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500", "spark.sql.adaptive.enabled": "false"}):
+        doubles = spark.range(2000).selectExpr("string(id) AS key", "2 * id AS double").hint("shuffle_hash")
+        joined = materialize(spark.range(2000).selectExpr("string(id) AS key").join(doubles, "key"))
+    assert len(joined.inputFiles()) > spark.sparkContext.defaultParallelism
+    assert_rows(joined, [(str(n), 2 * n) for n in range(2000)])
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
