@@ -38,8 +38,9 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = USUAL) -> D
     with scratch_scope(docs.sparkSession) as keep:
         texts = _labelled_texts(docs, _sketches(docs, resemblance), resemblance)
         survivors = keep(texts.groupBy("label").agg(F.min("first")["row_key"].alias("row_key")).select("row_key"))
-    rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    return rows.join(survivors, "row_key").dropDuplicates(["row_key"]).select("row.*")
+    # Repeated rows are folded before the shuffle, so a row that is listed millions of times fills no task.
+    rows = docs.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    return fetch(survivors, rows, "row_key").select("row.*")
 
 
 def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
