@@ -1,7 +1,8 @@
 """Approximate search for the largest inner products: hash tables collect candidates, which are reranked exactly.
 
 Queries and rows meet by a shuffle on their buckets, so neither side has to be small. Equal vectors are folded first,
-and a crowded bucket is cut into tiles of bounded size, all of which are searched.
+and a crowded bucket is cut into tiles of bounded size, all of which are searched. The buckets are searched in passes,
+so the disk holds only a few copies of the vectors at a time, however many tables and probes the recall calls for.
 
 Both tables have the columns vec_id and embedding. A row takes no part if its id is null, or if its vector is null,
 zero, or holds a null or non-finite number. Shorter vectors are padded with zeros. An id that comes in several rows
@@ -24,10 +25,13 @@ from halfstar.llm.search.reranking import as_matrix, best_pairs, row_blocks
 from halfstar.llm.search.tuning import tune_probes
 from halfstar.plans.joins import lookup
 from halfstar.plans.ranking import top_k
-from halfstar.plans.scratch import materialize, scratch_scope
+from halfstar.plans.scratch import LatestOnly, materialize, scratch_scope
 
 ROWS_PER_BUCKET = 128
 TILE_SIDE = 1024
+# One pass shuffles each vector this many times on average.
+COPIES_PER_PASS = 2
+_SCORED_SCHEMA = "query bigint, vec_id bigint, score double"
 _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 _log = logging.getLogger(__name__)
 
@@ -74,24 +78,21 @@ def _search(asked: DataFrame, points: DataFrame, depth: int, recall: float, n_ta
     n_probes, measured = tune_probes(asked, points, hasher, depth, recall)
     _log.info("%s with %d probes has a recall of %.3f on the sample", hasher, n_probes, measured)
 
-    # A glance into a few home buckets gives each query a score that its neighbours must reach, which keeps nearly all
-    # candidates of the full search from leaving their tiles.
-    unbounded = asked.withColumn("floor", F.lit(-math.inf))
-    glance = _best(unbounded, points, replace(hasher, n_tables=min(hasher.n_tables, 2)), 1, depth)
-    floors = glance.where(F.col("rank") == depth).selectExpr("query", "score AS floor")
-    bounded = asked.join(floors, "query", "left").fillna(-math.inf, "floor")
-    found = latest = _best(bounded, points, hasher, n_probes, depth)
-    while bits and not (unbounded := unbounded.join(latest.where(f"rank = {depth}"), "query", "left_anti")).isEmpty():
+    found = latest = _best(asked, points, hasher, n_probes, depth)
+    while bits and not (asked := asked.join(latest.where(f"rank = {depth}"), "query", "left_anti")).isEmpty():
         bits //= 2
-        latest = _best(unbounded, points, replace(hasher, bits=bits, n_tables=1), n_probes, depth)
+        latest = _best(asked, points, replace(hasher, bits=bits, n_tables=1), n_probes, depth)
         found = found.union(latest)
     return found.drop("rank")
 
 
 def _best(asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, n_probes: int, depth: int) -> DataFrame:
-    """(query, vec_id, score, rank) for the best `depth` points in each query's buckets that reach its `floor`."""
+    """(query, vec_id, score, rank) for the best `depth` points in each query's buckets.
+
+    The last score on a query's list so far is its `floor`, which keeps nearly all later candidates in their tiles.
+    """
     probes = _bucket_lists(lambda queries: hasher.probes(queries, n_probes), hasher.dimension, n_probes)
-    probing = asked.selectExpr("true AS asks", "query AS id", "vector", "floor").withColumn("buckets", probes)
+    probing = asked.selectExpr("true AS asks", "query AS id", "vector").withColumn("buckets", probes)
     homes = _bucket_lists(hasher.buckets, hasher.dimension, 1)
     resting = points.selectExpr("false AS asks", "vec_id AS id", "vector").withColumn("buckets", homes)
 
@@ -103,18 +104,35 @@ def _best(asked: DataFrame, points: DataFrame, hasher: PolytopeHasher, n_probes:
         asking, found, scores = best_pairs(vectors[asks], vectors[~asks], ids[~asks], depth, floors[asks])
         return pa.table({"query": ids[asks][asking], "vec_id": ids[~asks][found], "score": scores})
 
-    with scratch_scope(points.sparkSession) as keep:
-        tiles = _tiled(materialize(probing.unionByName(resting, allowMissingColumns=True))).groupBy("bucket", "tile")
-        return keep(_ranked(tiles.applyInArrow(rerank, "query bigint, vec_id bigint, score double"), "query", depth))
+    with scratch_scope(points.sparkSession):
+        hashed = materialize(probing.unionByName(resting))
+        grids = materialize(_crowded_grids(hashed))
+        n_passes = math.ceil(hashed.agg(F.avg(F.size("buckets"))).first()[0] / COPIES_PER_PASS)
+        best, lists = asked.selectExpr("query", "0L AS vec_id", "0D AS score", "0 AS rank").limit(0), LatestOnly()
+        for number in range(n_passes):
+            entries = _with_floors(hashed, best, depth).withColumn("bucket", F.explode("buckets"))
+            tiles = _tiled(entries.where(F.pmod(F.xxhash64("bucket"), F.lit(n_passes)) == number), grids)
+            scored = tiles.groupBy("bucket", "tile").applyInArrow(rerank, _SCORED_SCHEMA)
+            best = lists.advance(_ranked(scored.union(best.drop("rank")), "query", depth))
+        return best
+
 
+def _with_floors(hashed: DataFrame, best: DataFrame, depth: int) -> DataFrame:
+    floors = best.where(F.col("rank") == depth).selectExpr("query AS id", "score AS floor")
+    queries = hashed.where("asks").join(floors, "id", "left")
+    return queries.unionByName(hashed.where("NOT asks"), allowMissingColumns=True).fillna(-math.inf, "floor")
 
-def _tiled(hashed: DataFrame) -> DataFrame:
-    """Copy each query to one row of tiles in each of its `buckets`, and each point to one column."""
-    entries = hashed.withColumn("bucket", F.explode("buckets"))
+
+def _crowded_grids(hashed: DataFrame) -> DataFrame:
+    """(bucket, height, width) for the buckets whose queries or points do not fit one tile."""
     height, width = (F.ceil(F.count_if(side) / TILE_SIDE) for side in (F.col("asks"), ~F.col("asks")))
-    grids = entries.groupBy("bucket").agg(height.alias("height"), width.alias("width"))
-    placed = lookup(entries, materialize(grids.where("height > 1 OR width > 1")), "bucket")
-    placed = placed.fillna(1, ["height", "width"]).where("height > 0 AND width > 0")
+    buckets = hashed.select("asks", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    return buckets.agg(height.alias("height"), width.alias("width")).where("height > 1 OR width > 1")
+
+
+def _tiled(entries: DataFrame, grids: DataFrame) -> DataFrame:
+    """Copy each query to one row of the tiles of its `bucket`, and each point to one column."""
+    placed = lookup(entries, grids, "bucket").fillna(1, ["height", "width"]).where("height > 0 AND width > 0")
     own = "pmod(xxhash64(id), if(asks, height, width)) AS own"
     copies = placed.selectExpr("*", own, "explode(sequence(0, if(asks, width, height) - 1)) AS facing")
     in_grid = "if(asks, own * width + facing, facing * width + own) AS tile"

@@ -55,6 +55,15 @@ def test_recall_with_unequal_lengths_copies_and_a_crowded_bucket(spark, tmp_path
     assert _recall(found, vectors, range(0, 4000, 20), 20) >= 0.9
 
 
+def test_searching_in_passes_finds_the_same_as_searching_at_once(spark, monkeypatch):
+    vectors = np.random.default_rng(3).integers(-3, 4, (1500, 12)).astype(float)
+    corpus = documents(spark, enumerate(vectors.tolist()), SCHEMAS["embeddings"])
+    queries = corpus.where("vec_id % 20 = 0")
+    in_passes = nearest_neighbours(queries, corpus, n_tables=4)
+    monkeypatch.setattr(neighbours, "COPIES_PER_PASS", 1000)
+    assert_rows(in_passes, nearest_neighbours(queries, corpus, n_tables=4).collect())
+
+
 def test_lists_are_filled_when_the_probed_buckets_are_nearly_empty(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "ROWS_PER_BUCKET", 1)
     vectors = 1 + 0.001 * np.random.default_rng(2).normal(size=(200, 8))
