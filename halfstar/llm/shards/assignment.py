@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.shards.differencing import difference
-from halfstar.plans.joins import lookup
+from halfstar.plans.joins import KeyLoad, lookup
 from halfstar.plans.ranking import numbered
 from halfstar.plans.scratch import materialize, scratch_scope
 
@@ -30,21 +30,46 @@ def assign_shards(docs: DataFrame, n_shards: int, group: Column | str = "text")
     count each shard's rows from 0 in the order of doc_id, nulls first; repeated rows each get one. A null text or
     group equals the empty one. A group above a shard's fair share is not split, and the other shards come out level.
     """
-    if n_shards < 1:
-        raise ValueError(f"n_shards must be positive, not {n_shards}")
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    digest = F.unhex(F.sha2(F.concat_ws("", group), 256))
-    columns = [(F.length(data).cast("bigint") + 1).alias("size"), F.crc32(data).alias("text_crc32")]
     with scratch_scope(docs.sparkSession) as keep:
-        rows = materialize(docs.select("doc_id", *columns, digest.alias("digest")))
-        dealer = _Dealer(n_shards)
-        dealer.deal(materialize(rows.groupBy("digest").agg(F.sum("size").alias("size"))))
-        shards = reduce(DataFrame.union, dealer.dealt).select("digest", "shard")
+        rows = materialize(docs.select("doc_id", row_size(), text_checksum(), _digest(group)))
+        shards = _dealt_groups(rows, n_shards).select("digest", "shard")
         placed = materialize(lookup(rows, shards, "digest").drop("digest"))
         in_order = numbered(placed, [F.col("doc_id"), F.col("text_crc32"), F.col("size")], by=["shard"])
         return keep(in_order.withColumn("slot", F.col("place") - 1).drop("place"))
 
 
+def with_shards(docs: DataFrame, n_shards: int, group: Column | str = "text") -> DataFrame:
+    """All rows and columns, with the `shard` that `assign_shards` gives them in place of any earlier one."""
+    with scratch_scope(docs.sparkSession) as keep:
+        groups = keep(_dealt_groups(docs.select(row_size(), _digest(group)), n_shards))
+    rows = docs.select("doc_id", _digest(group), F.struct("*").alias("row"))
+    placed = lookup(rows, groups.drop("size"), KeyLoad(rows, "digest", counts=groups.drop("shard")))
+    return placed.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
+
+
+def row_size() -> Column:
+    """`size`: the UTF-8 bytes of the text, and one for a separator."""
+    return (F.zeroifnull(F.octet_length("text")).cast("bigint") + 1).alias("size")
+
+
+def text_checksum() -> Column:
+    """`text_crc32`: the unsigned CRC-32 of the text's UTF-8 bytes."""
+    return F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+
+
+def _digest(group: Column | str) -> Column:
+    return F.unhex(F.sha2(F.concat_ws("", group), 256)).alias("digest")
+
+
+def _dealt_groups(rows: DataFrame, n_shards: int) -> DataFrame:
+    """(digest, size, shard) for each group of the rows (digest, size)."""
+    if n_shards < 1:
+        raise ValueError(f"n_shards must be positive, not {n_shards}")
+    dealer = _Dealer(n_shards)
+    dealer.deal(materialize(rows.groupBy("digest").agg(F.sum("size").alias("size"))))
+    return reduce(DataFrame.union, dealer.dealt)
+
+
 class _Dealer:
     """The bytes that each shard has been given so far, and the tables (digest, size, shard) of those groups."""
 
