@@ -11,6 +11,8 @@ from halfstar.llm.leaks.wand import InvertedIndex
 from halfstar.llm.words import Ragged, words_of
 
 LEAK_TYPE = "struct<item_id: bigint, bm25: double, overlap: double, question_overlap: double, answer_overlap: double>"
+# The share of the threshold that common terms are taken to supply until a block of items is opened.
+DEFERRED_SHARE = 0.5
 _SHARES = ("bm25", "overlap", "question_overlap", "answer_overlap")
 _LEAK_LISTS = pa.list_(pa.struct([("item_id", pa.int64()), *((name, pa.float64()) for name in _SHARES)]))
 
@@ -46,7 +48,8 @@ class PassageSearch:
         self.item_ids = items["item_id"].to_pylist()
         self.n_question = items["n_question"].to_numpy()
         self.words = Ragged(words.flatten().to_numpy().view(np.uint64), bounds_of(sizes))
-        self.index = InvertedIndex.of(terms.view(np.uint64), postings.value_parent_indices().to_numpy(), weights)
+        holders = postings.value_parent_indices().to_numpy()
+        self.index = InvertedIndex.of(terms.view(np.uint64), holders, weights, DEFERRED_SHARE * rule.min_bm25)
         self.margin = int(sizes.max()) * 5 // 4
         self.stride = max(rule.stride, self.margin)
 

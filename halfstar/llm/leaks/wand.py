@@ -3,6 +3,10 @@
 Blocks are fixed ranges of item numbers, so the blocks of all posting lists line up. A query skips each block in which
 its terms' maxima cannot reach the threshold. In the others it moves its cursors from pivot to pivot, and scores only
 those items.
+
+Common words occur in nearly every block but weigh little. So each block defers its commonest terms, as long as their
+maxima add up to less than the threshold. A query is first given the benefit of all of them, and they are looked up only
+in the blocks that remain. No query walks the long lists, and no item is missed.
 """
 
 from dataclasses import dataclass
@@ -10,7 +14,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from halfstar.llm.arrays import bounded_slices, run_bounds, spread
+from halfstar.llm.arrays import bounded_slices, bounds_of, run_bounds, spread
 
 ITEMS_PER_BLOCK = 4
 _CURSORS_AT_ONCE = 1 << 17
@@ -27,6 +31,27 @@ class Hits(NamedTuple):
 _NO_HITS = Hits(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 
+class _Directory(NamedTuple):
+    """Some of the segments by a key: those of key i are `segments[bounds[i]:bounds[i + 1]]`."""
+
+    segments: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, is_listed: np.ndarray) -> Self:
+        listed = np.flatnonzero(is_listed)
+        sizes = np.bincount(keys[listed], minlength=keys.max() + 1)
+        return cls(listed[keys[listed].argsort(kind="stable")], bounds_of(sizes))
+
+    def sizes(self, keys: np.ndarray) -> np.ndarray:
+        return self.bounds[keys + 1] - self.bounds[keys]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place in `keys`, segment) for all segments of these keys."""
+        owners, places = spread(self.sizes(keys))
+        return owners, self.segments[self.bounds[keys][owners] + places]
+
+
 @dataclass(frozen=True)
 class InvertedIndex:
     """Postings ordered by term and item. A segment is the part of one term's postings that falls into one block."""
@@ -34,24 +59,32 @@ class InvertedIndex:
     terms: np.ndarray
     items: np.ndarray
     weights: np.ndarray
-    segments_of_term: np.ndarray
     postings_of_segment: np.ndarray
+    segment_terms: np.ndarray
     segment_blocks: np.ndarray
     segment_maxima: np.ndarray
-    n_blocks: int
+    leading_by_term: _Directory
+    deferred_by_block: _Directory
+    deferred_weights: np.ndarray
 
     @classmethod
-    def of(cls, terms: np.ndarray, items: np.ndarray, weights: np.ndarray) -> Self:
-        """Index at least one posting (term hash, item number, positive weight)."""
+    def of(cls, terms: np.ndarray, items: np.ndarray, weights: np.ndarray, deferred_weight: float = 0.0) -> Self:
+        """Index one or more postings (term hash, item, positive weight) for thresholds above `deferred_weight`."""
         order = np.lexsort([items, terms])
-        distinct, numbers = np.unique(terms[order], return_inverse=True)
-        blocks = items[order] // ITEMS_PER_BLOCK
-        n_blocks = int(blocks.max()) + 1
-        segments = run_bounds(numbers * n_blocks + blocks)
+        items, weights = items[order], weights[order]
+        distinct, numbers, n_holders = np.unique(terms[order], return_inverse=True, return_counts=True)
+        segments = run_bounds(numbers << 32 | items // ITEMS_PER_BLOCK)
         heads = segments[:-1]
-        maxima = np.maximum.reduceat(weights[order], heads)
-        by_term = run_bounds(numbers[heads])
-        return cls(distinct, items[order], weights[order], by_term, segments, blocks[heads], maxima, n_blocks)
+        numbers, blocks, maxima = numbers[heads], items[heads] // ITEMS_PER_BLOCK, np.maximum.reduceat(weights, heads)
+        is_deferred = _commonest_within(deferred_weight, blocks, n_holders[numbers], maxima)
+        directories = _Directory.of(numbers, ~is_deferred), _Directory.of(blocks, is_deferred)
+        deferred_weights = np.bincount(blocks, maxima * is_deferred)
+        return cls(distinct, items, weights, segments, numbers, blocks, maxima, *directories, deferred_weights)
+
+    @property
+    def n_blocks(self) -> int:
+        """How many blocks the items fill."""
+        return len(self.deferred_weights)
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term, or -1 if no item has it."""
@@ -59,27 +92,38 @@ class InvertedIndex:
         return np.where(self.terms[numbers] == hashes, numbers, -1)
 
     def retrieve(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Hits:
-        """All pairs whose weights over the query's distinct terms reach the positive `threshold`.
+        """All pairs whose weights over the query's distinct terms reach `threshold`.
 
         Entry i says that the query numbered `queries[i]` holds the term numbered `terms[i]`.
         """
+        if threshold <= self.deferred_weights.max():
+            raise ValueError(f"The threshold must lie above the weight that the index defers, not at {threshold}")
         entries = np.sort((queries << 32 | terms)[terms >= 0])
         entries = entries[run_bounds(entries)[:-1]]
         queries, terms = entries >> 32, entries & 0xFFFFFFFF
         by_query = run_bounds(queries)
-        n_segments = self.segments_of_term[terms + 1] - self.segments_of_term[terms]
-        work = np.add.reduceat(n_segments, by_query[:-1]) + self.n_blocks
+        work = np.add.reduceat(self.leading_by_term.sizes(terms), by_query[:-1]) + self.n_blocks
         found = [_NO_HITS]
         for some in bounded_slices(work, _CURSORS_AT_ONCE):
             bounds = by_query[some.start : some.stop + 1]
-            part = slice(bounds[0], bounds[-1])
-            entry, place = spread(n_segments[part])
-            segments = self.segments_of_term[terms[part]][entry] + place
-            searches = spread(np.diff(bounds))[0][entry] * self.n_blocks + self.segment_blocks[segments]
-            for hits in self._search_blocks(searches, segments, threshold):
+            opened = self._open_blocks(spread(np.diff(bounds))[0], terms[bounds[0] : bounds[-1]], threshold)
+            for hits in self._search_blocks(*opened, threshold):
                 found.append(hits._replace(queries=queries[bounds[hits.queries]]))
         return Hits(*map(np.concatenate, zip(*found, strict=True)))
 
+    def _open_blocks(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """(search, segment) for the sorted entries' terms in each block that their leading terms do not rule out."""
+        entry, leading = self.leading_by_term.find(terms)
+        searches = queries[entry] * self.n_blocks + self.segment_blocks[leading]
+        reach = np.bincount(searches, self.segment_maxima[leading], (queries[-1] + 1) * self.n_blocks)
+        is_open = (reach.reshape(-1, self.n_blocks) + self.deferred_weights >= threshold).ravel()
+        names, kept = np.flatnonzero(is_open), is_open[searches]
+
+        owners, deferred = self.deferred_by_block.find(names % self.n_blocks)
+        held, wanted = queries << 32 | terms, (names // self.n_blocks << 32)[owners] | self.segment_terms[deferred]
+        is_held = held[held[:-1].searchsorted(wanted)] == wanted
+        return np.append(searches[kept], names[owners[is_held]]), np.append(leading[kept], deferred[is_held])
+
     def _search_blocks(self, searches: np.ndarray, segments: np.ndarray, threshold: float) -> list[Hits]:
         """Run WAND for each search, which is one query in one block, with a cursor on each of its segments."""
         maxima = self.segment_maxima[segments]
@@ -111,3 +155,12 @@ class InvertedIndex:
             cursors[behind] += 1
             behind = behind[cursors[behind] < ends[behind]]
             behind = behind[self.items[cursors[behind]] < targets[behind]]
+
+
+def _commonest_within(budget: float, blocks: np.ndarray, n_holders: np.ndarray, maxima: np.ndarray) -> np.ndarray:
+    """Whether each segment is among those of its block's commonest terms whose maxima stay below `budget` in total."""
+    order = np.lexsort([-n_holders, blocks])
+    totals, by_block = np.append(0, maxima[order].cumsum()), run_bounds(blocks[order])
+    is_within = np.empty(len(order), bool)
+    is_within[order] = totals[1:] - np.repeat(totals[by_block[:-1]], np.diff(by_block)) < budget
+    return is_within
