@@ -1,25 +1,19 @@
 """Run a job on raw files, or a query on a data folder. Cluster settings come from spark-submit."""
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.catalog import all_queries
-from halfstar.errors import DataCheckError
+from halfstar.commands import add_command, add_queries, run_command
 from halfstar.jobs.evaluation import run_evaluation
 from halfstar.jobs.ingestion import run_ingestion
 from halfstar.jobs.movies import run_catalog_merge, run_starter_sheet
 from halfstar.jobs.recommendation import run_recommendation
 from halfstar.jobs.release import run_release
 from halfstar.jobs.statistics import follow_statistics, run_statistics
-from halfstar.session import get_session
-from halfstar.sources.reports import report_location
 
-_ROWS_SHOWN = 30
-_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 _QUERY_OPTIONS = {
     "strict": {"action": "store_true", "help": "stop if the check fails"},
     "model_dir": {"help": "folder that keeps the model"},
@@ -31,39 +25,20 @@ _QUERY_OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command and print or save its result. A failed check or a wrong path ends with exit status 1."""
-    options = vars(_parser().parse_args(argv))
-    job, save_path = options.pop("job"), options.pop("save", None)
-    spark = get_session()
-    try:
-        _deliver(job(spark, **options), save_path)
-        if "report_path" in options:
-            print(f"Report: {report_location(spark, options['report_path'])}")
-    except DataCheckError as refusal:
-        raise SystemExit(f"halfstar: {refusal}") from None
-    except AnalysisException as error:
-        if error.getCondition() not in _PATH_ERRORS:
-            raise
-        raise SystemExit(f"halfstar: {error.getMessage()}") from None
-
-
-def _deliver(result: DataFrame, save_path: str | None) -> None:
-    if save_path:
-        result.write.parquet(save_path)
-    else:
-        result.show(_ROWS_SHOWN, truncate=False)
+    run_command(_parser(), argv)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    statistics = _command(commands, "statistics", run_statistics, "profile the global, user and item mean ratings")
+    statistics = add_command(commands, "statistics", run_statistics, "profile the global, user and item mean ratings")
     statistics.add_argument("ratings_path", help="tab-separated ratings: a file, folder or glob")
     statistics.add_argument("--expected-lines", type=int, help="stop unless there are this many lines")
     statistics.add_argument("--tolerance", type=float, help="means nearer to the global mean than this are close")
     _add_report_options(statistics)
 
-    evaluate = _command(commands, "evaluate", _evaluate, "measure the four predictors' mean absolute error")
+    evaluate = add_command(commands, "evaluate", _evaluate, "measure the four predictors' mean absolute error")
     evaluate.add_argument("train_path", help="ratings files to fit on")
     evaluate.add_argument("test_path", help="ratings files to test on")
     evaluate.add_argument("--expected-train-lines", type=int, help="stop unless there are this many training lines")
@@ -73,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     durations.add_argument("--timed-runs", type=int, help="time each predictor this often for the report")
     _add_report_options(evaluate)
 
-    recommend = _command(commands, "recommend", _recommend, "list the best unrated movies for the owner of a sheet")
+    recommend = add_command(commands, "recommend", _recommend, "list the best unrated movies for the owner of a sheet")
     recommend.add_argument("ratings_path", help="everyone else's ratings files")
     recommend.add_argument("sheet_path", help="lines of id,title,rating")
     recommend.add_argument("--expected-rating-lines", type=int, help="stop unless there are this many rating lines")
@@ -82,55 +57,38 @@ def _parser() -> argparse.ArgumentParser:
     recommend.add_argument("-k", type=int, help="length of each list")
     _add_report_options(recommend)
 
-    ingest = _command(commands, "ingest", _ingest, "load new ratings files into a typed table")
+    ingest = add_command(commands, "ingest", _ingest, "load new ratings files into a typed table")
     ingest.add_argument("inbox", help="folder with one subfolder of files per role")
     ingest.add_argument("output_dir", help="folder for the tables and the record of loaded files")
     ingest.add_argument("--strict", action="store_true", help="stop on a malformed line instead of setting it aside")
 
-    follow = _command(commands, "follow", follow_statistics, "keep the statistics report current as files arrive")
+    follow = add_command(commands, "follow", follow_statistics, "keep the statistics report current as files arrive")
     follow.add_argument("inbox", help="folder in which ratings files arrive")
     follow.add_argument("output_dir", help="folder for the report, the quarantine and the checkpoints")
     follow.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
 
-    release = _command(commands, "release", run_release, "apply a change feed and release everyone's new list")
+    release = add_command(commands, "release", run_release, "apply a change feed and release everyone's new list")
     release.add_argument("ratings_path", help="Parquet table of the stored ratings")
     release.add_argument("changes_path", help="Parquet table of rating changes")
     release.add_argument("catalog_path", help="Parquet table of movies")
     release.add_argument("release_path", help="folder that keeps the releases")
     release.add_argument("-k", type=int, help="length of each list")
 
-    merge = _command(commands, "merge-catalog", run_catalog_merge, "pool the movies that are listed under several ids")
+    merge = add_command(commands, "merge-catalog", run_catalog_merge, "pool the movies listed under several ids")
     merge.add_argument("catalog_path", help="Parquet table of movies")
     merge.add_argument("ratings_path", help="Parquet table of ratings")
     merge.add_argument("output_path", help="folder for the merged tables and the map of ids")
 
-    sheet = _command(commands, "starter-sheet", run_starter_sheet, "write the blank rating sheet for new users")
+    sheet = add_command(commands, "starter-sheet", run_starter_sheet, "write the blank rating sheet for new users")
     sheet.add_argument("ratings_path", help="Parquet table of ratings")
     sheet.add_argument("catalog_path", help="Parquet table of movies")
     sheet.add_argument("sheet_path", help="new folder for the sheet")
     sheet.add_argument("-k", type=int, help="number of movies that open the sheet")
 
-    summary = "run a query on a folder of Parquet tables"
-    queries = commands.add_parser("query", help=summary, description=summary)
-    names = queries.add_subparsers(required=True, metavar="NAME")
-    for name, query in all_queries().items():
-        command = _command(names, name, query, inspect.getdoc(query))
-        command.add_argument("data_dir", help="folder that holds the tables as NAME.parquet")
-        command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
-        for option in list(inspect.signature(query).parameters)[2:]:
-            command.add_argument(f"--{option.replace('_', '-')}", **_QUERY_OPTIONS[option])
+    add_queries(commands, all_queries(), _QUERY_OPTIONS)
     return parser
 
 
-def _command(commands, name: str, job: Callable[..., DataFrame], summary: str) -> argparse.ArgumentParser:
-    """A subcommand that passes `job` only the options that were given, so that its own defaults apply."""
-    command = commands.add_parser(
-        name, help=summary.replace("%", "%%"), description=summary, argument_default=argparse.SUPPRESS
-    )
-    command.set_defaults(job=job)
-    return command
-
-
 def _add_report_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--report", dest="report_path", help="folder for the JSON report")
     command.add_argument("--quarantine", dest="quarantine_path", help="folder for rejected lines")
