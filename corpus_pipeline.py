@@ -4,15 +4,21 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder with t
 the last return the columns of `docs`. A null text is treated as empty and stays null, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.commands import run_command
 from halfstar.llm.classifiers.toxicity import ToxicityModel
 from halfstar.llm.leaks.decontamination import drop_contaminated
 from halfstar.llm.leaks.items import split_items
 from halfstar.llm.near_duplicates.classes import drop_near_duplicates
 from halfstar.llm.queries import VOCABULARY
 from halfstar.llm.repeats.removal import without_repeats
+from halfstar.llm.stages import run_stages
 from halfstar.llm.tables import load
 from halfstar.llm.tokens.codec import encode
 from halfstar.llm.tokens.vocabulary import Vocabulary
@@ -67,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages as a job that keeps their results, and print how many rows each has left."""
+    parser = argparse.ArgumentParser(description="Clean and encode a corpus. Run it again to go on after a stop.")
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder that keeps the result of each stage")
+    parser.set_defaults(job=partial(run_stages, stages=STAGES))
+    run_command(parser, argv)
+
+
+if __name__ == "__main__":
+    main()
