@@ -1,7 +1,7 @@
 """Shards as folders of Parquet files, with a manifest against which a copy of them can be verified.
 
-    PATH/shard=0/part-*.parquet   the documents, by doc_id when the files are read in the order of their numbers
-    PATH/_manifest/               one JSON line per shard; it is written last, so an interrupted export has none
+    PATH/documents/shard=0/   the rows, by doc_id when the files are read in the order of their numbers
+    PATH/manifest/            one JSON line per shard; it is written last, so an interrupted export has none
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +21,14 @@ def write_shards(docs: DataFrame, path: str, n_shards: int, group: Column | str
     """
     # The last key lets the ranges cut through a row that is repeated millions of times.
     order = ["shard", "doc_id", text_checksum(), row_size(), F.spark_partition_id()]
-    with_shards(docs, n_shards, group).orderBy(*order).write.partitionBy("shard").parquet(path)
-    _measured(docs.sparkSession, path).coalesce(1).write.json(f"{path}/_manifest")
+    with_shards(docs, n_shards, group).orderBy(*order).write.partitionBy("shard").parquet(f"{path}/documents")
+    _measured(docs.sparkSession, path).coalesce(1).write.json(f"{path}/manifest")
     return read_manifest(docs.sparkSession, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """(shard, n_rows, size, checksum), where the checksum is the sum of the texts' CRC-32 modulo 2**32."""
-    return spark.read.schema(_MANIFEST_SCHEMA).json(f"{path}/_manifest/*.json").orderBy("shard")
+    return spark.read.schema(_MANIFEST_SCHEMA).json(f"{path}/manifest").orderBy("shard")
 
 
 def verify_shards(spark: SparkSession, path: str) -> DataFrame:
@@ -41,6 +41,7 @@ def verify_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _measured(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.schema("text string, shard int").parquet(path).select("shard", row_size(), text_checksum())
+    stored = spark.read.schema("text string, shard int").parquet(f"{path}/documents")
+    rows = stored.select("shard", row_size(), text_checksum())
     checksum = (F.sum(F.col("text_crc32").cast("decimal(28)")) % (1 << 32)).cast("bigint").alias("checksum")
     return rows.groupBy("shard").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"), checksum)

@@ -24,9 +24,9 @@ def test_from_documents_to_verified_shards_and_tokens(spark, data_dir):
     main(["decontaminate", f"{data_dir}/cut", f"{data_dir}/benchmark.parquet", "--save", f"{data_dir}/clean"])
     main(["shard", f"{data_dir}/clean", f"{data_dir}/shards", "--n-shards", "2"])
     main(["verify-shards", f"{data_dir}/shards"])
-    main(["encode", f"{data_dir}/shards", VOCABULARY, "--save", f"{data_dir}/tokens"])
+    main(["encode", f"{data_dir}/shards/documents", VOCABULARY, "--save", f"{data_dir}/tokens"])
     kept = [(1, TEXTS[1]), (2, f"{prose(2)}[]"), (4, "a")]
-    assert_rows(spark.read.parquet(f"{data_dir}/shards").select("doc_id", "text"), kept)
+    assert_rows(spark.read.parquet(f"{data_dir}/shards/documents").select("doc_id", "text"), kept)
     assert_rows(spark.read.parquet(f"{data_dir}/tokens").where("size(token_ids) = 1").select("doc_id"), [(4,)])
 
 
@@ -36,5 +36,5 @@ def test_a_query_takes_its_options(spark, data_dir):
 
 
 def test_a_folder_without_a_manifest_is_refused(data_dir):
-    with pytest.raises(SystemExit, match="_manifest"):
+    with pytest.raises(SystemExit, match="/manifest"):
         main(["verify-shards", data_dir])

@@ -19,7 +19,7 @@ ROWS = [(n, prose(n, n) if n % 3 else "a third of all rows") for n in range(300)
 
 
 def _files(folder: Path, shard: int) -> list[Path]:
-    return sorted(folder.glob(f"shard={shard}/*.parquet"))
+    return sorted(folder.glob(f"documents/shard={shard}/*.parquet"))
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -36,7 +36,7 @@ def test_many_tasks_write_each_shard_in_the_order_of_its_slots(spark, tmp_path):
         assert found == [(row.doc_id, row.text_crc32) for row in due]
         totals.append((shard, len(due), sum(row.size for row in due), sum(row.text_crc32 for row in due) % 2**32))
     assert_rows(manifest, totals)
-    assert_rows(spark.read.parquet(str(folder)).drop("shard"), docs.drop("shard").collect())
+    assert_rows(spark.read.parquet(f"{folder}/documents").drop("shard"), docs.drop("shard").collect())
 
 
 def test_a_stray_file_is_noticed_and_an_export_is_never_overwritten(spark, tmp_path):
@@ -45,7 +45,7 @@ def test_a_stray_file_is_noticed_and_an_export_is_never_overwritten(spark, tmp_p
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_shards(docs, str(folder), 3)
     assert_rows(verify_shards(spark, str(folder)), manifest)
-    (folder / "shard=1/again.parquet").write_bytes(_files(folder, 1)[0].read_bytes())
+    (folder / "documents/shard=1/again.parquet").write_bytes(_files(folder, 1)[0].read_bytes())
     with pytest.raises(DataCheckError, match=r"shards \[1\] differ"):
         verify_shards(spark, str(folder))
 
