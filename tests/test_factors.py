@@ -10,6 +10,7 @@ from halfstar.operators.factors.implicit import fit_presence
 from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.search import top_dot_products
 from halfstar.operators.factors.segments import assign_segments
+from halfstar.session import settings
 from halfstar.sources.datasets import load, load_test, load_train
 from tests.build import frame, proper_rows, write_folder
 from tests.compare import assert_rows
@@ -188,3 +189,13 @@ def test_few_distinct_tastes_give_as_few_segments(spark, tastes):
 )
 def test_nothing_is_learned_from_nothing(spark, empty_dir, query):
     assert_rows(query(spark, empty_dir), [])
+
+
+def test_a_catalog_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
+    # Titles made up for the test: ten megabytes that compress to less than one.
+    movies = [(item, f"{item:05000}") for item in range(2000)]
+    folder = write_folder(tmp_path, ratings=[(*row, None) for row in _two_camps()], movies=movies)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        lists = queries.factor_model_recommendations(spark, folder)
+        assert "BroadcastHashJoin" not in lists._jdf.queryExecution().sparkPlan().toString()
+        assert lists.where("bigint(title) = item_id").count() == 60 * 4
