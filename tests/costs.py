@@ -1,4 +1,4 @@
-"""How many rows the Spark jobs inside a block read from files or write to them."""
+"""How much the Spark jobs inside a block read from files, write to them or shuffle."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -28,3 +28,5 @@ def _task_metric(name: str, spark: SparkSession) -> Iterator[Callable[[], int]]:
 
 rows_scanned = partial(_task_metric, "inputRecords")
 rows_written = partial(_task_metric, "outputRecords")
+rows_shuffled = partial(_task_metric, "shuffleWriteRecords")
+bytes_shuffled = partial(_task_metric, "shuffleWriteBytes")

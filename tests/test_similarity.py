@@ -12,7 +12,7 @@ from halfstar.operators.similarity.tastes import taste_matrix
 from halfstar.sources.datasets import load, load_train
 from tests.build import frame, proper_rows
 from tests.compare import assert_matches_sql, assert_rows
-from tests.costs import rows_written
+from tests.costs import rows_shuffled, rows_written
 
 
 def _dense_tastes(data_dir: str) -> pd.DataFrame:
@@ -118,3 +118,18 @@ def test_every_movie_of_a_heavy_user_can_make_a_neighbour(spark, n_movies):
 
 def test_no_active_users_no_neighbours(spark, empty_dir):
     assert_rows(approx_taste_neighbours(spark, empty_dir), [])
+
+
+def _scattered_ratings(spark, n_users: int, per_user: int, n_movies: int):
+    pairs = [f"id % {n_users} AS user_id", f"pmod(xxhash64(id), {n_movies}) AS item_id"]
+    return spark.range(n_users * per_user).selectExpr(*pairs, "double(1 + pmod(hash(id), 5)) AS rating")
+
+
+def test_more_tiles_do_not_shuffle_more_rows_for_predictions(spark):
+    ratings, n_rows = _scattered_ratings(spark, 200, 60, 300), []
+    pairs = spark.range(200).selectExpr("id AS user_id", "id AS item_id")
+    for products_per_tile in (10**6, 2000):
+        with rows_shuffled(spark) as shuffled:
+            assert predict_from_similar_items(ratings, pairs, products_per_tile=products_per_tile).count() == 200
+        n_rows.append(shuffled())
+    assert n_rows[1] < 1.2 * n_rows[0]
