@@ -5,21 +5,13 @@ pairs, which weigh more, and to 0 on all others. The others are never listed, as
 regression.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.scoring import LIST_LENGTH
 from halfstar.functions.validity import PAIR
-from halfstar.operators.factors.als import (
-    Settings,
-    Sides,
-    alternate,
-    factor_terms,
-    gram_matrix,
-    ridge,
-    starting_factors,
-)
+from halfstar.operators.factors.als import RatingBlocks, Settings, Sides, starting_factors
+from halfstar.operators.factors.equations import Regression
 from halfstar.operators.factors.search import top_dot_products
 from halfstar.plans.scratch import materialize
 
@@ -52,14 +44,10 @@ def likely_next_items(
 
 def fit_presence(links: DataFrame, settings: Settings, confidence: float = CONFIDENCE) -> Sides:
     """Tables of (user_id or item_id, n_ratings, factors) for distinct `links`, each weighing 1 + `confidence`."""
-    terms = factor_terms(settings)
-
-    def refit(joined: DataFrame, key: str, fixed: DataFrame) -> DataFrame:
-        shared = gram_matrix(fixed, terms) + settings.penalty * np.eye(len(terms))
-        fitted = ridge(joined, key, terms, f"{1 + 1 / confidence}D", shared / confidence)
-        return fitted.withColumnRenamed("weights", "factors")
-
+    regression = Regression(settings.n_factors, settings.penalty / confidence, False, background=1 / confidence)
+    cells = links.withColumns({"target": F.lit(1 + 1 / confidence), "count": F.lit(1)})
     # Factors that start out positive find popularity in the first sweep.
     positive = F.transform(starting_factors(settings), lambda factor: factor + 0.5)
-    first_items = links.select("item_id").distinct().withColumn("factors", positive)
-    return alternate(links, first_items, refit, settings.sweeps)
+    with RatingBlocks(cells, links.count()) as blocks:
+        sides = blocks.alternate(blocks.item_means(0).withColumn("weights", positive), regression, settings.sweeps)
+    return Sides(*(side.withColumnRenamed("weights", "factors") for side in sides))

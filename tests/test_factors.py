@@ -5,15 +5,18 @@ import pandas as pd
 import pytest
 
 from halfstar.operators.factors import queries
-from halfstar.operators.factors.als import Settings, ridge
+from halfstar.operators.factors.als import RatingBlocks, Settings, ridge
+from halfstar.operators.factors.equations import Regression
 from halfstar.operators.factors.implicit import fit_presence
 from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.search import top_dot_products
 from halfstar.operators.factors.segments import assign_segments
+from halfstar.operators.factors.tuning import compare_settings
 from halfstar.session import settings
 from halfstar.sources.datasets import load, load_test, load_train
 from tests.build import frame, proper_rows, write_folder
 from tests.compare import assert_rows
+from tests.costs import rows_shuffled
 
 PAIR = ["user_id", "item_id"]
 
@@ -199,3 +202,43 @@ def test_a_catalog_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path):
         lists = queries.factor_model_recommendations(spark, folder)
         assert "BroadcastHashJoin" not in lists._jdf.queryExecution().sparkPlan().toString()
         assert lists.where("bigint(title) = item_id").count() == 60 * 4
+
+
+@pytest.mark.parametrize("n_blocks", [2, 5])
+def test_blocks_fit_busy_and_rare_keys_exactly(spark, n_blocks):
+    draw = np.random.default_rng(0)
+    counts, targets = draw.integers(1, 3, (250, 250)) * (draw.random((250, 250)) < 0.02), draw.normal(size=(250, 250))
+    counts[0], counts[:, 0], items = 1, 2, draw.normal(size=(250, 3))
+
+    def refit(fixed: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        inputs = np.c_[np.ones(250), fixed[:, 1:]]
+        matrices = np.einsum("ko,oa,ob->kab", weights, inputs, inputs) + 2 * np.eye(3)
+        return np.linalg.solve(matrices, ((weights * (wanted - fixed[:, 0])) @ inputs)[:, :, None])[:, :, 0]
+
+    rows = zip(*np.nonzero(counts), targets[counts > 0], counts[counts > 0])
+    cells = frame(spark, rows, "user_id bigint, item_id bigint, target double, count bigint")
+    first_items = frame(spark, enumerate(items.tolist()), "item_id bigint, weights array<double>")
+    with RatingBlocks(cells, counts.size, n_blocks) as blocks:
+        fitted = sorted(blocks.alternate(first_items, Regression(3, 2.0), 1).users.collect())
+    users = refit(refit(refit(items, counts, targets), counts.T, targets.T), counts, targets)
+    assert [row.n_ratings for row in fitted] == counts.sum(axis=1).tolist()
+    assert np.allclose([row.weights for row in fitted], users, rtol=0, atol=1e-10)
+
+
+def _rows_per_user_and_sweep(spark, job) -> float:
+    """How many more rows `job(ratings, sweeps)` shuffles for one more sweep, with many users and few items."""
+    ratings = spark.range(9000).selectExpr("id DIV 3 AS user_id", "id % 23 AS item_id", "1D + id % 4 AS rating")
+    n_rows = []
+    for sweeps in (0, 1):
+        with rows_shuffled(spark) as shuffled:
+            assert job(ratings, sweeps).collect()
+        n_rows.append(shuffled())
+    return (n_rows[1] - n_rows[0]) / 3000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sweeps_of_a_trial_shuffle_no_row_per_user(spark):
+    def tuned(ratings, sweeps):
+        return compare_settings(ratings, [Settings(sweeps=sweeps)])
+
+    assert _rows_per_user_and_sweep(spark, tuned) < 0.5
