@@ -133,3 +133,12 @@ def test_more_tiles_do_not_shuffle_more_rows_for_predictions(spark):
             assert predict_from_similar_items(ratings, pairs, products_per_tile=products_per_tile).count() == 200
         n_rows.append(shuffled())
     assert n_rows[1] < 1.2 * n_rows[0]
+
+
+def test_more_tiles_do_not_shuffle_more_rows_for_similarities(spark):
+    tastes, n_rows, n_pairs = taste_matrix(_scattered_ratings(spark, 200, 60, 300)), [], set()
+    for products_per_tile in (10**6, 2000):
+        with rows_shuffled(spark) as shuffled:
+            n_pairs.add(item_similarities(tastes, products_per_tile=products_per_tile).count())
+        n_rows.append(shuffled())
+    assert len(n_pairs) == 1 and n_rows[1] < 1.2 * n_rows[0]
