@@ -242,3 +242,11 @@ def test_sweeps_of_a_trial_shuffle_no_row_per_user(spark):
         return compare_settings(ratings, [Settings(sweeps=sweeps)])
 
     assert _rows_per_user_and_sweep(spark, tuned) < 0.5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sweeps_behind_segments_shuffle_no_row_per_user(spark):
+    def segmented(ratings, sweeps):
+        return assign_segments(FactorModel.fit(ratings, Settings(sweeps=sweeps)), n_segments=2)
+
+    assert _rows_per_user_and_sweep(spark, segmented) < 0.5
