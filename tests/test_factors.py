@@ -250,3 +250,11 @@ def test_sweeps_behind_segments_shuffle_no_row_per_user(spark):
         return assign_segments(FactorModel.fit(ratings, Settings(sweeps=sweeps)), n_segments=2)
 
     assert _rows_per_user_and_sweep(spark, segmented) < 0.5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sweeps_behind_predictions_shuffle_no_row_per_user(spark):
+    def predicted(ratings, sweeps):
+        return FactorModel.fit(ratings, Settings(sweeps=sweeps)).predict(frame(spark, [(1, 1, 4.0)]))
+
+    assert _rows_per_user_and_sweep(spark, predicted) < 0.5
