@@ -258,3 +258,11 @@ def test_sweeps_behind_predictions_shuffle_no_row_per_user(spark):
         return FactorModel.fit(ratings, Settings(sweeps=sweeps)).predict(frame(spark, [(1, 1, 4.0)]))
 
     assert _rows_per_user_and_sweep(spark, predicted) < 0.5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_sweeps_before_a_fold_in_shuffle_no_row_per_user(spark):
+    def folded_in(ratings, sweeps):
+        return FactorModel.fit(ratings, Settings(sweeps=sweeps)).fold_in(frame(spark, [(-1, 1, 4.0)])).users
+
+    assert _rows_per_user_and_sweep(spark, folded_in) < 0.5
