@@ -266,3 +266,11 @@ def test_sweeps_before_a_fold_in_shuffle_no_row_per_user(spark):
         return FactorModel.fit(ratings, Settings(sweeps=sweeps)).fold_in(frame(spark, [(-1, 1, 4.0)])).users
 
     assert _rows_per_user_and_sweep(spark, folded_in) < 0.5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_presence_sweeps_shuffle_no_row_per_user(spark):
+    def fitted(ratings, sweeps):
+        return fit_presence(ratings.select(*PAIR), Settings(sweeps=sweeps)).users
+
+    assert _rows_per_user_and_sweep(spark, fitted) < 0.5
