@@ -6,6 +6,7 @@ import pytest
 
 from halfstar.operators.factors import queries
 from halfstar.operators.factors.als import RatingBlocks, Settings, ridge
+from halfstar.operators.factors.biases import fit_biases
 from halfstar.operators.factors.equations import Regression
 from halfstar.operators.factors.implicit import fit_presence
 from halfstar.operators.factors.model import FactorModel
@@ -274,3 +275,8 @@ def test_presence_sweeps_shuffle_no_row_per_user(spark):
         return fit_presence(ratings.select(*PAIR), Settings(sweeps=sweeps)).users
 
     assert _rows_per_user_and_sweep(spark, fitted) < 0.5
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_bias_sweeps_shuffle_no_row_per_user(spark):
+    assert _rows_per_user_and_sweep(spark, lambda ratings, sweeps: fit_biases(ratings, sweeps + 1).users) < 0.5
