@@ -54,9 +54,10 @@ def near_neighbours(
     with scratch_scope(ratings.sparkSession) as keep:
         tastes = taste_matrix(ratings).where(f"n_items >= {min_items} AND taste <> 0")
         lengths = materialize_if_large(tastes.groupBy("user_id").agg(taste_length()))
-        weights = lookup(tastes, lengths, "user_id").selectExpr(*PAIR, "n_items", "taste / length AS weight")
         n_pieces = _power_of_two(F.col("n_items") / vector_length)
-        pieces = materialize(_pieces(weights, n_pieces))
+        pieces = _pieces(tastes.selectExpr(*PAIR, "n_items", "taste AS weight"), n_pieces).join(lengths, "user_id")
+        of_unit_length = F.transform("weights", lambda weight: weight / F.col("length"))
+        pieces = materialize(pieces.withColumn("weights", of_unit_length).drop("length"))
 
         members = _groups(tastes, n_orders or _orders_for(lengths.count() / group_size), group_size)
         n_slices = _power_of_two(F.sum("n_items").over(Window.partitionBy("ordering", "group")) / ratings_per_task)
@@ -65,7 +66,9 @@ def near_neighbours(
         if not (sliced := members.where("n_slices > 1")).isEmpty():
             found = found.union(_compared(sliced, pieces, None).groupBy(*found.columns[:-1]).sum("dot"))
 
-        similar = found.groupBy("user_id", "neighbour_id").agg(settled(F.max("dot")).alias("similarity"))
+        # One shuffle by user serves both the merging of the orders and the ranking.
+        pairs = found.repartition("user_id").groupBy("user_id", "neighbour_id")
+        similar = pairs.agg(settled(F.max("dot")).alias("similarity"))
         ranked = top_k(similar.where("similarity > 0"), k, ["user_id"], [F.desc("similarity"), F.col("neighbour_id")])
         return keep(ranked.select("user_id", "rank", "neighbour_id", "similarity"))
 
@@ -80,10 +83,17 @@ def _power_of_two(at_least: Column) -> Column:
 
 
 def _pieces(weights: DataFrame, n_pieces: Column) -> DataFrame:
-    """(user_id, piece, items, weights). Items go by their hash, whose last bits choose both piece and slice."""
-    entries = weights.select("user_id", F.xxhash64("item_id").alias("item"), "weight", n_pieces.alias("n_pieces"))
-    pieces = entries.groupBy("user_id", F.pmod("item", "n_pieces").alias("piece"))
-    listed = pieces.agg(F.collect_list(F.struct("item", "weight")).alias("entries"))
+    """(user_id, piece, items, weights). Items go by a serial number, whose last bits choose both piece and slice.
+
+    A piece is shuffled once per order, so it is kept short: the numbers are narrow, and equal weights lie side by side,
+    where they compress.
+    """
+    items = materialize(weights.select("item_id").distinct())
+    number = F.col("place").cast("int" if items.count() < 2**31 else "bigint").alias("item")
+    numbers = numbered(items, [F.xxhash64("item_id"), F.col("item_id")]).select("item_id", number)
+    entries = lookup(weights, numbers, "item_id", "inner")
+    pieces = entries.groupBy("user_id", F.pmod("item", n_pieces).alias("piece"))
+    listed = pieces.agg(F.sort_array(F.collect_list(F.struct("weight", "item"))).alias("entries"))
     return listed.selectExpr("user_id", "piece", "entries.item AS items", "entries.weight AS weights")
 
 
@@ -110,8 +120,9 @@ def _compared(members: DataFrame, pieces: DataFrame, k: int | None) -> DataFrame
     """Rows of `_DOTS` from each slice of each group. A piece goes to those slices that can hold any of its items."""
     wanted = members.selectExpr("*", "explode(sequence(0, greatest(n_pieces, n_slices) - 1)) AS part")
     wanted = wanted.selectExpr("*", "part % n_pieces AS piece", "part % n_slices AS slice")
-    slices = wanted.join(pieces, ["user_id", "piece"]).groupBy("ordering", "group", "slice")
-    return slices.applyInArrow(lambda rows: _closest_in_slice(rows, k), _DOTS)
+    task = ["ordering", "group", "slice"]
+    slices = wanted.join(pieces, ["user_id", "piece"]).select(*task, "n_slices", "user_id", "items", "weights")
+    return slices.groupBy(*task).applyInArrow(lambda rows: _closest_in_slice(rows, k), _DOTS)
 
 
 def _closest_in_slice(rows: pa.Table, k: int | None) -> pa.Table:

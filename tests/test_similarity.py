@@ -12,7 +12,7 @@ from halfstar.operators.similarity.tastes import taste_matrix
 from halfstar.sources.datasets import load, load_train
 from tests.build import frame, proper_rows
 from tests.compare import assert_matches_sql, assert_rows
-from tests.costs import rows_shuffled, rows_written
+from tests.costs import bytes_shuffled, rows_shuffled, rows_written
 
 
 def _dense_tastes(data_dir: str) -> pd.DataFrame:
@@ -142,3 +142,13 @@ def test_more_tiles_do_not_shuffle_more_rows_for_similarities(spark):
             n_pairs.add(item_similarities(tastes, products_per_tile=products_per_tile).count())
         n_rows.append(shuffled())
     assert len(n_pairs) == 1 and n_rows[1] < 1.2 * n_rows[0]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_each_order_shuffles_few_bytes_per_rating(spark):
+    ratings, n_bytes = _scattered_ratings(spark, 100, 400, 20_000), []
+    for n_orders in (1, 5):
+        with bytes_shuffled(spark) as shuffled:
+            assert near_neighbours(ratings, n_orders=n_orders, group_size=10).count() > 0
+        n_bytes.append(shuffled())
+    assert (n_bytes[1] - n_bytes[0]) / (4 * 40_000) < 6
