@@ -30,6 +30,7 @@ _BAND = ["band", "list_name"]
 _FIRST_DEPTH_BITS = 3
 _COUNTED_TIERS = 6
 _MAX_DEPTH_IN_ONE_TASK = 1 << 14
+_MAX_CARRIED_RATINGS = 1 << 12
 # Scores further apart than this never tie in a list; scores closer than the noise are the same number.
 _TIE_MARGIN = 2 * 10.0**-DECIMALS
 _NOISE = 1e-14
@@ -65,35 +66,53 @@ def cut_to(shortlists: DataFrame, depths: Mapping[int, int]) -> DataFrame:
 def top_unrated(shortlists: DataFrame, lists: Sequence[str], users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     """(list_name, user_id, rank, item_id, score) for `users`, a table of (user_id, n_ratings, mean_rating).
 
-    `rated` holds the pairs to leave out, of which no user may have more than their `n_ratings`.
+    `rated` holds the pairs to leave out, of which no user may have more than their `n_ratings`. Users carry those
+    items to the shortlists, so their candidates are cut to `k` before any shuffle. Only the candidates of users with
+    too many ratings to carry are checked by a join.
     """
     first_tiers = shortlists.groupBy("item_id").agg(F.min("tier").alias("tier"))
     taken = lookup(rated.select(*PAIR), first_tiers, KeyLoad(rated, "item_id"), "inner")
-    asking = _with_last_tier(users, taken, k).select(
+    is_heavy = F.zeroifnull("n_ratings") > _MAX_CARRIED_RATINGS
+    heavy = users.where(is_heavy)
+    if heavy.isEmpty():
+        candidates = _candidates(shortlists, lists, _with_last_tier(users, taken, k, carry=True))
+    else:
+        few, many = (lookup(taken, heavy.select("user_id"), "user_id", how) for how in ("left_anti", "left_semi"))
+        candidates = _candidates(shortlists, lists, _with_last_tier(users.where(~is_heavy), few, k, carry=True))
+        unchecked = _candidates(shortlists, lists, _with_last_tier(heavy, many, k, carry=False))
+        candidates = candidates.unionByName(unchecked.join(many.select(*PAIR).distinct(), PAIR, "left_anti"))
+    ranked = top_k(candidates, k, ["user_id", "list_name"], best_first())
+    return ranked.select("list_name", "user_id", "rank", "item_id", "score")
+
+
+def _candidates(shortlists: DataFrame, lists: Sequence[str], users: DataFrame) -> DataFrame:
+    """(list_name, user_id, item_id, score) up to each user's `last_tier`, without the items that they carry."""
+    asking = users.select(
         "user_id",
         "mean_rating",
+        "carried",
         _band(F.col("mean_rating")).alias("band"),
         F.explode(F.sequence(F.lit(0), "last_tier")).alias("tier"),
     )
+    asking = asking.withColumn("carried", F.filter("carried", lambda item: item.tier <= F.col("tier")).item_id)
     asking = asking.withColumn("list_name", F.explode(F.lit(list(lists))))
     score = damp(to_stars(F.col("deviation"), F.col("mean_rating")), F.col("factor"))
-    candidates = (
+    return (
         fan_out(asking, shortlists, [*_BAND, "tier"], "item_id", _depth(F.col("tier")))
+        .where("array_contains(carried, item_id) IS NOT TRUE")
         .select("list_name", *PAIR, score.alias("score"))
-        .join(taken.select(*PAIR).distinct(), PAIR, "left_anti")
     )
-    ranked = top_k(candidates, k, ["user_id", "list_name"], best_first())
-    return ranked.select("list_name", "user_id", "rank", "item_id", "score")
 
 
-def _with_last_tier(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
-    """Add a `last_tier` at which the user is sure to have `k` unrated witnesses.
+def _with_last_tier(users: DataFrame, taken: DataFrame, k: int, *, carry: bool) -> DataFrame:
+    """Add a `last_tier` at which the user is sure to have `k` unrated witnesses, and the items to be `carried`.
 
     What they have rated of the first few tiers is counted. Beyond those, all of their ratings are assumed in the way.
     """
     tiers = range(_COUNTED_TIERS)
-    counts = taken.where(F.col("tier") < _COUNTED_TIERS).groupBy("user_id")
-    counts = counts.agg(F.array(*[F.count_if(F.col("tier") <= tier) for tier in tiers]).alias("n_taken"))
+    n_taken = F.array(*[F.count_if(F.col("tier") <= tier) for tier in tiers]).alias("n_taken")
+    carried = F.collect_set(F.when(F.lit(carry), F.struct("tier", "item_id"))).alias("carried")
+    counts = taken.groupBy("user_id").agg(n_taken, carried)
     roomy = [F.when(F.zeroifnull(F.col("n_taken")[tier]) + k <= _depth(F.lit(tier)), tier) for tier in tiers]
     last_tier = F.coalesce(*roomy, _tier(F.col("n_ratings") + k))
     return users.join(counts, "user_id", "left").withColumn("last_tier", last_tier)

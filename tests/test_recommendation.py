@@ -11,6 +11,7 @@ from halfstar.operators.recommendation.measures import hit_rates
 from halfstar.operators.recommendation.shortlists import build_shortlists, depths_for, top_unrated
 from tests.build import frame
 from tests.compare import assert_rows
+from tests.costs import rows_shuffled
 from tests.tiny import TRAIN
 
 PAIRS = "user_id bigint, item_id bigint"
@@ -88,3 +89,25 @@ def test_hit_rates_count_users_without_a_list(spark):
     liked = frame(spark, [(1, 11), (1, 12), (2, 10)], PAIRS)
     ndcg = 0.5 / (1 + 1 / math.log2(3))
     assert_rows(hit_rates(ranked, liked), [("plain", 2, 1, 0.1, 0.25, ndcg / 2), ("popular", 2, 0, 0.0, 0.0, 0.0)])
+
+
+def _shortlists_by_id(spark):
+    items = frame(spark, [("plain", item, 0.9 - item / 100, 1.0) for item in range(40)], ITEMS)
+    return build_shortlists(items, depths_for(frame(spark, [(0, 40, 3.2)], USERS), 1))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_candidates_are_cut_before_they_are_shuffled(spark):
+    users = spark.range(2000).selectExpr("id AS user_id", "1L AS n_ratings", "3.2D AS mean_rating")
+    shortlists, rated = _shortlists_by_id(spark), users.selectExpr("user_id", "user_id % 2 AS item_id")
+    with rows_shuffled(spark) as shuffled:
+        lists = top_unrated(shortlists, ["plain"], users, rated, 1).collect()
+    assert sorted((row.user_id, row.item_id) for row in lists) == [(user, 1 - user % 2) for user in range(2000)]
+    assert shuffled() < 12 * 2000
+
+
+def test_users_with_too_many_ratings_to_carry_get_unrated_items_too(spark):
+    users = frame(spark, [(1, 2, 3.2), (2, 100_000, 3.2)], USERS)
+    rated = frame(spark, [(1, 0), (1, 2), *((2, item) for item in range(20))], PAIRS)
+    lists = top_unrated(_shortlists_by_id(spark), ["plain"], users, rated, 2)
+    assert_rows(lists.select("user_id", "rank", "item_id"), [(1, 1, 1), (1, 2, 3), (2, 1, 20), (2, 2, 21)])
