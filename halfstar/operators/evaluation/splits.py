@@ -29,9 +29,11 @@ def cross_validate(ratings: DataFrame, n_folds: int = 5) -> DataFrame:
     users = rows.groupBy("user_id").agg(mean_ratings.alias("user_mean"))
     with_users = lookup(rows, materialize_if_large(users), "user_id")
     items = with_users.groupBy("item_id").agg(mean_ratings.alias("item_mean"), mean_deviations.alias("item_deviation"))
-    described = lookup(with_users, materialize_if_large(items), KeyLoad(rows, "item_id"))
+    # A row is tested in its own fold only, so the user's other means need not travel to the items.
+    tested = with_users.select("item_id", "rating", "fold", F.get("user_mean", "fold").alias("user_mean"))
+    described = lookup(tested, materialize_if_large(items), KeyLoad(rows, "item_id"))
     described = described.withColumn("global_mean", rows.agg(mean_ratings).scalar())
-    own_fold = {name: F.get(name, "fold") for name in ("global_mean", "user_mean", "item_mean", "item_deviation")}
+    own_fold = {name: F.get(name, "fold") for name in ("global_mean", "item_mean", "item_deviation")}
     return method_errors(described.withColumns(own_fold), ["fold"]).drop("rmse")
 
 

@@ -7,6 +7,7 @@ import pytest
 from halfstar.errors import DataCheckError
 from halfstar.operators.evaluation import queries
 from halfstar.operators.evaluation.accuracy import method_errors, paired_differences
+from halfstar.operators.evaluation.splits import cross_validate
 from halfstar.operators.evaluation.submissions import check_alignment, mae_per_model
 from halfstar.operators.prediction.model import BaselineModel
 from halfstar.operators.prediction.predictors import ALL_METHODS
@@ -106,3 +107,11 @@ def test_blend_equals_least_squares_on_all_rows(spark, request, folder):
 def test_blend_and_bootstrap_of_nothing(spark, empty_dir):
     assert_rows(queries.blend_predictors(spark, empty_dir).select("n_fit", "n_test", "mae"), [(0, 0, None)])
     assert_rows(queries.bootstrap_mae_interval(spark, empty_dir).drop("method"), [(None, None, None)] * 4)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_take_only_their_own_folds_mean_to_the_items(spark):
+    plan = cross_validate(frame(spark, TRAIN))._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "user_mean:double" in plan.left().schema().simpleString()
