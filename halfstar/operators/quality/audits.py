@@ -7,6 +7,8 @@ from halfstar.functions.reshape import one_row_each, with_blank_rows
 from halfstar.functions.validity import PAIR, has_pair, on_scale
 from halfstar.plans.joins import KeyLoad, lookup
 from halfstar.plans.scratch import materialize_if_large
+from halfstar.plans.sizes import partitions_to_hold
+from halfstar.session import settings
 
 
 def count_problems(history: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -21,20 +23,24 @@ def count_problems(history: DataFrame, catalog: DataFrame) -> DataFrame:
         _total(copies, F.col("rated_at").isNull()).alias("null_time"),
         _total(copies, rating.isNotNull() & ~on_scale(rating)).alias("out_of_range"),
     )
+    known = catalog.select("item_id", F.lit(True).alias("known"))
+    items = history.where(item_id.isNotNull()).groupBy("item_id").count().join(known, "item_id", "left")
     problems = {
         "null_user": _total(pair_rows, F.col("user_id").isNull()),
         "null_item": _total(pair_rows, item_id.isNull()),
         "null_rating": F.sum("null_rating"),
         "null_time": F.sum("null_time"),
         "out_of_range": F.sum("out_of_range"),
-        "unknown_item": _total(pair_rows, item_id.isNotNull() & F.col("known").isNull()),
+        "unknown_item": items.agg(_total(F.col("count"), F.col("known").isNull())).scalar(),
         "repeated_row": F.sum("repeated_row"),
         "repeated_pair": _total(pair_rows - 1, has_pair()),
     }
-    known = catalog.select("item_id", F.lit(True).alias("known"))
-    totals = lookup(pairs, known, KeyLoad(history, "item_id")).agg(
+    totals = pairs.agg(
         F.sum(pair_rows).alias("n_total"), *[F.zeroifnull(count).alias(name) for name, count in problems.items()]
     )
+    # Nearly every row is a group of its own, so only more tasks keep the hash tables small.
+    with settings(history.sparkSession, {"spark.sql.shuffle.partitions": str(partitions_to_hold(history))}):
+        totals = materialize_if_large(totals)
     counts = totals.select("n_total", one_row_each("problem", {name: {"n_rows": F.col(name)} for name in problems}))
     return counts.select("problem", "n_rows", F.try_divide("n_rows", "n_total").alias("row_share"))
 

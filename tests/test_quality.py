@@ -8,8 +8,12 @@ from halfstar.errors import DataCheckError
 from halfstar.operators.quality.audits import count_problems
 from halfstar.operators.quality.checks import check_line_counts, check_row_count, check_sheet_entries
 from halfstar.operators.quality.manipulation import effect_of_repeats, screen_raters
+from halfstar.plans.scratch import materialize
+from halfstar.plans.sizes import partitions_to_hold
+from halfstar.session import settings
 from tests.build import at, frame
 from tests.compare import assert_rows
+from tests.costs import rows_shuffled
 
 
 def test_row_count(spark):
@@ -48,3 +52,14 @@ def test_ballot_stuffing_shows_on_the_movie_and_on_the_user(spark):
     assert_rows(effect_of_repeats(ratings), [(1, 5, 2, 4.4, 3.5, 0.9), (3, 3, 1, 1.0, 1.0, 0.0)])
     users = [(1, 4, 3, 1.0, 3.0, True), (2, 2, 0, 0.0, 3.0, False), (3, 3, 2, 1.0, None, False)]
     assert_rows(screen_raters(ratings), users)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_longer_history_is_audited_in_more_tasks_and_without_joining_its_pairs(spark):
+    columns = "xxhash64(id) AS user_id", "id % 10 AS item_id", "3D AS rating", "timestamp_ntz'2024-01-01' AS rated_at"
+    short, long = (materialize(spark.range(n_rows).selectExpr(*columns)) for n_rows in (10_000, 40_000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}), rows_shuffled(spark) as shuffled:
+        assert partitions_to_hold(long) > 2 * partitions_to_hold(short)
+        problems = count_problems(long, frame(spark, [(0, "Known")], "movies")).collect()
+    assert [(row.problem, row.n_rows) for row in problems if row.n_rows] == [("unknown_item", 36_000)]
+    assert shuffled() < 2.1 * 40_000
