@@ -30,3 +30,4 @@ rows_scanned = partial(_task_metric, "inputRecords")
 rows_written = partial(_task_metric, "outputRecords")
 rows_shuffled = partial(_task_metric, "shuffleWriteRecords")
 bytes_shuffled = partial(_task_metric, "shuffleWriteBytes")
+bytes_written = partial(_task_metric, "outputBytes")

@@ -12,7 +12,7 @@ from halfstar.operators.similarity.tastes import taste_matrix
 from halfstar.sources.datasets import load, load_train
 from tests.build import frame, proper_rows
 from tests.compare import assert_matches_sql, assert_rows
-from tests.costs import bytes_shuffled, rows_shuffled, rows_written
+from tests.costs import bytes_shuffled, bytes_written, rows_shuffled, rows_written
 
 
 def _dense_tastes(data_dir: str) -> pd.DataFrame:
@@ -152,3 +152,19 @@ def test_each_order_shuffles_few_bytes_per_rating(spark):
             assert near_neighbours(ratings, n_orders=n_orders, group_size=10).count() > 0
         n_bytes.append(shuffled())
     assert (n_bytes[1] - n_bytes[0]) / (4 * 40_000) < 6
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_tastes_reach_the_tiles_in_one_shuffle_and_one_small_copy(spark):
+    tastes = taste_matrix(_scattered_ratings(spark, 5000, 20, 200))
+    with rows_shuffled(spark) as shuffled, bytes_written(spark) as written:
+        assert item_similarities(tastes, k=5).count() >= 5 * 200
+    assert shuffled() < 1.2 * tastes.count() and written() < 6 * tastes.count()
+
+
+@pytest.mark.parametrize("products_per_tile", [10**6, 12], ids=["complete tiles", "popular items"])
+def test_an_item_that_everyone_finds_average_is_similar_to_nothing(spark, products_per_tile):
+    ratings = [(user, item, stars) for user in range(3) for item, stars in enumerate([5.0, 5.0, 1.0, 1.0, 3.0])]
+    tastes = taste_matrix(frame(spark, [*ratings, (3, 4, 3.0), (3, 5, 3.0)]))
+    expected = [(one, other, 3, 1.0) for one, other in [(0, 1), (1, 0), (2, 3), (3, 2)]]
+    assert_rows(item_similarities(tastes, products_per_tile=products_per_tile), expected)
