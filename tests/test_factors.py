@@ -11,7 +11,7 @@ from halfstar.operators.factors.equations import Regression
 from halfstar.operators.factors.implicit import fit_presence
 from halfstar.operators.factors.model import FactorModel
 from halfstar.operators.factors.search import top_dot_products
-from halfstar.operators.factors.segments import assign_segments
+from halfstar.operators.factors.segments import assign_segments, segment_favourites
 from halfstar.operators.factors.tuning import compare_settings
 from halfstar.session import settings
 from halfstar.sources.datasets import load, load_test, load_train
@@ -280,3 +280,25 @@ def test_presence_sweeps_shuffle_no_row_per_user(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_bias_sweeps_shuffle_no_row_per_user(spark):
     assert _rows_per_user_and_sweep(spark, lambda ratings, sweeps: fit_biases(ratings, sweeps + 1).users) < 0.5
+
+
+def _scattered_ratings(spark, n_users: int = 2000, per_user: int = 20, n_movies: int = 200):
+    pairs = [f"id % {n_users} AS user_id", f"pmod(xxhash64(id), {n_movies}) AS item_id"]
+    return spark.range(n_users * per_user).selectExpr(*pairs, "double(1 + pmod(hash(id), 5)) AS rating")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_favourites_of_segments_shuffle_each_rating_once(spark):
+    segments = spark.range(2000).selectExpr("id AS user_id", "int(id % 2) AS segment")
+    with rows_shuffled(spark) as shuffled:
+        favourites = segment_favourites(segments, _scattered_ratings(spark), spark.range(200).toDF("item_id"), 3.0)
+        assert len(favourites.collect()) == 10
+    assert shuffled() < 1.5 * 40_000
+
+
+def test_a_factor_model_shuffles_each_rating_once_and_counts_a_pair_once(spark):
+    ratings = _scattered_ratings(spark)
+    with rows_shuffled(spark) as shuffled:
+        users = FactorModel.fit(ratings, Settings(sweeps=0)).users.toPandas()
+    assert shuffled() < 1.5 * 40_000
+    assert users.n_ratings.sum() == ratings.select(*PAIR).distinct().count() < 40_000
