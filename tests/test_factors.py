@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from halfstar.functions.arrow import pack, unpack
 from halfstar.operators.factors import queries
 from halfstar.operators.factors.als import RatingBlocks, Settings, ridge
 from halfstar.operators.factors.biases import fit_biases
@@ -302,3 +304,14 @@ def test_a_factor_model_shuffles_each_rating_once_and_counts_a_pair_once(spark):
         users = FactorModel.fit(ratings, Settings(sweeps=0)).users.toPandas()
     assert shuffled() < 1.5 * 40_000
     assert users.n_ratings.sum() == ratings.select(*PAIR).distinct().count() < 40_000
+
+
+def test_packed_weights_are_smaller_and_keep_every_bit():
+    weights = np.random.default_rng(0).normal(size=200_000)
+    arrays = {"weights": weights, "odd": np.array([np.nan, -0.0, np.inf]), "ids": np.array([-1, 5, 2**40])[::2]}
+    arrays |= {"none": np.empty(0), "zeros": np.zeros(3, np.int32), "small": np.int32([0, 255, 256])}
+    packed = pack(**arrays)
+    restored = unpack(pa.scalar(packed))
+    assert list(restored) == list(arrays) and len(packed) < 0.92 * weights.nbytes
+    for name, values in arrays.items():
+        assert (restored[name].dtype, restored[name].tobytes()) == (values.dtype, values.tobytes())
