@@ -19,7 +19,7 @@ from halfstar.session import settings
 from halfstar.sources.datasets import load, load_test, load_train
 from tests.build import frame, proper_rows, write_folder
 from tests.compare import assert_rows
-from tests.costs import rows_shuffled
+from tests.costs import rows_shuffled, rows_written
 
 PAIR = ["user_id", "item_id"]
 
@@ -315,3 +315,11 @@ def test_packed_weights_are_smaller_and_keep_every_bit():
     assert list(restored) == list(arrays) and len(packed) < 0.92 * weights.nbytes
     for name, values in arrays.items():
         assert (restored[name].dtype, restored[name].tobytes()) == (values.dtype, values.tobytes())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_model_behind_a_fold_in_writes_its_users_once(spark):
+    with rows_written(spark) as written:
+        trained = FactorModel.fit(_scattered_ratings(spark), Settings(sweeps=0))
+        assert trained.fold_in(frame(spark, [(-1, 1, 4.0)])).users.count() == 1
+    assert trained.users.count() == 2000 and written() < 1.5 * 2000
