@@ -19,7 +19,7 @@ from halfstar.session import settings
 from halfstar.sources.datasets import load, load_test, load_train
 from tests.build import frame, proper_rows, write_folder
 from tests.compare import assert_rows
-from tests.costs import rows_shuffled, rows_written
+from tests.costs import bytes_shuffled, rows_shuffled, rows_written
 
 PAIR = ["user_id", "item_id"]
 
@@ -323,3 +323,12 @@ def test_the_model_behind_a_fold_in_writes_its_users_once(spark):
         trained = FactorModel.fit(_scattered_ratings(spark), Settings(sweeps=0))
         assert trained.fold_in(frame(spark, [(-1, 1, 4.0)])).users.count() == 1
     assert trained.users.count() == 2000 and written() < 1.5 * 2000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_more_users_do_not_shuffle_more_copies_of_the_items(spark):
+    items = spark.range(20_000).selectExpr("id AS item_id", "array(sin(id) / (id + 1), cos(id) / (id + 1)) AS factors")
+    users = spark.range(10_000).selectExpr("id AS user_id", "array(sin(id), cos(id)) AS factors")
+    with bytes_shuffled(spark) as shuffled:
+        assert top_dot_products(users, items, frame(spark, [(0, 0, 5.0)]), 2, 1).count() == 10_000
+    assert shuffled() < 100 * (20_000 + 10_000)
