@@ -332,3 +332,16 @@ def test_more_users_do_not_shuffle_more_copies_of_the_items(spark):
     with bytes_shuffled(spark) as shuffled:
         assert top_dot_products(users, items, frame(spark, [(0, 0, 5.0)]), 2, 1).count() == 10_000
     assert shuffled() < 100 * (20_000 + 10_000)
+
+
+def test_biases_shuffle_each_rating_once_and_count_every_repeat(spark):
+    with rows_shuffled(spark) as shuffled:
+        assert fit_biases(_scattered_ratings(spark), sweeps=1).users.toPandas().n_ratings.sum() == 40_000
+    assert shuffled() < 1.5 * 40_000
+
+
+def test_a_flood_of_one_pair_is_merged_before_it_is_shuffled(spark):
+    flood = spark.range(40_000).selectExpr("1L AS user_id", "bigint(id = 0) AS item_id", "4D AS rating")
+    with rows_shuffled(spark) as shuffled:
+        assert_rows(fit_biases(flood, sweeps=1).items, [(0, 39_999, 0.0), (1, 1, 0.0)])
+    assert shuffled() < 1000
